@@ -232,7 +232,7 @@ BUILD_MANIFEST_SQL = SAVED_ANCHORS_SQL + (
     "SELECT snapshot_id, link_pos, page_id, datasource, url, display_name FROM labelled WHERE url IS NOT NULL"
 )
 
-_CURRENT_MANIFEST_SQL = SAVED_ANCHORS_SQL + r"""
+CURRENT_MANIFEST_CTES_SQL = SAVED_ANCHORS_SQL + r"""
 , newest AS (
   SELECT snapshot_id FROM (
     SELECT snapshot_id, status, html,
@@ -244,26 +244,26 @@ _CURRENT_MANIFEST_SQL = SAVED_ANCHORS_SQL + r"""
 )
 """
 
-CURRENT_FILE_LINKS_SQL = _CURRENT_MANIFEST_SQL + "SELECT * FROM manifest"
+CURRENT_FILE_LINKS_SQL = CURRENT_MANIFEST_CTES_SQL + "SELECT * FROM manifest"
 
-LINKS_PER_DATASOURCE_SQL = _CURRENT_MANIFEST_SQL + """
+LINKS_PER_DATASOURCE_SQL = CURRENT_MANIFEST_CTES_SQL + """
 SELECT d.datasource, coalesce(m.n, 0)::BIGINT AS n_links
 FROM datasources d LEFT JOIN (SELECT datasource, count(*) AS n FROM manifest GROUP BY datasource) m USING (datasource)
 """
 
-FIRST_LINK_PER_URL_SQL = _CURRENT_MANIFEST_SQL + """
+FIRST_LINK_PER_URL_SQL = CURRENT_MANIFEST_CTES_SQL + """
 SELECT url, display_name, datasource, page_id, link_pos, snapshot_id FROM (
   SELECT *, row_number() OVER (PARTITION BY url ORDER BY datasource, page_id, link_pos) AS rn FROM manifest
 ) WHERE rn = 1
 """
 
-SECOND_LINK_PER_DATASOURCE_SQL = _CURRENT_MANIFEST_SQL + """
+SECOND_LINK_PER_DATASOURCE_SQL = CURRENT_MANIFEST_CTES_SQL + """
 SELECT datasource, page_id, link_pos, url, display_name FROM (
   SELECT *, row_number() OVER (PARTITION BY datasource ORDER BY page_id, link_pos) AS rn FROM manifest
 ) WHERE rn = 2
 """
 
-URL_LABEL_CONFLICTS_SQL = _CURRENT_MANIFEST_SQL + """
+URL_LABEL_CONFLICTS_SQL = CURRENT_MANIFEST_CTES_SQL + """
 SELECT url, count(*) AS n_rows,
        list_sort(list_distinct(list(display_name) FILTER (WHERE display_name IS NOT NULL))) AS labels,
        bool_or(display_name IS NULL) AS has_null
