@@ -12,6 +12,7 @@ archives; decompression is done only for the entries a caller keeps.
 
 from __future__ import annotations
 
+import hashlib
 import io
 import zipfile
 from collections.abc import Iterator, Sequence
@@ -53,6 +54,15 @@ _EXPLODE_FIELDS = [
 ]
 
 
+_DIGEST_FIELDS = [
+    ("member_pos", T.IntegerType()),
+    ("member", T.StringType()),
+    ("size", T.LongType()),
+    ("sha256", T.StringType()),
+    ("error", T.StringType()),
+]
+
+
 def _error_text(err: BaseException) -> str:
     return f"{type(err).__name__}: {err}"
 
@@ -88,8 +98,9 @@ def _lister(keys: Sequence[str], body_col: str, schema: T.StructType):
     return run
 
 
-def _exploder(keys: Sequence[str], body_col: str, schema: T.StructType, keep: frozenset | None, max_bytes: int):
+def _exploder(keys: Sequence[str], body_col: str, schema: T.StructType, filtered: bool, max_bytes: int, digest: bool):
     arrow_schema = pa.schema([(f.name, _arrow_type(f.dataType)) for f in schema.fields])
+    entry_names = [f.name for f in schema.fields][len(keys):]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = {f.name: [] for f in schema.fields}
@@ -97,32 +108,38 @@ def _exploder(keys: Sequence[str], body_col: str, schema: T.StructType, keep: fr
         for batch in batches:
             cols = {k: batch.column(k).to_pylist() for k in keys}
             bodies = batch.column(body_col)
-            wanted = batch.column("__keep").to_pylist() if keep is not None else None
+            wanted = batch.column("__keep").to_pylist() if filtered else None
             for i in range(batch.num_rows):
                 key_vals = [cols[k][i] for k in keys]
-                positions = set(wanted[i]) if wanted is not None and wanted[i] is not None else None
+                positions = set(wanted[i] or ()) if filtered else None
                 try:
                     zf = _open(bodies[i].as_py())
                 except Exception as err:
-                    rows = [(None, None, None, _error_text(err))]
                     zf = None
+                    rows = [(None,) * (len(entry_names) - 1) + (_error_text(err),)]
                 if zf is not None:
                     rows = []
                     with zf:
                         for pos, info in enumerate(zf.infolist()):
                             if positions is not None and pos not in positions:
                                 continue
-                            rows.append((pos, info.filename) + _read_member(zf, info, max_bytes))
+                            data, error = _read_member(zf, info, max_bytes)
+                            if digest:
+                                sha = hashlib.sha256(data).hexdigest() if data is not None else None
+                                size = len(data) if data is not None else info.file_size
+                                rows.append((pos, info.filename, size, sha, error))
+                            else:
+                                rows.append((pos, info.filename, data, error))
+                                held += len(data or b"")
                 for row in rows:
                     for k, v in zip(keys, key_vals):
                         out[k].append(v)
-                    for name, v in zip(("member_pos", "member", "content", "error"), row):
+                    for name, v in zip(entry_names, row):
                         out[name].append(v)
-                    held += len(row[2] or b"")
-                    if held >= OUTPUT_BATCH_BYTES:
-                        yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
-                        out = {f.name: [] for f in schema.fields}
-                        held = 0
+                if held >= OUTPUT_BATCH_BYTES:
+                    yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
+                    out = {f.name: [] for f in schema.fields}
+                    held = 0
         if out[schema.fields[0].name]:
             yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
 
@@ -190,11 +207,30 @@ def explode_archives(
     ``keep_positions`` names an array column of entry positions to decompress
     (the rest are skipped), so callers filter names before paying for bytes.
     """
+    return _decompress(archives, keys, body_col, keep_positions, max_member_bytes, digest=False)
+
+
+def member_digests(
+    archives: DataFrame,
+    keys: Sequence[str] = ("response_id", "url"),
+    body_col: str = "body",
+    keep_positions: str | None = None,
+    max_member_bytes: int = MAX_MEMBER_BYTES,
+) -> DataFrame:
+    """Like ``explode_archives`` but returns each entry's size and SHA-256 instead of its bytes.
+
+    The bytes are hashed inside the Python stage, so only 64 hex characters
+    per entry travel back to the JVM.
+    """
+    return _decompress(archives, keys, body_col, keep_positions, max_member_bytes, digest=True)
+
+
+def _decompress(archives, keys, body_col, keep_positions, max_member_bytes, digest):
     keys = list(keys)
-    schema = _out_schema(archives, keys, _EXPLODE_FIELDS)
+    schema = _out_schema(archives, keys, _DIGEST_FIELDS if digest else _EXPLODE_FIELDS)
     cols = [*keys, body_col] + ([F.col(keep_positions).alias("__keep")] if keep_positions else [])
-    keep = frozenset() if keep_positions else None
-    return archives.select(*cols).mapInArrow(_exploder(keys, body_col, schema, keep, max_member_bytes), schema)
+    fn = _exploder(keys, body_col, schema, keep_positions is not None, max_member_bytes, digest)
+    return archives.select(*cols).mapInArrow(fn, schema)
 
 
 def readable(listing: DataFrame) -> DataFrame:
