@@ -17,7 +17,11 @@ from harvestline.functions.paths import base_name, route_format, url_host
 from harvestline.functions.time import utc_month_start
 from harvestline.operators.common import pick_per_key
 
-OK = F.col("status").eqNullSafe(200)
+
+
+def _ok():
+    """Status exactly 200 (NULL and every other status fail)."""
+    return F.col("status").eqNullSafe(200)
 
 
 def with_format(df: DataFrame, url_col: str = "url") -> DataFrame:
@@ -31,7 +35,7 @@ def url_formats(responses: DataFrame) -> DataFrame:
 
 def successful(responses: DataFrame) -> DataFrame:
     """Responses with status 200 and a body."""
-    return responses.where(OK & F.col("body").isNotNull())
+    return responses.where(_ok() & F.col("body").isNotNull())
 
 
 def newest_successful_ids(responses: DataFrame) -> DataFrame:
@@ -39,7 +43,7 @@ def newest_successful_ids(responses: DataFrame) -> DataFrame:
 
     Returns ``(url, response_id)``; computed on narrow columns only.
     """
-    narrow = responses.where(OK & F.col("body").isNotNull()).select("url", "requested_at", "response_id")
+    narrow = responses.where(_ok() & F.col("body").isNotNull()).select("url", "requested_at", "response_id")
     return pick_per_key(narrow, ["url"], order=["requested_at", "response_id"], values=["response_id"])
 
 
@@ -55,7 +59,7 @@ def newest_successful(responses: DataFrame) -> DataFrame:
 
 
 def check_status(responses: DataFrame) -> DataFrame:
-    return responses.withColumn("ok", OK)
+    return responses.withColumn("ok", _ok())
 
 
 def response_status_summary(responses: DataFrame) -> DataFrame:
@@ -71,8 +75,8 @@ def retry_outcomes(responses: DataFrame) -> DataFrame:
     """Attempts per URL: how many, how many succeeded, first success, highest attempt, latest status."""
     return responses.groupBy("url").agg(
         F.count(F.lit(1)).alias("n_requests"),
-        F.count(F.when(OK, 1)).alias("n_ok"),
-        F.min(F.when(OK, F.col("requested_at"))).alias("first_ok_at"),
+        F.count(F.when(_ok(), 1)).alias("n_ok"),
+        F.min(F.when(_ok(), F.col("requested_at"))).alias("first_ok_at"),
         F.max("attempt").alias("max_attempt"),
         F.max(F.struct("requested_at", "response_id", "status"))["status"].alias("last_status"),
     )
@@ -83,7 +87,7 @@ def failing_urls(responses: DataFrame) -> DataFrame:
     narrow = responses.select("url", "requested_at", "response_id", "status", "error")
     per_url = narrow.groupBy("url").agg(
         F.max(F.struct("requested_at", "response_id", "status", "error")).alias("__last"),
-        F.max(F.when(OK, F.struct("requested_at", "response_id"))).alias("__last_ok"),
+        F.max(F.when(_ok(), F.struct("requested_at", "response_id"))).alias("__last_ok"),
     )
     failing = per_url.where(~F.col("__last.status").eqNullSafe(200))
     after_ok = narrow.join(failing.select("url", "__last_ok"), "url").where(
@@ -105,7 +109,7 @@ def host_request_load(responses: DataFrame) -> DataFrame:
         url_host(F.col("url")).alias("host"), utc_month_start(F.col("requested_at")).alias("month")
     ).agg(
         F.count(F.lit(1)).alias("n_requests"),
-        F.count(F.when(~OK, 1)).alias("n_failed"),
+        F.count(F.when(~_ok(), 1)).alias("n_failed"),
         F.sum(F.col("elapsed_ms").cast("long")).alias("total_elapsed_ms"),
     )
 
@@ -127,7 +131,7 @@ def fetch_error_kinds(responses: DataFrame) -> DataFrame:
 def approx_fetch_latency_quantiles(responses: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Median, p90 and p99 of elapsed_ms for successful fetches per host (rank error 1/accuracy)."""
     q = F.percentile_approx(F.col("elapsed_ms"), [0.5, 0.9, 0.99], accuracy)
-    g = responses.where(OK).groupBy(url_host(F.col("url")).alias("host")).agg(
+    g = responses.where(_ok()).groupBy(url_host(F.col("url")).alias("host")).agg(
         F.count(F.lit(1)).alias("n"), q.alias("__q")
     )
     return g.select("host", "n", *[F.col("__q")[i].cast("double").alias(n) for i, n in enumerate(["p50", "p90", "p99"])])
@@ -148,7 +152,7 @@ def payload_checksums(responses: DataFrame) -> DataFrame:
 
 def payload_type_mismatch(responses: DataFrame) -> DataFrame:
     """Successful downloads whose bytes contradict the routed format (HTML behind a ZIP link...)."""
-    rows = with_format(responses.where(OK & (F.length("body") > 0)))
+    rows = with_format(responses.where(_ok() & (F.length("body") > 0)))
     rows = rows.where(F.col("format").isin("csv", "zip")).withColumn("body_kind", body_kind(F.col("body")))
     bad = ((F.col("format") == "zip") & (F.col("body_kind") != "zip")) | (
         (F.col("format") == "csv") & (F.col("body_kind") != "other")

@@ -155,8 +155,10 @@ def snapshot_link_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snapshots discovery must not trust, with the reason; written apart from the readable ones."""
     t = Tables(spark, tables_dir)
-    return S.validate_snapshots(t.listing_snapshots, t.datasources)
+    flagged = quarantine_snapshots(spark, t.listing_snapshots, t.datasources, config.run_folder(spark, "snapshots"))
+    return flagged.select("snapshot_id", "page_id", "reason")
 
 
 def quarantine_snapshots(spark: SparkSession, snapshots: DataFrame, datasources: DataFrame, out_dir: str) -> DataFrame:
