@@ -28,10 +28,17 @@ def newest_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.newest_successful(responses).select("response_id", "url", "datasource", "body")
 
 
-def land(spark: SparkSession, payloads: DataFrame, inventory: DataFrame, out_dir: str, on_exists: str = "error") -> DataFrame:
+def land(
+    spark: SparkSession,
+    payloads: DataFrame,
+    inventory: DataFrame,
+    out_dir: str,
+    on_exists: str = "error",
+    raw_root: str | None = None,
+) -> DataFrame:
     """Decide, write and report one run's objects; return the outcome rows as stored.
 
-    Writes the objects to ``<out_dir>/raw``, unreadable archives to
+    Writes the objects under ``raw_root`` (default ``<out_dir>/raw``), unreadable archives to
     ``<out_dir>/quarantine`` and the outcome rows to ``<out_dir>/outcomes``.
     A write that fails, or finds other bytes that appeared after the
     inventory was taken, turns the object's outcome into 'error' or 'conflict'.
@@ -42,7 +49,8 @@ def land(spark: SparkSession, payloads: DataFrame, inventory: DataFrame, out_dir
     decided = LD.land_outcomes(candidates, inventory, on_exists)
     to_write = ("new",) if on_exists == "error" else ("new", "replaced")
     plan = decided.where(F.col("outcome").isin(*to_write)).select("response_id", "member_pos", "object_key")
-    written = LD.write_objects(payloads, plan, f"{out_dir}/raw", overwrite=on_exists == "overwrite")
+    root = raw_root or f"{out_dir}/raw"
+    written = LD.write_objects(payloads, plan, root, overwrite=on_exists == "overwrite")
     written.write.mode("errorifexists").parquet(f"{out_dir}/writes")
     writes = spark.read.parquet(f"{out_dir}/writes").select(
         "response_id", "member_pos", "written", "write_error"
@@ -53,6 +61,7 @@ def land(spark: SparkSession, payloads: DataFrame, inventory: DataFrame, out_dir
     final = (
         F.when(F.col("written") == "failed", F.lit("error"))
         .when((F.col("written") == "conflict") & (F.col("outcome") == "new"), F.lit("conflict"))
+        .when((F.col("written") == "identical") & F.col("outcome").isin("new", "replaced"), F.lit("identical"))
         .otherwise(F.col("outcome"))
     )
     outcomes = joined.select(*LD.CANDIDATE_COLUMNS, final.alias("outcome"), F.coalesce("write_error", "error").alias("detail"))

@@ -92,21 +92,21 @@ def append_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_into(spark: SparkSession, table: VersionedTable, incoming: DataFrame, keys=("url",)) -> str:
     """Merge ``incoming`` into a versioned ledger and publish the result as its next version."""
-    return table.publish(LG.upsert_ledger(table.read(), incoming, keys))
+    return table.publish(LG.conform(LG.upsert_ledger(table.read(), incoming, keys)))
 
 
 def upsert_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the newest run's records into the ledger on url; return the merged ledger."""
     t = Tables(spark, tables_dir)
     table = VersionedTable(spark, config.run_folder(spark, "ledger-table"))
-    table.publish(LG.current_rows(stored_ledger(spark, tables_dir)))
+    table.publish(LG.conform(LG.current_rows(stored_ledger(spark, tables_dir))))
     merge_into(spark, table, t.ledger_incoming)
     return table.read()
 
 
 def compact(spark: SparkSession, rows: DataFrame, table: VersionedTable) -> DataFrame:
     """Publish the current rows of ``rows`` as a new version; verify one row per URL."""
-    path = table.publish(LG.current_rows(rows))
+    path = table.publish(LG.conform(LG.current_rows(rows)))
     written = read_ledger_rows(spark, path)
     n_rows = written.count()
     n_urls = rows.select("url").distinct().count()

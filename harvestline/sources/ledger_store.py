@@ -116,15 +116,29 @@ class VersionedTable:
         finally:
             self._fs.delete(lock, False)
 
-    def publish(self, rows: DataFrame) -> str:
-        """Write ``rows`` as the next version and return its path.
+    def read_rows(self, schema) -> DataFrame:
+        """The current version with the given schema (empty when there is none)."""
+        path = self.current_path()
+        if path is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
+
+    def publish(self, rows: DataFrame, version: int | None = None) -> str:
+        """Write ``rows`` as a new version and return its path.
 
         ``rows`` may be computed from the current version: the new version is a
         different folder, so the input is never overwritten while it is read.
+        With an explicit ``version`` (a stream's batch number, say) a version
+        that is already committed is left as it is, so replaying the same batch
+        publishes nothing twice.
         """
         with self._lock():
-            # Number past every folder, committed or not, so a failed write is never reused.
-            vs = self._version_dirs()
-            target = self.version_path((vs[-1] if vs else 0) + 1)
-            conform(rows).write.mode("errorifexists").parquet(target)
+            if version is None:
+                # Number past every folder, committed or not, so a failed write is never reused.
+                vs = self._version_dirs()
+                version = (vs[-1] if vs else 0) + 1
+            elif version in self.versions():
+                return self.version_path(version)
+            target = self.version_path(version)
+            rows.write.mode("overwrite").parquet(target)
             return target
