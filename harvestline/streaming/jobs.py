@@ -14,6 +14,8 @@ finds its version committed and publishes nothing, so output is exactly-once.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -188,3 +190,43 @@ def _emitted(spark: SparkSession, out_root: str) -> DataFrame:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return spark.createDataFrame([], schema)
         raise
+
+
+def ingest_stream(
+    spark: SparkSession,
+    source: str,
+    ledger_path: str,
+    raw_root: str,
+    work_root: str,
+    checkpoint: str,
+    transport,
+    max_files_per_trigger: int | None = None,
+    **ingest_options,
+) -> DataFrame:
+    """Run ``ingest`` on every micro-batch of arriving listing snapshots; return all batch reports.
+
+    The ledger is the state: links a previous batch recorded are skipped, so
+    only new links are fetched. A batch whose report is already complete is
+    not run again after a restart; a batch interrupted halfway is rerun in a
+    fresh attempt folder, and landing identical bytes again is harmless.
+    """
+    from harvestline.plans.ingest import ingest
+
+    snaps = read_stream(spark, source, schemas.LISTING_SNAPSHOTS, max_files_per_trigger)
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+
+    def done(batch_id: int) -> bool:
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{work_root}/batch={batch_id}/*/report/_SUCCESS")
+        found = pattern.getFileSystem(conf).globStatus(pattern)
+        return found is not None and len(found) > 0
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        if done(batch_id):
+            return
+        attempt = f"{work_root}/batch={batch_id}/attempt-{uuid.uuid4().hex[:8]}"
+        ingest(spark, batch, ledger_path, raw_root, attempt, transport, **ingest_options)
+
+    writer = snaps.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
+    _run(writer, "ingest")
+    return spark.read.parquet(f"{work_root}/batch=*/*/report")
