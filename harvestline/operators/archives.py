@@ -67,9 +67,39 @@ def _error_text(err: BaseException) -> str:
     return f"{type(err).__name__}: {err}"
 
 
+_END = b"PK\x05\x06"
+_ZIP64_LOCATOR = b"PK\x06\x07"
+_MAX_TAIL = 22 + 0xFFFF
+
+
+def check_complete(body: bytes) -> None:
+    """Raise ``BadZipFile`` unless ``body`` ends with its own end-of-archive record.
+
+    ``zipfile`` alone also accepts a body whose real end was cut off when an
+    archive stored inside it still carries an end record; it would then list
+    the inner archive as if it were the outer one. A complete archive ends
+    with its end record (plus its comment), and its central directory ends
+    exactly where that record starts.
+    """
+    n = len(body)
+    floor = max(0, n - _MAX_TAIL)
+    pos = body.rfind(_END, floor)
+    while pos >= 0 and pos + 22 + int.from_bytes(body[pos + 20 : pos + 22], "little") != n:
+        pos = body.rfind(_END, floor, pos)
+    if pos < 0:
+        raise zipfile.BadZipFile("no end-of-archive record at the end of the body")
+    if pos >= 20 and body[pos - 20 : pos - 16] == _ZIP64_LOCATOR:
+        return
+    size_cd = int.from_bytes(body[pos + 12 : pos + 16], "little")
+    offset_cd = int.from_bytes(body[pos + 16 : pos + 20], "little")
+    if offset_cd + size_cd != pos:
+        raise zipfile.BadZipFile("central directory does not end at the end record: truncated or embedded archive")
+
+
 def _open(body: bytes | None) -> zipfile.ZipFile:
     if body is None:
         raise zipfile.BadZipFile("no body")
+    check_complete(body)
     return zipfile.ZipFile(io.BytesIO(body))
 
 
