@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 LINK_PATTERN = r"(?d)https.*.zip|https.*.csv"
 
 # The label rule: from the first ">" that reaches a closing "</a>" (any case)
-# on the same line, to the last "</a>" of that line.
-LABEL_PATTERN = r"(?di)>.*</a>"
+# on the same line, to the last "</a>" of that line; group 1 is the label.
+LABEL_PATTERN = r"(?di)>(.*)</a>"
 
 # Page regions whose anchors are not part of the page: comments, scripts and
 # style blocks, each to its nearest end.
@@ -47,12 +47,20 @@ def anchors(html: Column) -> Column:
     return F.regexp_extract_all(visible_html(html), F.lit(ANCHOR_PATTERN), 0)
 
 
+def bind(value: Column, fn) -> Column:
+    """Evaluate ``value`` once per row and apply ``fn`` to it.
+
+    Catalyst copies an expression into every place that uses it; passing it
+    through a one-element array binds it to a lambda variable instead, so an
+    expensive regular expression is not run several times.
+    """
+    return F.transform(F.array(value), fn)[0]
+
+
 def href(anchor: Column) -> Column:
     """The anchor's first href value: quotes removed, ``&amp;`` decoded; NULL if absent."""
-    # regexp_substr is NULL when the tag has no href; regexp_extract on NULL is NULL.
-    raw = F.regexp_substr(anchor, F.lit(HREF_PATTERN))
-    value = F.regexp_extract(raw, HREF_PATTERN, 1)
-    return F.replace(_strip_quotes(value), F.lit("&amp;"), F.lit("&"))
+    value = bind(F.regexp_extract(anchor, HREF_PATTERN, 1), _strip_quotes)
+    return F.when(anchor.rlike(HREF_PATTERN), F.replace(value, F.lit("&amp;"), F.lit("&")))
 
 
 def _strip_quotes(value: Column) -> Column:
@@ -60,6 +68,20 @@ def _strip_quotes(value: Column) -> Column:
     return F.when(quoted, value.substr(F.lit(2), F.length(value) - 2)).otherwise(value)
 
 
+def anchor_records(html: Column) -> Column:
+    """The page's anchors as an array of ``struct(anchor, href, url)``, in document order.
+
+    ``url`` is the file link the href holds, or NULL. Each field is computed
+    once per anchor inside the array, before any explode, so later filters on
+    ``url`` do not run the expressions again.
+    """
+    with_href = F.transform(anchors(html), lambda a: F.struct(a.alias("anchor"), href(a).alias("href")))
+    return F.transform(
+        with_href,
+        lambda r: F.struct(r["anchor"].alias("anchor"), r["href"].alias("href"), file_link(r["href"]).alias("url")),
+    )
+
+
 def file_link(href_col: Column) -> Column:
     """The text the file-link rule matches in an href, NULL when none."""
     return F.regexp_substr(href_col, F.lit(LINK_PATTERN))
@@ -73,8 +95,7 @@ def anchor_label(anchor: Column) -> Column:
     ``</a>`` of that line. Nothing is trimmed or decoded.
     """
     opened = F.regexp_replace(anchor, OPEN_TAG_PATTERN, ">")
-    match = F.regexp_substr(opened, F.lit(LABEL_PATTERN))
-    return match.substr(F.lit(2), F.length(match) - 5)
+    return bind(opened, lambda o: F.when(o.rlike(LABEL_PATTERN), F.regexp_extract(o, LABEL_PATTERN, 1)))
 
 
 def file_link_urls(html: Column) -> Column:
@@ -83,5 +104,4 @@ def file_link_urls(html: Column) -> Column:
     Computed per row with higher-order functions, so counting or comparing the
     links of a snapshot needs no explode and no shuffle.
     """
-    matched = F.transform(anchors(html), lambda a: file_link(href(a)))
-    return F.filter(matched, lambda u: u.isNotNull())
+    return F.filter(F.transform(anchor_records(html), lambda r: r["url"]), lambda u: u.isNotNull())

@@ -53,18 +53,24 @@ def saved_pages(snapshots: DataFrame, *, allow_empty: bool = True) -> DataFrame:
 
 
 def extract_anchors(pages: DataFrame, keys: tuple[str, ...] = SNAPSHOT_KEYS) -> DataFrame:
-    """Every anchor of every page in document order: ``keys + (link_pos, anchor, href)``.
+    """Every anchor of every page in document order: ``keys + (link_pos, anchor, href, url)``.
 
     Comments, scripts and style blocks are removed first; ``link_pos`` counts
-    all anchors of the page from 0.
+    all anchors of the page from 0; ``url`` is the file link the href holds,
+    or NULL.
     """
-    exploded = pages.select(*keys, F.posexplode(H.anchors(F.col("html"))).alias("link_pos", "anchor"))
-    return exploded.select(*keys, F.col("link_pos").cast("int").alias("link_pos"), "anchor", H.href(F.col("anchor")).alias("href"))
+    exploded = pages.select(*keys, F.posexplode(H.anchor_records(F.col("html"))).alias("link_pos", "a"))
+    return exploded.select(
+        *keys, F.col("link_pos").cast("int").alias("link_pos"), F.col("a.anchor").alias("anchor"), F.col("a.href").alias("href"),
+        F.col("a.url").alias("url"),
+    )
 
 
 def file_links(anchors: DataFrame) -> DataFrame:
     """Anchors whose href holds a file link; ``url`` is the matched text, not the whole href."""
-    return anchors.withColumn("url", H.file_link(F.col("href"))).where(F.col("url").isNotNull())
+    if "url" not in anchors.columns:
+        anchors = anchors.withColumn("url", H.file_link(F.col("href")))
+    return anchors.where(F.col("url").isNotNull())
 
 
 def build_manifest(pages: DataFrame, keys: tuple[str, ...] = SNAPSHOT_KEYS) -> DataFrame:

@@ -176,7 +176,8 @@ def link_pattern_misses(anchors: DataFrame) -> DataFrame:
     """Anchors that look like data-file links but the https-only, case-sensitive rule ignores."""
     low = F.lower("href")
     looks = F.col("href").isNotNull() & (low.contains(".zip") | low.contains(".csv"))
-    missed = anchors.where(looks & H.file_link(F.col("href")).isNull())
+    url = F.col("url") if "url" in anchors.columns else H.file_link(F.col("href"))
+    missed = anchors.where(looks & url.isNull())
     reason = (
         F.when(low.startswith("http://"), F.lit("http"))
         .when(~F.col("href").contains("://"), F.lit("relative"))
