@@ -31,6 +31,7 @@ from harvestline.functions.members import (
     zip_signature_ok,
 )
 from harvestline.functions.paths import base_name, route_format
+from harvestline.operators.common import spread
 
 # Decompressed size above which an entry is reported instead of read: a guard
 # against archive bombs, and below Arrow's 2 GiB limit for one binary value.
@@ -219,7 +220,7 @@ def list_members(archives: DataFrame, keys: Sequence[str] = ("response_id", "url
     """
     keys = list(keys)
     schema = _out_schema(archives, keys, _LIST_FIELDS)
-    return archives.select(*keys, body_col).mapInArrow(_lister(keys, body_col, schema), schema)
+    return spread(archives.select(*keys, body_col)).mapInArrow(_lister(keys, body_col, schema), schema)
 
 
 def explode_archives(
@@ -260,7 +261,7 @@ def _decompress(archives, keys, body_col, keep_positions, max_member_bytes, dige
     schema = _out_schema(archives, keys, _DIGEST_FIELDS if digest else _EXPLODE_FIELDS)
     cols = [*keys, body_col] + ([F.col(keep_positions).alias("__keep")] if keep_positions else [])
     fn = _exploder(keys, body_col, schema, keep_positions is not None, max_member_bytes, digest)
-    return archives.select(*cols).mapInArrow(fn, schema)
+    return spread(archives.select(*cols)).mapInArrow(fn, schema)
 
 
 def readable(listing: DataFrame) -> DataFrame:

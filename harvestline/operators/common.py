@@ -53,3 +53,18 @@ def null_safe_equal_all(left: DataFrame, right: DataFrame, cols: Sequence[str])
         term = left[c].eqNullSafe(right[c])
         cond = term if cond is None else cond & term
     return cond
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a CPU-heavy stage at least one partition per core.
+
+    Regex extraction over whole pages and ZIP reading in Python cost far more
+    per byte than moving the bytes, so when the input arrives in fewer
+    partitions than the cluster has cores (a small table in one file), the
+    rows are spread round-robin first. Large inputs already have more splits
+    than cores and pass through untouched, with no shuffle added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from harvestline.functions import html as H
-from harvestline.operators.common import pick_per_key
+from harvestline.operators.common import pick_per_key, spread
 
 SNAPSHOT_KEYS = ("snapshot_id", "page_id", "datasource")
 
@@ -59,6 +59,7 @@ def extract_anchors(pages: DataFrame, keys: tuple[str, ...] = SNAPSHOT_KEYS) ->
     all anchors of the page from 0; ``url`` is the file link the href holds,
     or NULL.
     """
+    pages = spread(pages.select(*keys, "html"))
     exploded = pages.select(*keys, F.posexplode(H.anchor_records(F.col("html"))).alias("link_pos", "a"))
     return exploded.select(
         *keys, F.col("link_pos").cast("int").alias("link_pos"), F.col("a.anchor").alias("anchor"), F.col("a.href").alias("href"),

@@ -38,11 +38,16 @@ def _cut(df: DataFrame) -> DataFrame:
         return df.persist()
 
 
-def _walk(edges: DataFrame) -> DataFrame:
+def _walk(edges: DataFrame, until_cycles_covered: bool = False) -> DataFrame:
     """Follow every chain ``2**rounds`` hops with doubling.
 
     State per URL: ``ptr`` (node reached), ``hops`` (edges followed), ``done``
     (``ptr`` has no edge), ``lo`` (least URL seen on the way, target included).
+
+    Chains are contiguous: if a round resolves no new URL, no unresolved URL
+    can reach an end, so the rest loop and the walk stops early. Describing the
+    cycles themselves needs every walk to have gone round its whole cycle, so
+    ``until_cycles_covered`` runs the full ``log2(edges)`` rounds.
     """
     edges = _cut(edges)
     n = edges.count()
@@ -59,8 +64,9 @@ def _walk(edges: DataFrame) -> DataFrame:
     )
     state = _cut(state)
     rounds = max(1, math.ceil(math.log2(n + 1)) + 1)
+    n_done = state.where(F.col("done")).count()
     for _ in range(rounds):
-        if state.where(~F.col("done")).isEmpty():
+        if n_done == n:
             break
         ahead = state.select(
             F.col("url").alias("__at"),
@@ -79,6 +85,10 @@ def _walk(edges: DataFrame) -> DataFrame:
                 F.least("lo", F.coalesce("__lo", "lo")).alias("lo"),
             )
         )
+        now_done = state.where(F.col("done")).count()
+        if now_done == n_done and not until_cycles_covered:
+            break
+        n_done = now_done
     return state
 
 
@@ -100,7 +110,7 @@ def redirect_loops(responses: DataFrame) -> DataFrame:
     nodes reached (``ptr``) are exactly the cycle nodes; walking from one of
     them covers its whole cycle, so ``lo`` names the cycle.
     """
-    state = _walk(redirect_edges(responses))
+    state = _walk(redirect_edges(responses), until_cycles_covered=True)
     looping = state.where(~F.col("done"))
     on_cycle = looping.select(F.col("ptr").alias("url")).distinct()
     members = looping.join(on_cycle, "url", "left_semi").select("url", F.col("lo").alias("cycle"))

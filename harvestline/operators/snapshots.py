@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from harvestline.functions import html as H
 from harvestline.functions.time import utc_month_start
 from harvestline.operators import discovery as D
-from harvestline.operators.common import pick_per_key
+from harvestline.operators.common import pick_per_key, spread
 
 
 def usable(snapshots: DataFrame) -> DataFrame:
@@ -30,7 +30,8 @@ def latest_snapshot_per_page(snapshots: DataFrame) -> DataFrame:
 
 def _with_link_sets(snapshots: DataFrame) -> DataFrame:
     """Usable snapshots with the distinct file-link URLs and a digest of the html, html dropped."""
-    return usable(snapshots).select(
+    pages = spread(usable(snapshots).select("snapshot_id", "page_id", "datasource", "fetched_at", "html"))
+    return pages.select(
         "snapshot_id",
         "page_id",
         "datasource",
@@ -106,7 +107,7 @@ def link_first_last_seen(manifest_with_time: DataFrame) -> DataFrame:
 
 def snapshot_link_counts(snapshots: DataFrame) -> DataFrame:
     """Anchors, file links and distinct file URLs of every saved snapshot (empty html gives zeros)."""
-    pages = D.saved_pages(snapshots)
+    pages = spread(D.saved_pages(snapshots).select("snapshot_id", "page_id", "html"))
     links = H.file_link_urls(F.col("html"))
     return pages.select(
         "snapshot_id",
