@@ -45,6 +45,17 @@ PAGE_FIELDS = [
 ]
 
 
+def _spread_urls(urls: DataFrame, parallelism: int | None) -> DataFrame:
+    """Spread the URL rows over ``parallelism`` tasks (default: one per core).
+
+    A URL row is a few bytes but its download may take minutes, so the
+    partitioning cannot be left to size-based coalescing; the count of
+    partitions is also the cap on concurrent requests to the publishers.
+    """
+    n = parallelism or urls.sparkSession.sparkContext.defaultParallelism
+    return urls.repartition(n)
+
+
 def _schema(df: DataFrame, fields) -> T.StructType:
     kept = [f for f in df.schema.fields if f.name not in {n for n, _ in fields}]
     return T.StructType(kept + [T.StructField(n, t, True) for n, t in fields])
@@ -131,8 +142,7 @@ def fetch_files(
     the columns later steps need before calling: they travel through Python.
     """
     schema = _schema(links, FILE_FIELDS)
-    work = links.repartition(parallelism) if parallelism else links
-    return work.mapInArrow(_file_fetcher(schema, staging, transport, retries, retry_delay), schema)
+    return _spread_urls(links, parallelism).mapInArrow(_file_fetcher(schema, staging, transport, retries, retry_delay), schema)
 
 
 def _page_fetcher(schema: T.StructType, transport: Transport, retries: int, retry_delay: float):
@@ -172,5 +182,4 @@ def fetch_pages(
 ) -> DataFrame:
     """GET each listing ``url`` as text: adds status, html (only for 200), error, attempts, fetched_at."""
     schema = _schema(urls, PAGE_FIELDS)
-    work = urls.repartition(parallelism) if parallelism else urls
-    return work.mapInArrow(_page_fetcher(schema, transport, retries, retry_delay), schema)
+    return _spread_urls(urls, parallelism).mapInArrow(_page_fetcher(schema, transport, retries, retry_delay), schema)

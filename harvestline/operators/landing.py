@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from harvestline.functions.paths import DEFAULT_SOURCE, base_name, object_key, route_format
+from harvestline.functions.members import is_data_member
 from harvestline.operators import archives as A
 
 CANDIDATE_COLUMNS = ["url", "response_id", "datasource", "member_pos", "filename", "object_key", "size", "sha256", "error"]
@@ -68,32 +69,23 @@ def candidate_objects(payloads: DataFrame, source: str = DEFAULT_SOURCE) -> Data
         F.lit(None).cast("string").alias("error"),
     )
     zips = payloads.where(fmt == "zip").select("response_id", "url", "datasource", "body")
-    listing = A.list_members(zips, keys=("response_id", "url", "datasource"))
-    broken = listing.where(F.col("member_pos").isNull()).select(
-        "url",
-        "response_id",
-        "datasource",
-        F.lit(None).cast("int").alias("member_pos"),
-        F.lit(None).cast("string").alias("filename"),
-        F.lit(None).cast("long").alias("size"),
-        F.lit(None).cast("string").alias("sha256"),
-        "error",
-    )
-    kept = A.data_members(listing).groupBy("response_id").agg(F.collect_list("member_pos").alias("kept_positions"))
-    digests = A.member_digests(
-        zips.join(kept, "response_id"), keys=("response_id", "url", "datasource"), keep_positions="kept_positions"
-    )
-    members = digests.select(
+    # One pass over the archive bodies: every entry is inflated and hashed in
+    # Python, then kept or dropped by name in Spark. Choosing the kept entries
+    # first would need the bodies joined to a table of positions, a shuffle of
+    # the largest column whenever that table is too big to broadcast.
+    digests = A.member_digests(zips, keys=("response_id", "url", "datasource"))
+    unreadable = F.col("member_pos").isNull()
+    members = digests.where(unreadable | is_data_member(F.col("member"))).select(
         "url",
         "response_id",
         "datasource",
         "member_pos",
-        base_name(F.col("member")).alias("filename"),
+        F.when(~unreadable, base_name(F.col("member"))).alias("filename"),
         "size",
         "sha256",
         "error",
     )
-    rows = csv.unionByName(broken).unionByName(members)
+    rows = csv.unionByName(members)
     key = F.when(F.col("filename").isNotNull(), object_key(F.lit(source), F.col("datasource"), F.col("filename")))
     return rows.withColumn("object_key", key).select(*CANDIDATE_COLUMNS)
 

@@ -108,13 +108,10 @@ def largest_members(spark: SparkSession, tables_dir: str, k: int = TOP_MEMBERS)
 def kept_member_digests(archives: DataFrame) -> DataFrame:
     """Size and SHA-256 of every kept data entry of the given archives.
 
-    Names are read first (cheap, directory only); each archive's kept
-    positions then travel with its body so only those entries are inflated.
+    One pass over the bodies hashes every entry in Python; the name rule then
+    keeps the data entries in Spark. No body is joined or shuffled.
     """
-    listing = A.list_members(archives)
-    kept = A.data_members(listing).groupBy("response_id").agg(F.collect_list("member_pos").alias("kept_positions"))
-    with_keep = archives.join(kept, "response_id")
-    return A.member_digests(with_keep, keep_positions="kept_positions")
+    return A.data_members(A.member_digests(archives))
 
 
 def duplicate_members(spark: SparkSession, tables_dir: str) -> DataFrame:
