@@ -264,11 +264,6 @@ def _decompress(archives, keys, body_col, keep_positions, max_member_bytes, dige
     return spread(archives.select(*cols)).mapInArrow(fn, schema)
 
 
-def readable(listing: DataFrame) -> DataFrame:
-    """Entry rows of archives that could be read."""
-    return listing.where(F.col("error").isNull() | F.col("member_pos").isNotNull())
-
-
 def data_members(listing: DataFrame, rule: str = "extension") -> DataFrame:
     """Entries that are data files: ``rule="extension"`` (csv/txt, any case) or ``"contains"`` ('.csv')."""
     named = listing.where(F.col("member").isNotNull())

@@ -110,3 +110,30 @@ def record_landings(spark: SparkSession, tables_dir: str, run_ts: dt.datetime =
     out = config.run_folder(spark, "landing")
     outcomes = land(spark, newest_payloads(spark, tables_dir), t.object_inventory, out)
     return record(spark, outcomes, work_items(spark, tables_dir), f"{out}/ledger", run_ts)
+
+
+def stale_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recorded files whose bucket object holds other bytes than their URL now serves.
+
+    For each current ledger member (url, filename) the newest successful
+    download of the URL is unpacked as a run would land it (the first entry
+    with that file name wins); the member is stale when the bucket holds its
+    key with a known SHA-256 different from those bytes. A later run keeps
+    such keys untouched under ``on_exists="error"``, so they need a refresh.
+    """
+    from harvestline.operators.common import pick_per_key
+    from harvestline.operators.ledger import with_object_key
+    from harvestline.plans.ledger import ledger_current_members
+
+    t = Tables(spark, tables_dir)
+    served = LD.candidate_objects(newest_payloads(spark, tables_dir)).where(F.col("error").isNull())
+    served = pick_per_key(
+        served.select("url", "filename", "member_pos", "sha256"), ["url", "filename"], order=["member_pos"], values=["sha256"], greatest=False
+    )
+    members = with_object_key(ledger_current_members(spark, tables_dir)).where(F.col("object_key").isNotNull())
+    stored = t.object_inventory.select("object_key", F.col("sha256").alias("stored_sha256"), "last_modified")
+    joined = members.select("url", "filename", "object_key").join(served, ["url", "filename"]).join(stored, "object_key")
+    stale = joined.where(F.col("stored_sha256").isNotNull() & (F.col("stored_sha256") != F.col("sha256")))
+    return stale.select(
+        "url", "filename", "object_key", "stored_sha256", F.col("sha256").alias("served_sha256"), "last_modified"
+    )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from harvestline.operators import inventory as INV
 from harvestline.operators import redirects as RD

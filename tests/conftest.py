@@ -46,6 +46,15 @@ def sf001() -> str:
     return os.path.join(data_dir(), "sf0.01")
 
 
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def tables(request) -> str:
+    """The sf0.01 tables, then the small copy with NULLs, repeated rows and repeated keys."""
+    path = os.path.join(data_dir(), request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
+
+
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return os.path.join(data_dir(), "sf0.001")

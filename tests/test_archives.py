@@ -143,20 +143,20 @@ def _brute_listing(tables_dir):
     return rows
 
 
-def test_list_members_matches_zipfile(spark, sf001):
-    expected = sorted(_brute_listing(sf001), key=repr)
+def test_list_members_matches_zipfile(spark, tables):
+    expected = sorted(_brute_listing(tables), key=repr)
     got = sorted(
-        ((r.response_id, r.url, r.member_pos, r.member, r.size, r.error is not None) for r in AP.list_members(spark, sf001).collect()),
+        ((r.response_id, r.url, r.member_pos, r.member, r.size, r.error is not None) for r in AP.list_members(spark, tables).collect()),
         key=repr,
     )
     assert got == expected
     assert len(got) > 0
 
 
-def test_archive_profiles_match_listing(spark, sf001):
-    listing = [r for r in _brute_listing(sf001) if not r[5]]
+def test_archive_profiles_match_listing(spark, tables):
+    listing = [r for r in _brute_listing(tables) if not r[5]]
     kept = [r for r in listing if r[3].lower().split(".")[-1] in ("csv", "txt")]
-    stats = {r.response_id: r for r in AP.archive_member_stats(spark, sf001).collect()}
+    stats = {r.response_id: r for r in AP.archive_member_stats(spark, tables).collect()}
     assert set(stats) == {r[0] for r in listing}
     for rid, st in stats.items():
         mine = [r for r in listing if r[0] == rid]
@@ -166,15 +166,15 @@ def test_archive_profiles_match_listing(spark, sf001):
         assert st.n_kept == len(mine_kept)
         assert st.total_size == sum(r[4] for r in mine)
         assert st.kept_size == sum(r[4] for r in mine_kept)
-    firsts = {r.response_id: r.member_pos for r in AP.first_member(spark, sf001).collect()}
+    firsts = {r.response_id: r.member_pos for r in AP.first_member(spark, tables).collect()}
     expected_first = {}
     for r in kept:
         expected_first[r[0]] = min(expected_first.get(r[0], r[2]), r[2])
     assert firsts == expected_first
 
 
-def test_duplicate_members_match_brute_force(spark, sf001):
-    table = pq.read_table(os.path.join(sf001, "file_responses.parquet")).to_pylist()
+def test_duplicate_members_match_brute_force(spark, tables):
+    table = pq.read_table(os.path.join(tables, "file_responses.parquet")).to_pylist()
     newest = {}
     for r in table:
         if r["status"] == 200 and r["body"] is not None:
@@ -194,7 +194,7 @@ def test_duplicate_members_match_brute_force(spark, sf001):
             if info.filename.lower().split(".")[-1] in ("csv", "txt"):
                 groups.setdefault(hashlib.sha256(zf.read(info)).hexdigest(), set()).add(url)
     expected = {h: len(u) for h, u in groups.items() if len(u) >= 2}
-    got = {r.sha256: r.n_urls for r in AP.duplicate_members(spark, sf001).collect()}
+    got = {r.sha256: r.n_urls for r in AP.duplicate_members(spark, tables).collect()}
     assert got == expected
 
 
