@@ -25,6 +25,7 @@ def is_data_member_contains(member: Column) -> Column:
 
 
 def is_folder(member: Column) -> Column:
+    """A folder entry: the name ends with '/'."""
     return member.endswith("/")
 
 
@@ -67,4 +68,5 @@ def body_kind(body: Column) -> Column:
 
 
 def zip_signature_ok(body: Column) -> Column:
+    """The body starts with a ZIP local-file or end-of-directory signature."""
     return F.hex(F.substring(body, 1, 4)).isin("504B0304", "504B0506")

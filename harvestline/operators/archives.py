@@ -281,6 +281,7 @@ def first_member(kept: DataFrame, key: str = "response_id") -> DataFrame:
 
 
 def member_base_names(listing: DataFrame) -> DataFrame:
+    """File name (text after the last '/') of every named entry."""
     named = listing.where(F.col("member").isNotNull())
     return named.select("response_id", "member_pos", base_name(F.col("member")).alias("basename"))
 

@@ -25,6 +25,7 @@ def _ok():
 
 
 def with_format(df: DataFrame, url_col: str = "url") -> DataFrame:
+    """Add the routed ``format`` of a URL column."""
     return df.withColumn("format", route_format(F.col(url_col)))
 
 
@@ -59,6 +60,7 @@ def newest_successful(responses: DataFrame) -> DataFrame:
 
 
 def check_status(responses: DataFrame) -> DataFrame:
+    """Add ``ok``: status exactly 200."""
     return responses.withColumn("ok", _ok())
 
 

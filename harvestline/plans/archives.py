@@ -16,6 +16,7 @@ TOP_MEMBERS = 50
 
 
 def zip_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Successful downloads of URLs routed as ZIP."""
     return A.zip_payloads(Tables(spark, tables_dir).file_responses)
 
 
@@ -26,6 +27,7 @@ def newest_zip_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def member_listing(spark: SparkSession, tables_dir: str, keys=("response_id", "url")) -> DataFrame:
+    """Entry listing of every downloaded archive, with the given key columns."""
     return A.list_members(zip_payloads(spark, tables_dir), keys)
 
 
@@ -41,14 +43,17 @@ def explode_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def data_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive entries that are data files (extension csv or txt, any case)."""
     return A.data_members(member_listing(spark, tables_dir)).select("response_id", "member_pos", "member")
 
 
 def data_members_contains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive entries whose path contains '.csv', the older tool's rule."""
     return A.data_members(member_listing(spark, tables_dir), rule="contains").select("response_id", "member_pos", "member")
 
 
 def first_member(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first kept data entry of each archive, which the older tool recorded."""
     return A.first_member(A.data_members(member_listing(spark, tables_dir)))
 
 
@@ -58,23 +63,28 @@ def base_name_of_members(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archive_member_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries, folders, kept files and uncompressed bytes per readable archive."""
     return A.archive_member_stats(member_listing(spark, tables_dir))
 
 
 def empty_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readable archives with no data entry; they are fetched again every run."""
     return A.empty_archives(member_listing(spark, tables_dir))
 
 
 def corrupt_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ZIP-routed downloads that cannot be opened, with 'not_zip' or 'damaged'."""
     payloads = zip_payloads(spark, tables_dir)
     return A.corrupt_payloads(payloads, A.list_members(payloads))
 
 
 def member_extension_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries, archives and bytes per file extension inside the archives."""
     return A.member_extension_counts(member_listing(spark, tables_dir))
 
 
 def unsafe_member_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive entries whose names must never be used as paths, with the reason."""
     return A.unsafe_member_paths(member_listing(spark, tables_dir))
 
 

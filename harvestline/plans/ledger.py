@@ -41,31 +41,38 @@ def ledger_current_members(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ledger_as_of(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AUDIT_AS_OF) -> DataFrame:
+    """The current ledger as it stood at ``as_of``, for audits and reruns."""
     return LG.ledger_as_of(stored_ledger(spark, tables_dir), as_of)
 
 
 def ledger_lookup(spark: SparkSession, tables_dir: str, url: str | None = None) -> DataFrame:
+    """Every label ever recorded per URL (optionally one URL), with counts and last time."""
     return LG.ledger_lookup(stored_ledger(spark, tables_dir), url).select("url", "display_name", "n_rows", "last_at")
 
 
 def ledger_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger rows written more than once, identical in every column."""
     return LG.exact_duplicates(stored_ledger(spark, tables_dir))
 
 
 def label_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each URL's recorded label changed over time, as segments of equal labels."""
     return LG.label_changes(stored_ledger(spark, tables_dir)).select("url", "seq", "display_name", "from_at", "n_rows")
 
 
 def downloads_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger records and distinct URLs per datasource and month."""
     return LG.downloads_per_month(stored_ledger(spark, tables_dir))
 
 
 def datasource_freshness(spark: SparkSession, tables_dir: str, now: dt.datetime = FRESHNESS_NOW) -> DataFrame:
+    """Last recorded download per datasource and whether it is stale for a monthly run."""
     t = Tables(spark, tables_dir)
     return LG.datasource_freshness(t.datasources, stored_ledger(spark, tables_dir), now)
 
 
 def approx_distinct_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct URLs per datasource (HyperLogLog, about 1% error)."""
     return LG.approx_distinct_urls(stored_ledger(spark, tables_dir))
 
 
@@ -129,6 +136,7 @@ def migrate_legacy_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def legacy_ledger_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each URL the older tool recorded against the current ledger: missing, same or relabelled."""
     t = Tables(spark, tables_dir)
     return LG.legacy_ledger_diff(t.legacy_ledger, read_ledger(spark, tables_dir))
 
@@ -168,11 +176,13 @@ def pending_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def skipped_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current links already recorded under the same label; a run will not fetch them."""
     m = current_manifest(spark, tables_dir)
     return LG.skipped_links(m, read_ledger(spark, tables_dir)).select(*MANIFEST_COLUMNS)
 
 
 def relabelled_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current links whose URL is recorded under another label, so they are fetched again."""
     m = current_manifest(spark, tables_dir)
     r = LG.relabelled_links(m, read_ledger(spark, tables_dir))
     return r.select("page_id", "link_pos", "url", "display_name", "recorded_label", "recorded_at")
@@ -186,6 +196,7 @@ def work_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pending_by_datasource(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Work items, pending and skipped per datasource, to size the next run."""
     t = Tables(spark, tables_dir)
     return LG.pending_by_datasource(t.datasources, work_items(spark, tables_dir), read_ledger(spark, tables_dir))
 

@@ -124,18 +124,22 @@ def nth_link(spark: SparkSession, tables_dir: str, n: int = 1) -> DataFrame:
 
 
 def latest_snapshot_per_page(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each page's newest usable snapshot; a late backfill of an older capture never wins."""
     return S.latest_snapshot_per_page(Tables(spark, tables_dir).listing_snapshots)
 
 
 def changed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each usable snapshot against its page's previous one: html changed, file links added and removed."""
     return S.changed_pages(Tables(spark, tables_dir).listing_snapshots)
 
 
 def removed_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File links that vanished from a page between consecutive usable snapshots."""
     return S.removed_links(Tables(spark, tables_dir).listing_snapshots)
 
 
 def new_links_per_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File links each usable snapshot offered that its page had never listed before."""
     return S.new_links_per_snapshot(Tables(spark, tables_dir).listing_snapshots)
 
 
@@ -147,10 +151,12 @@ def first_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def link_first_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last sighting, snapshots and pages of every file URL ever listed."""
     return first_sightings(spark, tables_dir).select("url", "first_seen", "last_seen", "n_snapshots", "n_pages")
 
 
 def snapshot_link_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Anchors, file links and distinct file URLs per saved snapshot, to spot broken pages."""
     return S.snapshot_link_counts(Tables(spark, tables_dir).listing_snapshots)
 
 
@@ -171,6 +177,7 @@ def quarantine_snapshots(spark: SparkSession, snapshots: DataFrame, datasources:
 
 
 def page_fetch_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listing fetches and unusable fetches per datasource and month."""
     return S.page_fetch_failures(Tables(spark, tables_dir).listing_snapshots)
 
 
@@ -182,10 +189,12 @@ def null_label_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def url_label_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """URLs the current listings offer under two or more labels."""
     return S.url_label_conflicts(current_manifest(spark, tables_dir))
 
 
 def link_pattern_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Anchors that look like data files but the https-only, case-sensitive link rule ignores."""
     return S.link_pattern_misses(_saved_anchors(spark, tables_dir))
 
 

@@ -21,69 +21,85 @@ def route_format(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def response_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, URLs and body bytes per datasource and HTTP status."""
     return R.response_status_summary(_responses(spark, tables_dir))
 
 
 def retry_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per URL: attempts, successes, first success, highest attempt and latest status."""
     return R.retry_outcomes(_responses(spark, tables_dir))
 
 
 def failing_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """URLs whose latest download failed, with the failure and failures since the last success."""
     return R.failing_urls(_responses(spark, tables_dir))
 
 
 def host_request_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, failures and time spent per publisher host and month, to cap parallel downloads."""
     return R.host_request_load(_responses(spark, tables_dir))
 
 
 def fetch_error_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed downloads per datasource and kind of error, transport or HTTP."""
     return R.fetch_error_kinds(_responses(spark, tables_dir))
 
 
 def approx_fetch_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, p90 and p99 download time of successful fetches per host."""
     return R.approx_fetch_latency_quantiles(_responses(spark, tables_dir))
 
 
 def payload_checksums(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size, MD5 and SHA-256 of every successful body, and whether Content-Length agrees."""
     return R.payload_checksums(_responses(spark, tables_dir))
 
 
 def payload_type_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Successful downloads whose bytes contradict the routed format."""
     return R.payload_type_mismatch(_responses(spark, tables_dir))
 
 
 def duplicate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Different URLs currently serving byte-identical files."""
     return R.duplicate_payloads(_responses(spark, tables_dir)).select("sha256", "size", "n_urls", "urls")
 
 
 def csv_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each successful direct CSV download as one object named after the URL's last segment."""
     return R.csv_objects(_responses(spark, tables_dir))
 
 
 def redirect_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each redirected URL's chain ends and after how many hops; loops flagged."""
     return RD.redirect_resolution(_responses(spark, tables_dir))
 
 
 def redirect_loops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every URL on a redirect cycle with the members of its cycle."""
     return RD.redirect_loops(_responses(spark, tables_dir))
 
 
 def ledger_inventory_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether every current ledger member exists in the bucket under its key."""
     t = Tables(spark, tables_dir)
     rec = INV.reconcile(ledger_current_members(spark, tables_dir), t.object_inventory)
     return rec.select("url", "filename", "object_key", "status", "size")
 
 
 def orphan_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Objects under the data prefix that no ledger row accounts for."""
     return INV.orphan_objects(Tables(spark, tables_dir).object_inventory, stored_ledger(spark, tables_dir))
 
 
 def cold_storage_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recorded files whose objects sit in archival storage classes."""
     t = Tables(spark, tables_dir)
     return INV.cold_storage_objects(INV.reconcile(ledger_current_members(spark, tables_dir), t.object_inventory))
 
 
 def inventory_by_datasource(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Objects, bytes, missing checksums and latest write per datasource folder."""
     return INV.inventory_by_datasource(Tables(spark, tables_dir).object_inventory)
 
 

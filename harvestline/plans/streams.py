@@ -21,21 +21,25 @@ def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def stream_latest_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest usable snapshot per page, kept current as snapshots stream in."""
     table, ckpt = _folders(spark, "stream-latest-snapshots")
     return J.latest_snapshots_stream(spark, table_path(tables_dir, "listing_snapshots"), table, ckpt)
 
 
 def stream_new_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each file URL emitted once, the first time an arriving snapshot offers it."""
     table, ckpt = _folders(spark, "stream-new-links")
     return J.new_links_stream(spark, table_path(tables_dir, "listing_snapshots"), table, ckpt)
 
 
 def stream_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running response counts per datasource and status as responses stream in."""
     table, ckpt = _folders(spark, "stream-status-counts")
     return J.status_counts_stream(spark, table_path(tables_dir, "file_responses"), table, ckpt)
 
 
 def stream_ledger_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current ledger row per URL, kept current as records stream in."""
     table, ckpt = _folders(spark, "stream-ledger-current")
     return J.ledger_current_stream(spark, table_path(tables_dir, "download_ledger"), table, ckpt)
 

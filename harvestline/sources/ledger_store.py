@@ -25,6 +25,7 @@ from harvestline.schemas import LEDGER
 
 
 def empty_ledger(spark: SparkSession) -> DataFrame:
+    """An empty DataFrame with the ledger schema."""
     return spark.createDataFrame([], LEDGER)
 
 

@@ -14,6 +14,7 @@ from harvestline import schemas
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Where table ``name`` lives under ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
