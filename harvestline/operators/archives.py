@@ -18,7 +18,7 @@ import zipfile
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,16 +73,18 @@ _ZIP64_LOCATOR = b"PK\x06\x07"
 _MAX_TAIL = 22 + 0xFFFF
 
 
-def check_complete(body: bytes) -> None:
-    """Raise ``BadZipFile`` unless ``body`` ends with its own end-of-archive record.
+def check_complete(body: bytes, size: int | None = None) -> None:
+    """Raise ``BadZipFile`` unless the body ends with its own end-of-archive record.
 
-    ``zipfile`` alone also accepts a body whose real end was cut off when an
-    archive stored inside it still carries an end record; it would then list
-    the inner archive as if it were the outer one. A complete archive ends
-    with its end record (plus its comment), and its central directory ends
-    exactly where that record starts.
+    ``body`` is the whole body, or its last bytes when ``size`` gives the
+    whole length. ``zipfile`` alone also accepts a body whose real end was cut
+    off when an archive stored inside it still carries an end record; it
+    would then list the inner archive as if it were the outer one. A complete
+    archive ends with its end record (plus its comment), and its central
+    directory ends exactly where that record starts.
     """
     n = len(body)
+    held_from = 0 if size is None else size - n
     floor = max(0, n - _MAX_TAIL)
     pos = body.rfind(_END, floor)
     while pos >= 0 and pos + 22 + int.from_bytes(body[pos + 20 : pos + 22], "little") != n:
@@ -93,7 +95,7 @@ def check_complete(body: bytes) -> None:
         return
     size_cd = int.from_bytes(body[pos + 12 : pos + 16], "little")
     offset_cd = int.from_bytes(body[pos + 16 : pos + 20], "little")
-    if offset_cd + size_cd != pos:
+    if offset_cd + size_cd != held_from + pos:
         raise zipfile.BadZipFile("central directory does not end at the end record: truncated or embedded archive")
 
 
@@ -104,18 +106,91 @@ def _open(body: bytes | None) -> zipfile.ZipFile:
     return zipfile.ZipFile(io.BytesIO(body))
 
 
-def _lister(keys: Sequence[str], body_col: str, schema: T.StructType):
+class _TailView(io.RawIOBase):
+    """Seekable read-only view of a ``size``-byte body of which only the last bytes are held.
+
+    Enough for reading an archive's directory: ``zipfile`` seeks to the end
+    record and the central directory and never reads the entries' data.
+    """
+
+    def __init__(self, tail: bytes, size: int) -> None:
+        self._tail = tail
+        self._size = size
+        self._start = size - len(tail)
+        self._pos = 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def tell(self) -> int:
+        return self._pos
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        base = {io.SEEK_SET: 0, io.SEEK_CUR: self._pos, io.SEEK_END: self._size}[whence]
+        if base + offset < 0:
+            raise OSError("seek before the start of the body")
+        self._pos = base + offset
+        return self._pos
+
+    def read(self, n: int = -1) -> bytes:
+        if self._pos >= self._size:
+            return b""
+        if self._pos < self._start:
+            raise OSError("read before the bytes held")
+        lo = self._pos - self._start
+        hi = len(self._tail) if n is None or n < 0 else min(len(self._tail), lo + n)
+        self._pos = self._start + hi
+        return self._tail[lo:hi]
+
+
+# Bytes kept before the central directory when only the end of a body is sent,
+# so the zip64 locator check just before the end record stays in range.
+_DIRECTORY_MARGIN = 1024
+
+
+def directory_tail(body: Column) -> Column:
+    """The end of ``body`` that holds its central directory, or the whole body.
+
+    When the last 22 bytes are an end-of-archive record without a comment,
+    the directory's offset is read from it and only the bytes from there on
+    (plus a small margin) are kept; a listing needs nothing else. Anything
+    unusual (a comment, zip64, a damaged end) keeps the whole body. Done in
+    the JVM, so the bulk of large archives never crosses into Python.
+    """
+    n = F.length(body)
+    end = F.substring(body, -22, 22)
+
+    def le32(first: int) -> Column:
+        digits = [F.hex(F.substring(end, first + k, 1)) for k in (3, 2, 1, 0)]
+        return F.conv(F.concat(*digits), 16, 10).cast("long")
+
+    offset_cd = le32(17)
+    span = n - offset_cd + F.lit(_DIRECTORY_MARGIN)
+    plain_end = (n >= 22) & (F.hex(F.substring(end, 1, 4)) == "504B0506") & (F.hex(F.substring(end, 21, 2)) == "0000")
+    use_tail = plain_end & (offset_cd < n) & (span < n)
+    return F.when(use_tail, body.substr(-span, span)).otherwise(body)
+
+
+def _lister(keys: Sequence[str], schema: T.StructType):
     arrow_schema = pa.schema([(f.name, _arrow_type(f.dataType)) for f in schema.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cols = {k: batch.column(k).to_pylist() for k in keys}
-            bodies = batch.column(body_col)
+            tails = batch.column("__tail")
+            sizes = batch.column("__size").to_pylist()
             out = {f.name: [] for f in schema.fields}
             for i in range(batch.num_rows):
                 key_vals = [cols[k][i] for k in keys]
                 try:
-                    with _open(bodies[i].as_py()) as zf:
+                    tail = tails[i].as_py()
+                    if tail is None:
+                        raise zipfile.BadZipFile("no body")
+                    check_complete(tail, sizes[i])
+                    with zipfile.ZipFile(_TailView(tail, sizes[i])) as zf:
                         entries = [(pos, info.filename, info.file_size, None) for pos, info in enumerate(zf.infolist())]
                 except Exception as err:
                     entries = [(None, None, None, _error_text(err))]
@@ -216,11 +291,14 @@ def list_members(archives: DataFrame, keys: Sequence[str] = ("response_id", "url
 
     Columns: ``keys + (member_pos, member, size, error)``. Names are decoded as
     UTF-8 when the entry says so, else CP437. An unreadable body gives one row
-    with NULL entry fields and the error text.
+    with NULL entry fields and the error text. Only each body's central
+    directory is sent to Python (see ``directory_tail``).
     """
     keys = list(keys)
     schema = _out_schema(archives, keys, _LIST_FIELDS)
-    return spread(archives.select(*keys, body_col)).mapInArrow(_lister(keys, body_col, schema), schema)
+    body = F.col(body_col)
+    narrow = archives.select(*keys, directory_tail(body).alias("__tail"), F.length(body).cast("long").alias("__size"))
+    return spread(narrow).mapInArrow(_lister(keys, schema), schema)
 
 
 def explode_archives(

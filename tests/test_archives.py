@@ -223,3 +223,30 @@ def test_approx_member_quantiles_rank_error(spark, sf001):
             at_most = sum(1 for x in values if x <= v)
             below = sum(1 for x in values if x < v)
             assert below - 0.01 * n <= q * n <= at_most + 0.01 * n
+
+
+def test_directory_tail_lists_like_the_whole_body(spark):
+    many = make_zip([(f"d/{i:05d}.csv", b"x" * (i % 7)) for i in range(300)])
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
+        zf.writestr("a.csv", b"a")
+        zf.comment = b"a comment keeps the whole body"
+    commented = buf.getvalue()
+    nested = make_zip([("inner.csv", b"x")])
+    outer = make_zip([("d/", b""), ("d/in.zip", nested), ("d/b.txt", b"b" * 5000)])
+    bodies = [many, commented, outer, outer[: len(outer) // 2], outer[:-1], b"PK\x05\x06" + b"\x00" * 18, b"x"]
+    df = _frame(spark, bodies)
+    sent = [len(r.t) for r in df.select(A.directory_tail(F.col("body")).alias("t")).orderBy("response_id").collect()]
+    assert sent[0] < len(many) and sent[1] == len(commented)
+    got = sorted(
+        ((r.response_id, r.member_pos, r.member, r.size, r.error is None) for r in A.list_members(df).collect()), key=repr
+    )
+    expected = []
+    for rid, body in enumerate(bodies):
+        try:
+            A.check_complete(body)
+            zf = zipfile.ZipFile(io.BytesIO(body))
+            expected += [(rid, pos, info.filename, info.file_size, True) for pos, info in enumerate(zf.infolist())]
+        except zipfile.BadZipFile:
+            expected.append((rid, None, None, None, False))
+    assert got == sorted(expected, key=repr)
