@@ -7,9 +7,11 @@ arrived, in as many micro-batches as the source limits allow, then stops. A
 restart from the same checkpoint takes up exactly where the last committed
 batch ended.
 
-Sinks are ``foreachBatch`` functions that publish the batch's result as the
-table version numbered by the batch id. A batch replayed after a failure
-finds its version committed and publishes nothing, so output is exactly-once.
+Sinks are ``foreachBatch`` functions keyed by the batch id, so a batch
+replayed after a failure changes nothing: small complete results (one row
+per page, or per datasource and status) are published as the table version
+numbered by the batch id; per-URL outputs write only the batch's own rows to
+a ``batch=<id>`` folder, which a replay overwrites with the same rows.
 """
 
 from __future__ import annotations
@@ -128,25 +130,36 @@ def ledger_current_stream(
 
     The state store keeps the greatest row per URL by the current-row order,
     so an older record arriving late never wins. Each batch emits only the
-    URLs it touched (update mode); the sink merges them into the table.
+    URLs it touched (update mode) and writes just those rows, to its own
+    folder (``batch=<id>``): a trigger costs in proportion to the batch, not
+    to the whole table, and a replayed batch rewrites the same rows. Readers
+    take each URL's row from its latest batch (``read_current_ledger``).
     """
     rows = read_stream(spark, source, schemas.LEDGER, max_files_per_trigger)
     order = list(CURRENT_ORDER)
     values = [c for c in schemas.LEDGER_COLUMNS if c != "url"]
     packed = F.struct(*[F.col(c).alias(f"__o{i}") for i, c in enumerate(order)], *[F.col(c) for c in values])
     latest = rows.groupBy("url").agg(F.max(packed).alias("w")).select("url", *[F.col(f"w.{c}").alias(c) for c in values])
-    table = VersionedTable(spark, table_root)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if batch_id + 1 in table.versions():
-            return
-        current = table.read_rows(schemas.LEDGER)
-        merged = current.join(batch.select("url"), "url", "left_anti").unionByName(batch.select(*schemas.LEDGER_COLUMNS))
-        table.publish(merged, version=batch_id + 1)
+        batch.select(*schemas.LEDGER_COLUMNS).write.mode("overwrite").parquet(f"{table_root}/batch={batch_id}")
 
     writer = latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
     _run(writer, "ledger_current")
-    return table.read_rows(schemas.LEDGER)
+    return read_current_ledger(spark, table_root)
+
+
+def read_current_ledger(spark: SparkSession, table_root: str) -> DataFrame:
+    """The table ``ledger_current_stream`` maintains: per URL, its row from the latest batch."""
+    schema = T.StructType(schemas.LEDGER.fields + [T.StructField("batch", T.LongType())])
+    try:
+        updates = spark.read.schema(schema).parquet(table_root)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return spark.createDataFrame([], schemas.LEDGER)
+        raise
+    values = [c for c in schemas.LEDGER_COLUMNS if c != "url"]
+    return pick_per_key(updates, ["url"], order=["batch"], values=values).select(*schemas.LEDGER_COLUMNS)
 
 
 def new_links_stream(
