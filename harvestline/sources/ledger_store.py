@@ -15,12 +15,13 @@ same code works on HDFS, object stores and local disks.
 
 from __future__ import annotations
 
+import time
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from harvestline.operators.ledger import conform
+from harvestline.operators.ledger import conform, current_rows
 from harvestline.schemas import LEDGER
 
 
@@ -50,6 +51,11 @@ def read_ledger_rows(spark: SparkSession, path: str) -> DataFrame:
         raise
 
 
+def read_ledger(spark: SparkSession, path: str, keys: tuple[str, ...] = ("url",)) -> DataFrame:
+    """The ledger's current rows at ``path``: the latest record per ``keys``."""
+    return current_rows(read_ledger_rows(spark, path), keys)
+
+
 def append_ledger(records: DataFrame, path: str) -> None:
     """Append records (projected to the six columns) to the ledger, creating it on first use."""
     conform(records).write.mode("append").parquet(path)
@@ -67,12 +73,15 @@ class VersionedTable:
 
     Layout: ``<root>/v00000001/``, ``<root>/v00000002/`` ... Readers take the
     highest version whose ``_SUCCESS`` marker exists. A writer creates
-    ``<root>/_writer.lock`` exclusively first, so two writers never race.
+    ``<root>/_writer.lock`` exclusively first, so two writers never race; a
+    lock older than ``stale_lock_seconds`` is taken to be left by a writer
+    that died, and is broken.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, stale_lock_seconds: float = 6 * 3600) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self.stale_lock_seconds = stale_lock_seconds
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         root_path = self._Path(self.root)
@@ -111,7 +120,9 @@ class VersionedTable:
         lock = self._Path(f"{self.root}/_writer.lock")
         self._fs.mkdirs(self._Path(self.root))
         if not self._fs.createNewFile(lock):
-            raise WriterBusy(f"another writer holds {self.root}/_writer.lock")
+            age = time.time() - self._fs.getFileStatus(lock).getModificationTime() / 1000.0
+            if age < self.stale_lock_seconds or not self._fs.delete(lock, False) or not self._fs.createNewFile(lock):
+                raise WriterBusy(f"another writer holds {self.root}/_writer.lock")
         try:
             yield
         finally:

@@ -184,3 +184,18 @@ def test_pending_and_skipped_partition_the_manifest(spark, links, ledger_rows):
     skipped = {r.link_pos for r in LG.skipped_links(manifest, current).collect()}
     assert pending | skipped == set(range(len(links)))
     assert not pending & skipped
+
+
+def test_writer_lock(spark, scratch_dir):
+    from harvestline.sources.ledger_store import WriterBusy
+
+    root = os.path.join(scratch_dir, "locked")
+    os.makedirs(root)
+    lock = os.path.join(root, "_writer.lock")
+    open(lock, "w").close()
+    busy = VersionedTable(spark, root)
+    with pytest.raises(WriterBusy):
+        busy.publish(ledger_df(spark, [row("u1", "x", "a.csv")]))
+    stale = VersionedTable(spark, root, stale_lock_seconds=0)
+    stale.publish(ledger_df(spark, [row("u1", "x", "a.csv")]))
+    assert stale.read().count() == 1 and not os.path.exists(lock)
