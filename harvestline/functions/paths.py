@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Prefix of the raw layer and the source name the ledger stamps on each row.
+# Prefix of the raw layer, and the source name the ledger stamps on each row
+# (it is also the folder under the prefix that holds the landed files).
 RAW_PREFIX = "bronze/"
 DEFAULT_SOURCE = "inep"
 

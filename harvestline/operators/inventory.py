@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from harvestline.functions.paths import object_key
+from harvestline.functions.paths import DEFAULT_SOURCE, RAW_PREFIX, object_key
 
-DATA_PREFIX = "bronze/inep/"
+# Folder of the landed data files: one subfolder per datasource.
+DATA_PREFIX = f"{RAW_PREFIX}{DEFAULT_SOURCE}/"
 READY_CLASSES = ("STANDARD", "STANDARD_IA")
 
 

@@ -21,7 +21,7 @@ def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
 
 
 # The download ledger: one row per landed file. Its six columns are the
-# contract between the writer (a run) and every reader (skip check, audits).
+# agreement between the writer (a run) and every reader (skip check, audits).
 LEDGER = _struct(
     ("url", S),
     ("display_name", S),
@@ -78,7 +78,7 @@ OBJECT_INVENTORY = _struct(
     ("storage_class", S),
 )
 
-# Ledger rows written by the older notebook tool, under other column names.
+# Ledger rows written by an older tool, under other column names.
 LEGACY_LEDGER = _struct(
     ("link", S),
     ("display_name", S),

@@ -178,3 +178,18 @@ def test_page_without_file_links(spark, site):
     report = site.run(spark, [("/relative.zip", "rel"), ("http://h.example/a.zip", "plain http")])
     assert report == {}
     assert site.ledger_rows(spark) == []
+
+
+def test_fetch_pages_retries_only_transient_failures(spark, site):
+    from harvestline.operators.fetch import fetch_pages
+
+    site.serve("https://list.example/ok", body="<a href='x'>é</a>".encode("utf-8"))
+    site.serve("https://list.example/down", status=503)
+    urls = spark.createDataFrame(
+        [("ok", "https://list.example/ok"), ("down", "https://list.example/down"), ("gone", "https://list.example/gone")],
+        "datasource string, url string",
+    )
+    got = {r.datasource: r for r in fetch_pages(urls, DirectoryTransport(site.served), retry_delay=0).collect()}
+    assert got["ok"].status == 200 and got["ok"].html == "<a href='x'>é</a>" and got["ok"].attempts == 1
+    assert got["down"].status == 503 and got["down"].html is None and got["down"].attempts == 3
+    assert got["gone"].status == 404 and got["gone"].attempts == 1
