@@ -73,15 +73,14 @@ class VersionedTable:
 
     Layout: ``<root>/v00000001/``, ``<root>/v00000002/`` ... Readers take the
     highest version whose ``_SUCCESS`` marker exists. A writer creates
-    ``<root>/_writer.lock`` exclusively first, so two writers never race; a
-    lock older than ``stale_lock_seconds`` is taken to be left by a writer
-    that died, and is broken.
+    ``<root>/_writer.lock`` exclusively first, so two writers never race. A
+    writer removes only its own lock; a lock left by a writer that died is
+    reported with its age and must be removed by the operator.
     """
 
-    def __init__(self, spark: SparkSession, root: str, stale_lock_seconds: float = 6 * 3600) -> None:
+    def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        self.stale_lock_seconds = stale_lock_seconds
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         root_path = self._Path(self.root)
@@ -121,8 +120,10 @@ class VersionedTable:
         self._fs.mkdirs(self._Path(self.root))
         if not self._fs.createNewFile(lock):
             age = time.time() - self._fs.getFileStatus(lock).getModificationTime() / 1000.0
-            if age < self.stale_lock_seconds or not self._fs.delete(lock, False) or not self._fs.createNewFile(lock):
-                raise WriterBusy(f"another writer holds {self.root}/_writer.lock")
+            raise WriterBusy(
+                f"another writer holds {self.root}/_writer.lock (taken {age / 60:.0f} minutes ago); "
+                "remove it only if that writer is known to have stopped"
+            )
         try:
             yield
         finally:

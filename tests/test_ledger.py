@@ -193,9 +193,10 @@ def test_writer_lock(spark, scratch_dir):
     os.makedirs(root)
     lock = os.path.join(root, "_writer.lock")
     open(lock, "w").close()
-    busy = VersionedTable(spark, root)
-    with pytest.raises(WriterBusy):
-        busy.publish(ledger_df(spark, [row("u1", "x", "a.csv")]))
-    stale = VersionedTable(spark, root, stale_lock_seconds=0)
-    stale.publish(ledger_df(spark, [row("u1", "x", "a.csv")]))
-    assert stale.read().count() == 1 and not os.path.exists(lock)
+    table = VersionedTable(spark, root)
+    with pytest.raises(WriterBusy, match="minutes ago"):
+        table.publish(ledger_df(spark, [row("u1", "x", "a.csv")]))
+    assert os.path.exists(lock) and table.versions() == []
+    os.remove(lock)
+    table.publish(ledger_df(spark, [row("u1", "x", "a.csv")]))
+    assert table.read().count() == 1 and not os.path.exists(lock)
