@@ -5,8 +5,8 @@ Two layouts are supported:
 * a plain Parquet folder, which runs append to (``append_ledger``) and the
   current view is computed from (``read_ledger``);
 * a versioned table (``VersionedTable``): every rewrite (compaction, merge)
-  goes to a new numbered folder that becomes visible only once Spark has
-  committed it (its ``_SUCCESS`` marker exists), so readers always see one
+  goes to a new folder that becomes visible only once its commit marker is
+  created, after Spark has finished writing it, so readers always see one
   whole version, never a mix of two.
 
 Folder listing and the writer lock go through Hadoop's FileSystem API, so the
@@ -16,6 +16,7 @@ same code works on HDFS, object stores and local disks.
 from __future__ import annotations
 
 import time
+import uuid
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
@@ -71,11 +72,15 @@ class WriterBusy(RuntimeError):
 class VersionedTable:
     """A Parquet table whose rewrites publish whole new versions.
 
-    Layout: ``<root>/v00000001/``, ``<root>/v00000002/`` ... Readers take the
-    highest version whose ``_SUCCESS`` marker exists. A writer creates
-    ``<root>/_writer.lock`` exclusively first, so two writers never race. A
-    writer removes only its own lock; a lock left by a writer that died is
-    reported with its age and must be removed by the operator.
+    Every write goes to a fresh attempt folder, ``<root>/v00000003-<token>/``,
+    and becomes version 3 only when its commit marker
+    ``<root>/_commits/00000003-<token>`` is created. Readers see committed
+    versions only, so they never read a half-written one, and nothing is ever
+    overwritten or deleted: an attempt that failed before its commit is simply
+    never read. A writer creates ``<root>/_writer.lock`` exclusively first, so
+    two writers never race. A writer removes only its own lock; a lock left by
+    a writer that died is reported with its age and must be removed by the
+    operator.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -89,31 +94,49 @@ class VersionedTable:
     def _exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._Path(path)))
 
-    def _version_dirs(self) -> list[int]:
-        if not self._exists(self.root):
-            return []
-        found = []
-        for status in self._fs.listStatus(self._Path(self.root)):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("v") and name[1:].isdigit():
-                found.append(int(name[1:]))
-        return sorted(found)
+    def _commits(self) -> dict[int, str]:
+        """Committed version number -> attempt folder name."""
+        folder = f"{self.root}/_commits"
+        if not self._exists(folder):
+            return {}
+        found: dict[int, str] = {}
+        for status in self._fs.listStatus(self._Path(folder)):
+            number, _, token = status.getPath().getName().partition("-")
+            if number.isdigit() and token:
+                found.setdefault(int(number), f"v{number}-{token}")
+        return found
 
     def versions(self) -> list[int]:
-        """Committed versions, ascending; a folder without ``_SUCCESS`` is an unfinished write."""
-        return [v for v in self._version_dirs() if self._exists(f"{self.version_path(v)}/_SUCCESS")]
+        """Committed versions, ascending."""
+        return sorted(self._commits())
 
-    def version_path(self, version: int) -> str:
-        return f"{self.root}/v{version:08d}"
+    def committed_paths(self) -> list[str]:
+        """Folders of all committed versions, oldest first."""
+        commits = self._commits()
+        return [f"{self.root}/{commits[v]}" for v in sorted(commits)]
 
     def current_path(self) -> str | None:
-        vs = self.versions()
-        return self.version_path(vs[-1]) if vs else None
+        paths = self.committed_paths()
+        return paths[-1] if paths else None
 
     def read(self) -> DataFrame:
         path = self.current_path()
         return empty_ledger(self.spark) if path is None else read_ledger_rows(self.spark, path)
 
+    def read_rows(self, schema) -> DataFrame:
+        """The current version with the given schema (empty when there is none)."""
+        path = self.current_path()
+        if path is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
+
+    def read_all(self, schema) -> DataFrame:
+        """All committed versions together, for tables whose versions are increments."""
+        paths = self.committed_paths()
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
     @contextmanager
     def _lock(self):
         lock = self._Path(f"{self.root}/_writer.lock")
@@ -129,15 +152,8 @@ class VersionedTable:
         finally:
             self._fs.delete(lock, False)
 
-    def read_rows(self, schema) -> DataFrame:
-        """The current version with the given schema (empty when there is none)."""
-        path = self.current_path()
-        if path is None:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
-
     def publish(self, rows: DataFrame, version: int | None = None) -> str:
-        """Write ``rows`` as a new version and return its path.
+        """Write ``rows`` as a new version and return its folder.
 
         ``rows`` may be computed from the current version: the new version is a
         different folder, so the input is never overwritten while it is read.
@@ -146,12 +162,14 @@ class VersionedTable:
         publishes nothing twice.
         """
         with self._lock():
+            commits = self._commits()
             if version is None:
-                # Number past every folder, committed or not, so a failed write is never reused.
-                vs = self._version_dirs()
-                version = (vs[-1] if vs else 0) + 1
-            elif version in self.versions():
-                return self.version_path(version)
-            target = self.version_path(version)
-            rows.write.mode("overwrite").parquet(target)
-            return target
+                version = max(commits, default=0) + 1
+            elif version in commits:
+                return f"{self.root}/{commits[version]}"
+            token = uuid.uuid4().hex[:12]
+            folder = f"v{version:08d}-{token}"
+            rows.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
+            self._fs.mkdirs(self._Path(f"{self.root}/_commits"))
+            self._fs.createNewFile(self._Path(f"{self.root}/_commits/{version:08d}-{token}"))
+            return f"{self.root}/{folder}"

@@ -7,11 +7,11 @@ arrived, in as many micro-batches as the source limits allow, then stops. A
 restart from the same checkpoint takes up exactly where the last committed
 batch ended.
 
-Sinks are ``foreachBatch`` functions keyed by the batch id, so a batch
-replayed after a failure changes nothing: small complete results (one row
-per page, or per datasource and status) are published as the table version
-numbered by the batch id; per-URL outputs write only the batch's own rows to
-a ``batch=<id>`` folder, which a replay overwrites with the same rows.
+Sinks are ``foreachBatch`` functions that publish to a ``VersionedTable``
+under the version numbered by the batch id, so a batch replayed after a
+failure finds its version committed and publishes nothing. Small complete
+results (one row per page, or per datasource and status) are published
+whole; per-URL outputs publish only the batch's own rows as an increment.
 """
 
 from __future__ import annotations
@@ -130,10 +130,10 @@ def ledger_current_stream(
 
     The state store keeps the greatest row per URL by the current-row order,
     so an older record arriving late never wins. Each batch emits only the
-    URLs it touched (update mode) and writes just those rows, to its own
-    folder (``batch=<id>``): a trigger costs in proportion to the batch, not
-    to the whole table, and a replayed batch rewrites the same rows. Readers
-    take each URL's row from its latest batch (``read_current_ledger``).
+    URLs it touched (update mode) and publishes just those rows as the
+    batch's increment: a trigger costs in proportion to the batch, not to the
+    whole table. Readers take each URL's row from its latest increment
+    (``read_current_ledger``).
     """
     rows = read_stream(spark, source, schemas.LEDGER, max_files_per_trigger)
     order = list(CURRENT_ORDER)
@@ -141,8 +141,11 @@ def ledger_current_stream(
     packed = F.struct(*[F.col(c).alias(f"__o{i}") for i, c in enumerate(order)], *[F.col(c) for c in values])
     latest = rows.groupBy("url").agg(F.max(packed).alias("w")).select("url", *[F.col(f"w.{c}").alias(c) for c in values])
 
+    table = VersionedTable(spark, table_root)
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*schemas.LEDGER_COLUMNS).write.mode("overwrite").parquet(f"{table_root}/batch={batch_id}")
+        rows = batch.select(*schemas.LEDGER_COLUMNS, F.lit(batch_id).cast("long").alias("batch"))
+        table.publish(rows, version=batch_id + 1)
 
     writer = latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
     _run(writer, "ledger_current")
@@ -152,12 +155,7 @@ def ledger_current_stream(
 def read_current_ledger(spark: SparkSession, table_root: str) -> DataFrame:
     """The table ``ledger_current_stream`` maintains: per URL, its row from the latest batch."""
     schema = T.StructType(schemas.LEDGER.fields + [T.StructField("batch", T.LongType())])
-    try:
-        updates = spark.read.schema(schema).parquet(table_root)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], schemas.LEDGER)
-        raise
+    updates = VersionedTable(spark, table_root).read_all(schema)
     values = [c for c in schemas.LEDGER_COLUMNS if c != "url"]
     return pick_per_key(updates, ["url"], order=["batch"], values=values).select(*schemas.LEDGER_COLUMNS)
 
@@ -169,12 +167,15 @@ def new_links_stream(
 
     Within a batch the first sighting is the least (snapshot_id, link_pos);
     URLs already emitted are dropped with an anti-join against the output
-    table. Each batch writes its rows to its own folder (``batch=<id>``), so a
-    replayed batch rewrites the same rows instead of adding copies.
+    table. Each batch publishes its rows as an increment under its batch id,
+    so a replayed batch adds nothing.
     """
     snaps = read_stream(spark, source, schemas.LISTING_SNAPSHOTS, max_files_per_trigger)
+    table = VersionedTable(spark, out_root)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        if batch_id + 1 in table.versions():
+            return
         pages = D.saved_pages(batch, allow_empty=False)
         links = D.build_manifest(pages)
         first = pick_per_key(
@@ -184,25 +185,15 @@ def new_links_stream(
             values=["snapshot_id", "page_id", "datasource", "display_name"],
             greatest=False,
         )
-        emitted = _emitted(spark, out_root).where(F.col("batch") != batch_id).select("url")
+        emitted = table.read_all(NEW_LINK).select("url")
         fresh = first.join(emitted, "url", "left_anti").select(
             "url", F.col("snapshot_id").alias("first_snapshot_id"), "page_id", "datasource", "display_name"
         )
-        fresh.write.mode("overwrite").parquet(f"{out_root}/batch={batch_id}")
+        table.publish(fresh, version=batch_id + 1)
 
     writer = snaps.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     _run(writer, "new_links")
-    return _emitted(spark, out_root).drop("batch")
-
-
-def _emitted(spark: SparkSession, out_root: str) -> DataFrame:
-    schema = T.StructType(NEW_LINK.fields + [T.StructField("batch", T.LongType())])
-    try:
-        return spark.read.schema(schema).parquet(out_root)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+    return table.read_all(NEW_LINK)
 
 
 def ingest_stream(
