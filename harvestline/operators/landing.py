@@ -25,13 +25,14 @@ import zipfile
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from harvestline.functions.paths import DEFAULT_SOURCE, base_name, object_key, route_format
 from harvestline.functions.members import is_data_member
 from harvestline.operators import archives as A
+from harvestline.operators.common import rank_in_groups
 
 CANDIDATE_COLUMNS = ["url", "response_id", "datasource", "member_pos", "filename", "object_key", "size", "sha256", "error"]
 
@@ -126,17 +127,19 @@ def land_outcomes(candidates: DataFrame, inventory: DataFrame, on_exists: str =
 
 
 def key_collisions(candidates: DataFrame) -> DataFrame:
-    """Every claimant of an object key claimed more than once, ranked by (url, member_pos)."""
+    """Every claimant of an object key claimed more than once, ranked by (url, member_pos).
+
+    A key such as a read-me that every archive carries can gather a large
+    share of all objects, so the ranking is split across tasks.
+    """
     ok = candidates.where(F.col("error").isNull())
     claims = ok.groupBy("object_key").agg(
         F.count(F.lit(1)).alias("n_claims"),
         (F.countDistinct("sha256") == 1).alias("same_bytes"),
     )
     shared = ok.join(claims.where(F.col("n_claims") > 1), "object_key")
-    w = Window.partitionBy("object_key").orderBy(F.col("url").asc(), F.col("member_pos").asc_nulls_first())
-    return shared.select(
-        "object_key", "url", "member_pos", "n_claims", F.row_number().over(w).cast("int").alias("rank"), "same_bytes"
-    )
+    ranked = rank_in_groups(shared, ["object_key"], [F.col("url").asc(), F.col("member_pos").asc_nulls_first()])
+    return ranked.select("object_key", "url", "member_pos", "n_claims", "rank", "same_bytes")
 
 
 # --- writing ------------------------------------------------------------------

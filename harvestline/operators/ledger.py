@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from harvestline.functions.paths import DEFAULT_SOURCE, object_key
 from harvestline.functions.time import utc_month_start, whole_days_between
-from harvestline.operators.common import pick_per_key
+from harvestline.operators.common import pick_per_key, rank_in_groups
 from harvestline.schemas import LEDGER, LEDGER_COLUMNS
 
 # Tie-break order after the key: latest record first, then these columns.
@@ -175,14 +175,16 @@ def validate_incoming(incoming: DataFrame, datasources: DataFrame) -> DataFrame:
     known = datasources.select(F.col("datasource").alias("__known")).distinct()
     rows = incoming.select(*cols)
     rows = rows.join(known, rows["datasource"] == known["__known"], "left")
-    copy_no = F.row_number().over(Window.partitionBy(*cols).orderBy(F.lit(1)))
+    # Copies of one row can be a large share of a batch, so they are numbered
+    # across tasks rather than in one window partition.
+    rows = rank_in_groups(rows, cols, [], name="__copy")
     reason = (
         F.when(F.col("url").isNull() | F.col("downloaded_at").isNull() | F.col("filename").isNull(), F.lit("null_field"))
         .when(F.col("member_pos").isNull() | (F.col("member_pos") < 0), F.lit("bad_member_pos"))
         .when(F.col("__known").isNull(), F.lit("unknown_datasource"))
         .when(F.col("__copy") > 1, F.lit("duplicate"))
     )
-    return rows.withColumn("__copy", copy_no).select(*cols, reason.alias("reason"))
+    return rows.select(*cols, reason.alias("reason"))
 
 
 def migrate_legacy(legacy: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:

@@ -33,3 +33,26 @@ def test_same_result_for_any_partitioning(spark, sf001, parts):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert split == base
+
+
+def test_rank_in_groups_splits_a_hot_group(spark):
+    from pyspark.sql import functions as F
+
+    from harvestline.operators.common import rank_in_groups
+
+    # One group holds most rows, including exact copies; others are small.
+    rows = [("hot", i % 50) for i in range(3000)] + [("cold", i) for i in range(7)] + [(None, 1), (None, 1)]
+    df = spark.createDataFrame(rows, "k string, v int").repartition(5)
+    spark.conf.set("spark.sql.shuffle.partitions", "6")
+    try:
+        ranked = rank_in_groups(df, ["k"], [F.col("v").asc()]).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    by_key = {}
+    for r in ranked:
+        by_key.setdefault(r.k, []).append((r["rank"], r.v))
+    for k, got in by_key.items():
+        got.sort()
+        assert [g[0] for g in got] == list(range(1, len(got) + 1))
+        assert [g[1] for g in got] == sorted(g[1] for g in got)
+    assert len(by_key["hot"]) == 3000 and len(by_key[None]) == 2
