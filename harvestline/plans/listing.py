@@ -333,3 +333,52 @@ SELECT datasource, date_trunc('month', fetched_at AT TIME ZONE 'UTC') AS month,
        count(*) FILTER (WHERE status IS DISTINCT FROM 200 OR html IS NULL OR html = '') AS n_failed
 FROM listing_snapshots GROUP BY ALL
 """
+
+_PAGE_HISTORY_SQL = SAVED_ANCHORS_SQL + """
+, usable AS (
+  SELECT snapshot_id, page_id, fetched_at, html FROM listing_snapshots WHERE status = 200 AND length(html) > 0
+), ordered AS (
+  SELECT *, lag(snapshot_id) OVER w AS prev_id, lag(html) OVER w AS prev_html
+  FROM usable WINDOW w AS (PARTITION BY page_id ORDER BY fetched_at, snapshot_id)
+), links AS (
+  SELECT DISTINCT snapshot_id, url FROM labelled WHERE url IS NOT NULL
+)
+"""
+
+SNAPSHOT_CHANGES_SQL = _PAGE_HISTORY_SQL + """
+SELECT o.snapshot_id, o.page_id, o.prev_id AS prev_snapshot_id, o.html <> o.prev_html AS changed,
+       (SELECT count(*) FROM links a WHERE a.snapshot_id = o.snapshot_id
+          AND NOT EXISTS (SELECT 1 FROM links b WHERE b.snapshot_id = o.prev_id AND b.url = a.url)) AS links_added,
+       (SELECT count(*) FROM links b WHERE b.snapshot_id = o.prev_id
+          AND NOT EXISTS (SELECT 1 FROM links a WHERE a.snapshot_id = o.snapshot_id AND a.url = b.url)) AS links_removed
+FROM ordered o WHERE o.prev_id IS NOT NULL
+"""
+
+VANISHED_LINKS_SQL = _PAGE_HISTORY_SQL + """
+SELECT o.page_id, b.url, o.prev_id AS last_snapshot_id, o.snapshot_id AS removed_in_snapshot_id
+FROM ordered o JOIN links b ON b.snapshot_id = o.prev_id
+WHERE NOT EXISTS (SELECT 1 FROM links a WHERE a.snapshot_id = o.snapshot_id AND a.url = b.url)
+"""
+
+FIRST_LISTING_OF_LINK_SQL = _PAGE_HISTORY_SQL + """
+SELECT snapshot_id, url, page_id, fetched_at FROM (
+  SELECT u.snapshot_id, l.url, u.page_id, u.fetched_at,
+         row_number() OVER (PARTITION BY u.page_id, l.url ORDER BY u.fetched_at, u.snapshot_id) AS rn
+  FROM links l JOIN usable u USING (snapshot_id)
+) WHERE rn = 1
+"""
+
+UNTRUSTED_SNAPSHOTS_SQL = """
+SELECT snapshot_id, page_id, reason FROM (
+  SELECT s.snapshot_id, s.page_id,
+    CASE WHEN s.status IS DISTINCT FROM 200 THEN 'not_ok'
+         WHEN s.html IS NULL OR s.html = '' THEN 'no_html'
+         WHEN s.datasource NOT IN (SELECT datasource FROM datasources) THEN 'unknown_datasource'
+         WHEN EXISTS (SELECT 1 FROM listing_snapshots e WHERE e.page_id = s.page_id AND e.snapshot_id < s.snapshot_id
+                      AND e.fetched_at = s.fetched_at AND e.html = s.html) THEN 'repeat'
+         WHEN EXISTS (SELECT 1 FROM listing_snapshots e WHERE e.page_id = s.page_id AND e.snapshot_id < s.snapshot_id
+                      AND e.fetched_at > s.fetched_at) THEN 'late'
+    END AS reason
+  FROM listing_snapshots s
+) WHERE reason IS NOT NULL
+"""

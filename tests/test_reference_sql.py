@@ -32,6 +32,10 @@ PAIRS = [
     (listing.null_label_report, listing.NULL_LABELS_SQL),
     (listing.url_label_conflicts, listing.URL_LABEL_CONFLICTS_SQL),
     (listing.link_pattern_misses, listing.LINK_PATTERN_MISSES_SQL),
+    (listing.changed_pages, listing.SNAPSHOT_CHANGES_SQL),
+    (listing.removed_links, listing.VANISHED_LINKS_SQL),
+    (listing.new_links_per_snapshot, listing.FIRST_LISTING_OF_LINK_SQL),
+    (listing.validate_snapshots, listing.UNTRUSTED_SNAPSHOTS_SQL),
     (ledger.read_ledger, ledger.CURRENT_LEDGER_SQL),
     (ledger.compact_ledger, ledger.CURRENT_LEDGER_SQL),
     (ledger.ledger_current_members, ledger.CURRENT_MEMBERS_SQL),
