@@ -6,8 +6,10 @@ library's ``zipfile``; everything after them is built-in DataFrame work on
 the narrow entry rows. Callers select and filter before these steps:
 Catalyst cannot push either through a Python stage.
 
-Listing reads only the central directory, so it is cheap even for large
-archives; decompression is done only for the entries a caller keeps.
+Listing sends only each archive's central directory to Python, cut from
+the body in the JVM, so it stays cheap for large archives. Decompression
+reads each body once; callers keep data entries by name afterwards, or pass
+the positions to inflate so the others are skipped.
 """
 
 from __future__ import annotations
