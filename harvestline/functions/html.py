@@ -83,8 +83,12 @@ def anchor_records(html: Column) -> Column:
 
 
 def file_link(href_col: Column) -> Column:
-    """The text the file-link rule matches in an href, NULL when none."""
-    return F.regexp_substr(href_col, F.lit(LINK_PATTERN))
+    """The text the file-link rule matches in an href, NULL when none.
+
+    A match is never empty (it starts with "https"), so an empty extract
+    means no match.
+    """
+    return bind(F.regexp_extract(href_col, LINK_PATTERN, 0), lambda m: F.when(m != "", m))
 
 
 def anchor_label(anchor: Column) -> Column:
