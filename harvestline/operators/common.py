@@ -62,21 +62,20 @@ def rank_in_groups(df: DataFrame, keys: Sequence[str], order: Sequence, name: st
 
     A ranking window would hand a whole group to one task; here a group that
     holds a third of all rows is still split. Rows are range-partitioned on
-    (keys, order, row id), so a large group spans consecutive partitions;
-    each partition ranks its own rows, and the counts of the group's rows in
+    (keys, order), so a large group spans consecutive partitions; each
+    partition ranks its own rows, and the counts of the group's rows in
     earlier partitions (one small row per partition and group) give the
-    offset. The row id breaks ties, so even identical rows can be split.
+    offset. ``order`` must order the rows of a group totally (add a unique
+    column to break ties): rows equal in every sort column cannot be split.
     Keys compare NULL-safely.
     """
     keys = list(keys)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        df.withColumn("__row", F.monotonically_increasing_id())
-        .repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys], *order_cols, F.col("__row"))
-        .withColumn("__part", F.spark_partition_id())
+    ranged = df.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys], *order_cols).withColumn(
+        "__part", F.spark_partition_id()
     )
-    within = Window.partitionBy("__part", *keys).orderBy(*order_cols, F.col("__row"))
+    within = Window.partitionBy("__part", *keys).orderBy(*order_cols)
     local = ranged.withColumn("__local", F.row_number().over(within))
     counts = local.groupBy("__part", *keys).agg(F.count(F.lit(1)).alias("__n"))
     earlier = Window.partitionBy(*keys).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
@@ -86,4 +85,4 @@ def rank_in_groups(df: DataFrame, keys: Sequence[str], order: Sequence, name: st
         cond = cond & local[k].eqNullSafe(offsets[k])
     joined = local.join(offsets, cond, "inner").select(local["*"], offsets["__offset"])
     ranked = joined.withColumn(name, (F.col("__offset") + F.col("__local")).cast("int"))
-    return ranked.drop("__row", "__part", "__local", "__offset")
+    return ranked.drop("__part", "__local", "__offset")

@@ -173,11 +173,13 @@ def validate_incoming(incoming: DataFrame, datasources: DataFrame) -> DataFrame:
     """
     cols = LEDGER_COLUMNS + ["member_pos"]
     known = datasources.select(F.col("datasource").alias("__known")).distinct()
-    rows = incoming.select(*cols)
-    rows = rows.join(known, rows["datasource"] == known["__known"], "left")
     # Copies of one row can be a large share of a batch, so they are numbered
-    # across tasks rather than in one window partition.
-    rows = rank_in_groups(rows, cols, [], name="__copy")
+    # across tasks rather than in one window partition. Identical copies are
+    # told apart by an id taken straight off the input, before any shuffle,
+    # so a retried task gives every row the same id again.
+    rows = incoming.select(*cols).withColumn("__row", F.monotonically_increasing_id())
+    rows = rank_in_groups(rows, cols, ["__row"], name="__copy")
+    rows = rows.join(known, rows["datasource"] == known["__known"], "left")
     reason = (
         F.when(F.col("url").isNull() | F.col("downloaded_at").isNull() | F.col("filename").isNull(), F.lit("null_field"))
         .when(F.col("member_pos").isNull() | (F.col("member_pos") < 0), F.lit("bad_member_pos"))

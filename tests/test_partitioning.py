@@ -42,10 +42,10 @@ def test_rank_in_groups_splits_a_hot_group(spark):
 
     # One group holds most rows, including exact copies; others are small.
     rows = [("hot", i % 50) for i in range(3000)] + [("cold", i) for i in range(7)] + [(None, 1), (None, 1)]
-    df = spark.createDataFrame(rows, "k string, v int").repartition(5)
+    df = spark.createDataFrame(rows, "k string, v int").withColumn("id", F.monotonically_increasing_id())
     spark.conf.set("spark.sql.shuffle.partitions", "6")
     try:
-        ranked = rank_in_groups(df, ["k"], [F.col("v").asc()]).collect()
+        ranked = rank_in_groups(df, ["k"], [F.col("v").asc(), F.col("id")]).collect()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     by_key = {}
