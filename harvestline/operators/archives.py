@@ -33,7 +33,7 @@ from harvestline.functions.members import (
     zip_signature_ok,
 )
 from harvestline.functions.paths import base_name, route_format
-from harvestline.operators.common import spread
+from harvestline.operators.common import checked_broadcast, spread
 
 # Decompressed size above which an entry is reported instead of read: a guard
 # against archive bombs, and below Arrow's 2 GiB limit for one binary value.
@@ -388,7 +388,7 @@ def empty_archives(listing: DataFrame) -> DataFrame:
 def corrupt_payloads(zip_rows: DataFrame, listing: DataFrame) -> DataFrame:
     """ZIP-routed downloads that cannot be opened, with 'not_zip' (bad signature) or 'damaged'."""
     unreadable = listing.where(F.col("member_pos").isNull() & F.col("error").isNotNull()).select("response_id")
-    rows = zip_rows.join(unreadable, "response_id", "left_semi")
+    rows = zip_rows.join(checked_broadcast(unreadable, row_bytes=16), "response_id", "left_semi")
     return rows.select(
         "response_id",
         "url",

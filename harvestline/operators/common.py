@@ -86,3 +86,32 @@ def rank_in_groups(df: DataFrame, keys: Sequence[str], order: Sequence, name: st
     joined = local.join(offsets, cond, "inner").select(local["*"], offsets["__offset"])
     ranked = joined.withColumn(name, (F.col("__offset") + F.col("__local")).cast("int"))
     return ranked.drop("__part", "__local", "__offset")
+
+
+# Largest side broadcast after a size check: it is collected on the driver and
+# copied to every executor, so it stays well below their memory.
+BROADCAST_LIMIT_BYTES = 128 << 20
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage: a checkpoint in the shared
+    checkpoint folder when one is set (it survives lost executors), else a cache."""
+    try:
+        return df.checkpoint(eager=True)
+    except Exception:
+        return df.cache()
+
+
+def checked_broadcast(df: DataFrame, row_bytes: int, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """``df`` marked for broadcast when its measured size is under ``limit_bytes``.
+
+    Used for the key side of joins that filter a wide table (response
+    bodies, page html) by a narrow set of keys. The side is computed once and
+    counted; rows times ``row_bytes`` bounds its size. Under the limit the
+    wide side is filtered where it is read and never shuffled; beyond it the
+    join stays a sort-merge join, which scales with both sides.
+    """
+    fixed = materialize(df)
+    if fixed.count() * row_bytes <= limit_bytes:
+        return F.broadcast(fixed)
+    return fixed

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from harvestline.functions import html as H
-from harvestline.operators.common import pick_per_key, spread
+from harvestline.operators.common import checked_broadcast, pick_per_key, spread
 
 SNAPSHOT_KEYS = ("snapshot_id", "page_id", "datasource")
 
@@ -89,8 +89,8 @@ def newest_snapshots(snapshots: DataFrame) -> DataFrame:
 
     The choice is made on the narrow key columns; the html of the winners is
     then fetched with a semi-join, so the wide column is never shuffled by the
-    aggregation. The winner set has one row per page and Spark's adaptive
-    planner broadcasts it when its measured size is under the threshold.
+    aggregation. The winner set has one row per page and is broadcast after a
+    size check.
     """
     winners = pick_per_key(
         snapshots.select("page_id", "fetched_at", "snapshot_id"),
@@ -98,7 +98,8 @@ def newest_snapshots(snapshots: DataFrame) -> DataFrame:
         order=["fetched_at", "snapshot_id"],
         values=["snapshot_id"],
     )
-    return snapshots.join(winners.select("snapshot_id"), "snapshot_id", "left_semi")
+    ids = checked_broadcast(winners.select("snapshot_id"), row_bytes=16)
+    return snapshots.join(ids, "snapshot_id", "left_semi")
 
 
 def discover_files(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:

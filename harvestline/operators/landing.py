@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 from harvestline.functions.paths import DEFAULT_SOURCE, base_name, object_key, route_format
 from harvestline.functions.members import is_data_member
 from harvestline.operators import archives as A
-from harvestline.operators.common import rank_in_groups
+from harvestline.operators.common import checked_broadcast, rank_in_groups
 
 CANDIDATE_COLUMNS = ["url", "response_id", "datasource", "member_pos", "filename", "object_key", "size", "sha256", "error"]
 
@@ -246,7 +246,9 @@ def write_objects(payloads: DataFrame, plan: DataFrame, root: str, overwrite: bo
     targets = plan.groupBy("response_id").agg(
         F.collect_list(F.struct("member_pos", "object_key")).alias("targets")
     )
-    work = payloads.select("response_id", "body").join(targets, "response_id")
+    # One row per payload with objects to write; broadcast after a size check
+    # so the bodies are matched where they are read.
+    work = payloads.select("response_id", "body").join(checked_broadcast(targets, row_bytes=1024), "response_id")
     return work.mapInArrow(_writer(root, overwrite), WRITE_RESULT)
 
 

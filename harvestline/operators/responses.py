@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from harvestline.functions.members import body_kind
 from harvestline.functions.paths import base_name, route_format, url_host
 from harvestline.functions.time import utc_month_start
-from harvestline.operators.common import pick_per_key
+from harvestline.operators.common import checked_broadcast, pick_per_key
 
 
 
@@ -51,11 +51,11 @@ def newest_successful_ids(responses: DataFrame) -> DataFrame:
 def newest_successful(responses: DataFrame) -> DataFrame:
     """The newest successful response per URL, all columns.
 
-    The winners are chosen on narrow columns and joined back by id; Spark's
-    adaptive planner broadcasts the winner ids when they are small, so the body
-    rows are filtered where they are read.
+    The winners are chosen on narrow columns and joined back by id. The ids
+    are broadcast after a size check, so the body rows are filtered where
+    they are read instead of being shuffled.
     """
-    ids = newest_successful_ids(responses).select("response_id")
+    ids = checked_broadcast(newest_successful_ids(responses).select("response_id"), row_bytes=16)
     return successful(responses).join(ids, "response_id", "left_semi")
 
 

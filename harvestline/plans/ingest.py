@@ -24,6 +24,7 @@ from harvestline.functions.paths import base_name, route_format
 from harvestline.operators import discovery as D
 from harvestline.operators import fetch as FT
 from harvestline.operators import ledger as LG
+from harvestline.operators.common import checked_broadcast
 from harvestline.plans.landing import land, record
 from harvestline.plans.listing import run_discovery
 from harvestline.schemas import OBJECT_INVENTORY
@@ -46,7 +47,8 @@ def staged_payloads(spark: SparkSession, fetched: DataFrame, staging: str) -> Da
     ok = ok.withColumn("__name", base_name(F.col("path")))
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.body").load(staging)
     files = files.select(base_name(F.col("path")).alias("__name"), F.col("content").alias("body"))
-    return ok.join(files, "__name").select("response_id", "url", "datasource", "body")
+    fetched_rows = checked_broadcast(ok.select("__name", "response_id", "url", "datasource"), row_bytes=512)
+    return files.join(fetched_rows, "__name").select("response_id", "url", "datasource", "body")
 
 
 def ingest(
