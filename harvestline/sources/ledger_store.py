@@ -94,18 +94,30 @@ class VersionedTable:
     def _exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._Path(path)))
 
-    def _commits(self) -> dict[int, str]:
-        """Committed version number -> attempt folder name."""
+    def _commit_marks(self) -> dict[int, tuple[str, bool]]:
+        """Committed version number -> (attempt folder name, whether it is a full version)."""
         folder = f"{self.root}/_commits"
         if not self._exists(folder):
             return {}
-        found: dict[int, str] = {}
+        found: dict[int, tuple[str, bool]] = {}
         for status in self._fs.listStatus(self._Path(folder)):
-            number, _, token = status.getPath().getName().partition("-")
+            number, _, rest = status.getPath().getName().partition("-")
+            token, _, kind = rest.partition("-")
             if number.isdigit() and token:
-                found.setdefault(int(number), f"v{number}-{token}")
+                found.setdefault(int(number), (f"v{number}-{token}", kind == "full"))
         return found
 
+    def _commits(self) -> dict[int, str]:
+        """Committed version number -> attempt folder name."""
+        return {v: folder for v, (folder, _) in self._commit_marks().items()}
+
+    def increments_since_full(self) -> int:
+        """Committed increments after the latest full version."""
+        marks = self._commit_marks()
+        fulls = [v for v, (_, full) in marks.items() if full]
+        last = max(fulls, default=0)
+        return sum(1 for v, (_, full) in marks.items() if v > last and not full)
+
     def versions(self) -> list[int]:
         """Committed versions, ascending."""
         return sorted(self._commits())
@@ -131,8 +143,11 @@ class VersionedTable:
         return self.spark.read.schema(schema).parquet(path)
 
     def read_all(self, schema) -> DataFrame:
-        """All committed versions together, for tables whose versions are increments."""
-        paths = self.committed_paths()
+        """For tables whose versions are increments: the latest full version
+        (see ``publish(full=True)``) and every increment committed after it."""
+        marks = self._commit_marks()
+        last_full = max((v for v, (_, full) in marks.items() if full), default=0)
+        paths = [f"{self.root}/{marks[v][0]}" for v in sorted(marks) if v >= last_full]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -152,14 +167,16 @@ class VersionedTable:
         finally:
             self._fs.delete(lock, False)
 
-    def publish(self, rows: DataFrame, version: int | None = None) -> str:
+    def publish(self, rows: DataFrame, version: int | None = None, full: bool = False) -> str:
         """Write ``rows`` as a new version and return its folder.
 
         ``rows`` may be computed from the current version: the new version is a
         different folder, so the input is never overwritten while it is read.
         With an explicit ``version`` (a stream's batch number, say) a version
         that is already committed is left as it is, so replaying the same batch
-        publishes nothing twice.
+        publishes nothing twice. For tables kept as increments, ``full=True``
+        marks a version that holds everything up to it, so ``read_all`` can
+        skip the increments before it.
         """
         with self._lock():
             commits = self._commits()
@@ -171,5 +188,6 @@ class VersionedTable:
             folder = f"v{version:08d}-{token}"
             rows.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
             self._fs.mkdirs(self._Path(f"{self.root}/_commits"))
-            self._fs.createNewFile(self._Path(f"{self.root}/_commits/{version:08d}-{token}"))
+            mark = f"{version:08d}-{token}" + ("-full" if full else "")
+            self._fs.createNewFile(self._Path(f"{self.root}/_commits/{mark}"))
             return f"{self.root}/{folder}"

@@ -63,6 +63,10 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
 
 
+# Increments a per-URL stream table collects before a batch rewrites it whole.
+COMPACT_EVERY = 32
+
+
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet folder as a stream of its files, oldest first.
 
@@ -145,19 +149,30 @@ def ledger_current_stream(
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*schemas.LEDGER_COLUMNS, F.lit(batch_id).cast("long").alias("batch"))
-        table.publish(rows, version=batch_id + 1)
+        if table.increments_since_full() >= COMPACT_EVERY:
+            # Every so often the batch writes the whole current table instead.
+            whole = _latest_per_url(table.read_all(_LEDGER_UPDATES).unionByName(rows))
+            table.publish(whole, version=batch_id + 1, full=True)
+        else:
+            table.publish(rows, version=batch_id + 1)
 
     writer = latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
     _run(writer, "ledger_current")
     return read_current_ledger(spark, table_root)
 
 
+_LEDGER_UPDATES = T.StructType(schemas.LEDGER.fields + [T.StructField("batch", T.LongType())])
+
+
+def _latest_per_url(updates: DataFrame) -> DataFrame:
+    values = [c for c in schemas.LEDGER_COLUMNS if c != "url"] + ["batch"]
+    return pick_per_key(updates, ["url"], order=["batch"], values=values).select(*_LEDGER_UPDATES.fieldNames())
+
+
 def read_current_ledger(spark: SparkSession, table_root: str) -> DataFrame:
     """The table ``ledger_current_stream`` maintains: per URL, its row from the latest batch."""
-    schema = T.StructType(schemas.LEDGER.fields + [T.StructField("batch", T.LongType())])
-    updates = VersionedTable(spark, table_root).read_all(schema)
-    values = [c for c in schemas.LEDGER_COLUMNS if c != "url"]
-    return pick_per_key(updates, ["url"], order=["batch"], values=values).select(*schemas.LEDGER_COLUMNS)
+    updates = VersionedTable(spark, table_root).read_all(_LEDGER_UPDATES)
+    return _latest_per_url(updates).select(*schemas.LEDGER_COLUMNS)
 
 
 def new_links_stream(
@@ -185,11 +200,15 @@ def new_links_stream(
             values=["snapshot_id", "page_id", "datasource", "display_name"],
             greatest=False,
         )
-        emitted = table.read_all(NEW_LINK).select("url")
-        fresh = first.join(emitted, "url", "left_anti").select(
+        emitted = table.read_all(NEW_LINK)
+        fresh = first.join(emitted.select("url"), "url", "left_anti").select(
             "url", F.col("snapshot_id").alias("first_snapshot_id"), "page_id", "datasource", "display_name"
         )
-        table.publish(fresh, version=batch_id + 1)
+        if table.increments_since_full() >= COMPACT_EVERY:
+            # Every so often the batch writes everything emitted so far instead.
+            table.publish(emitted.unionByName(fresh), version=batch_id + 1, full=True)
+        else:
+            table.publish(fresh, version=batch_id + 1)
 
     writer = snaps.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     _run(writer, "new_links")

@@ -140,3 +140,30 @@ def test_long_chain_resolves(spark):
     got = {r.url: (r.final_url, r.hops) for r in RD.redirect_resolution(spark.createDataFrame(rows, REDIRECTS)).collect()}
     assert got["https://c.example/0"] == (f"https://c.example/{n}", n)
     assert got[f"https://c.example/{n - 1}"] == (f"https://c.example/{n}", 1)
+
+
+def test_streams_compact_their_increments(spark, sf001, scratch_dir, monkeypatch):
+    monkeypatch.setattr(J, "COMPACT_EVERY", 2)
+    ledger = Tables(spark, sf001).download_ledger
+    shuffled = ledger.withColumn("__k", F.xxhash64("url", "filename", "downloaded_at"))
+    parts = _split(shuffled, "__k", os.path.join(scratch_dir, "parts"), 6)
+    inbox, table, ckpt = (os.path.join(scratch_dir, n) for n in ("inbox", "table", "ckpt"))
+    _feed(parts, inbox, 6)
+    got = J.ledger_current_stream(spark, inbox, table, ckpt, max_files_per_trigger=1)
+    assert any(n.endswith("-full") for n in os.listdir(os.path.join(table, "_commits")))
+    expected = sorted(map(repr, (tuple(r) for r in current_rows(ledger).collect())))
+    assert sorted(map(repr, (tuple(r) for r in got.select(*ledger.columns).collect()))) == expected
+
+    snaps = Tables(spark, sf001).listing_snapshots
+    sparts = _split(snaps, "snapshot_id", os.path.join(scratch_dir, "sparts"), 6)
+    sinbox, out, sckpt = (os.path.join(scratch_dir, n) for n in ("sinbox", "out", "sckpt"))
+    _feed(sparts, sinbox, 6)
+    links = J.new_links_stream(spark, sinbox, out, sckpt, max_files_per_trigger=1).collect()
+    assert any(n.endswith("-full") for n in os.listdir(os.path.join(out, "_commits")))
+    urls = [r.url for r in links]
+    assert len(urls) == len(set(urls)) > 0
+    from harvestline.operators import discovery as D
+
+    manifest = D.build_manifest(D.saved_pages(snaps, allow_empty=False))
+    expected_first = {r.url: r.s for r in manifest.groupBy("url").agg(F.min("snapshot_id").alias("s")).collect()}
+    assert {r.url: r.first_snapshot_id for r in links} == expected_first
