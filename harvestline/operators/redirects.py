@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from harvestline.functions.paths import REDIRECT_STATUSES, redirect_target
-from harvestline.operators.common import pick_per_key
+from harvestline.operators.common import materialize, pick_per_key
 
 
 def redirect_edges(responses: DataFrame) -> DataFrame:
@@ -30,14 +30,6 @@ def redirect_edges(responses: DataFrame) -> DataFrame:
     return newest.select("url", redirect_target(F.col("url"), F.col("location")).alias("target"))
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Cut the lineage of an iteration step (reliable checkpoint when one is configured)."""
-    try:
-        return df.checkpoint(eager=True)
-    except Exception:
-        return df.persist()
-
-
 def _walk(edges: DataFrame, until_cycles_covered: bool = False) -> DataFrame:
     """Follow every chain ``2**rounds`` hops with doubling.
 
@@ -49,7 +41,7 @@ def _walk(edges: DataFrame, until_cycles_covered: bool = False) -> DataFrame:
     cycles themselves needs every walk to have gone round its whole cycle, so
     ``until_cycles_covered`` runs the full ``log2(edges)`` rounds.
     """
-    edges = _cut(edges)
+    edges = materialize(edges)
     n = edges.count()
     sources = edges.select(F.col("url").alias("__src"))
     state = (
@@ -62,7 +54,7 @@ def _walk(edges: DataFrame, until_cycles_covered: bool = False) -> DataFrame:
             F.least("url", "target").alias("lo"),
         )
     )
-    state = _cut(state)
+    state = materialize(state)
     rounds = max(1, math.ceil(math.log2(n + 1)) + 1)
     n_done = state.where(F.col("done")).count()
     for _ in range(rounds):
@@ -76,7 +68,7 @@ def _walk(edges: DataFrame, until_cycles_covered: bool = False) -> DataFrame:
             F.col("lo").alias("__lo"),
         )
         moved = state.join(ahead, (~state["done"]) & (state["ptr"] == ahead["__at"]), "left")
-        state = _cut(
+        state = materialize(
             moved.select(
                 "url",
                 F.when(F.col("__at").isNotNull(), F.col("__ptr")).otherwise(F.col("ptr")).alias("ptr"),
