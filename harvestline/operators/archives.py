@@ -34,6 +34,7 @@ from harvestline.functions.members import (
 )
 from harvestline.functions.paths import base_name, route_format
 from harvestline.operators.common import checked_broadcast, spread
+from harvestline.schemas import arrow_schema
 
 # Decompressed size above which an entry is reported instead of read: a guard
 # against archive bombs, and below Arrow's 2 GiB limit for one binary value.
@@ -177,7 +178,7 @@ def directory_tail(body: Column) -> Column:
 
 
 def _lister(keys: Sequence[str], schema: T.StructType):
-    arrow_schema = pa.schema([(f.name, _arrow_type(f.dataType)) for f in schema.fields])
+    arrow = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -201,13 +202,13 @@ def _lister(keys: Sequence[str], schema: T.StructType):
                         out[k].append(v)
                     for name, v in zip(("member_pos", "member", "size", "error"), entry):
                         out[name].append(v)
-            yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
+            yield pa.RecordBatch.from_pydict(out, schema=arrow)
 
     return run
 
 
 def _exploder(keys: Sequence[str], body_col: str, schema: T.StructType, filtered: bool, max_bytes: int, digest: bool):
-    arrow_schema = pa.schema([(f.name, _arrow_type(f.dataType)) for f in schema.fields])
+    arrow = arrow_schema(schema)
     entry_names = [f.name for f in schema.fields][len(keys):]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -245,11 +246,11 @@ def _exploder(keys: Sequence[str], body_col: str, schema: T.StructType, filtered
                     for name, v in zip(entry_names, row):
                         out[name].append(v)
                 if held >= OUTPUT_BATCH_BYTES:
-                    yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
+                    yield pa.RecordBatch.from_pydict(out, schema=arrow)
                     out = {f.name: [] for f in schema.fields}
                     held = 0
         if out[schema.fields[0].name]:
-            yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
+            yield pa.RecordBatch.from_pydict(out, schema=arrow)
 
     return run
 
@@ -267,21 +268,6 @@ def _read_member(zf: zipfile.ZipFile, info: zipfile.ZipInfo, max_bytes: int) ->
         return None, _error_text(err)
 
 
-def _arrow_type(dtype: T.DataType) -> pa.DataType:
-    mapping = {
-        T.LongType: pa.int64(),
-        T.IntegerType: pa.int32(),
-        T.StringType: pa.string(),
-        T.BinaryType: pa.binary(),
-        T.TimestampType: pa.timestamp("us", tz="UTC"),
-        T.BooleanType: pa.bool_(),
-    }
-    for cls, arrow in mapping.items():
-        if isinstance(dtype, cls):
-            return arrow
-    raise TypeError(f"unsupported column type {dtype}")
-
-
 def zip_payloads(responses: DataFrame) -> DataFrame:
     """Successful responses (status 200, body present) routed as ZIP by their URL."""
     ok = F.col("status").eqNullSafe(200) & F.col("body").isNotNull()

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from harvestline.operators.archives import _arrow_type
+from harvestline.schemas import arrow_schema
 from harvestline.sources.transport import Response, Transport, url_digest
 
 FILE_FIELDS = [
@@ -87,7 +87,7 @@ def _local_fs(root: str):
 
 
 def _file_fetcher(schema: T.StructType, staging: str, transport: Transport, retries: int, retry_delay: float):
-    arrow_schema = pa.schema([(f.name, _arrow_type(f.dataType)) for f in schema.fields])
+    arrow = arrow_schema(schema)
     names = [f.name for f in schema.fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +123,7 @@ def _file_fetcher(schema: T.StructType, staging: str, transport: Transport, retr
                 )
                 for n in names:
                     out[n].append(row.get(n))
-            yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
+            yield pa.RecordBatch.from_pydict(out, schema=arrow)
 
     return run
 
@@ -146,7 +146,7 @@ def fetch_files(
 
 
 def _page_fetcher(schema: T.StructType, transport: Transport, retries: int, retry_delay: float):
-    arrow_schema = pa.schema([(f.name, _arrow_type(f.dataType)) for f in schema.fields])
+    arrow = arrow_schema(schema)
     names = [f.name for f in schema.fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,7 +172,7 @@ def _page_fetcher(schema: T.StructType, transport: Transport, retries: int, retr
                 )
                 for n in names:
                     out[n].append(row.get(n))
-            yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
+            yield pa.RecordBatch.from_pydict(out, schema=arrow)
 
     return run
 

@@ -33,6 +33,7 @@ from harvestline.functions.paths import DEFAULT_SOURCE, base_name, object_key, r
 from harvestline.functions.members import is_data_member
 from harvestline.operators import archives as A
 from harvestline.operators.common import checked_broadcast, rank_in_groups
+from harvestline.schemas import arrow_schema
 
 CANDIDATE_COLUMNS = ["url", "response_id", "datasource", "member_pos", "filename", "object_key", "size", "sha256", "error"]
 
@@ -190,17 +191,7 @@ def _put(filesystem, path: str, data: bytes, overwrite: bool) -> tuple[str, int
 
 
 def _writer(root: str, overwrite: bool):
-    arrow_schema = pa.schema(
-        [
-            ("response_id", pa.int64()),
-            ("member_pos", pa.int32()),
-            ("object_key", pa.string()),
-            ("written", pa.string()),
-            ("written_size", pa.int64()),
-            ("written_sha256", pa.string()),
-            ("write_error", pa.string()),
-        ]
-    )
+    arrow = arrow_schema(WRITE_RESULT)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = _filesystem(root)
@@ -208,7 +199,7 @@ def _writer(root: str, overwrite: bool):
             ids = batch.column("response_id").to_pylist()
             bodies = batch.column("body")
             targets = batch.column("targets").to_pylist()
-            out = {name: [] for name in arrow_schema.names}
+            out = {name: [] for name in arrow.names}
             for i in range(batch.num_rows):
                 body = bodies[i].as_py()
                 wanted = targets[i] or []
@@ -225,11 +216,11 @@ def _writer(root: str, overwrite: bool):
                         result = _put(filesystem, f"{base}/{key}", data, overwrite)
                     except Exception as err:
                         result = ("failed", None, None, f"{type(err).__name__}: {err}")
-                    for name, v in zip(arrow_schema.names, (ids[i], pos, key) + result):
+                    for name, v in zip(arrow.names, (ids[i], pos, key) + result):
                         out[name].append(v)
                 if archive is not None:
                     archive.close()
-            yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
+            yield pa.RecordBatch.from_pydict(out, schema=arrow)
 
     return run
 

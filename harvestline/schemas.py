@@ -117,6 +117,28 @@ FETCH_RESULT = _struct(
 )
 
 
+def arrow_schema(schema: T.StructType):
+    """The Arrow schema of a Spark schema of flat columns, for ``mapInArrow`` outputs."""
+    import pyarrow as pa
+
+    mapping = {
+        T.LongType: pa.int64(),
+        T.IntegerType: pa.int32(),
+        T.StringType: pa.string(),
+        T.BinaryType: pa.binary(),
+        T.TimestampType: pa.timestamp("us", tz="UTC"),
+        T.BooleanType: pa.bool_(),
+    }
+
+    def arrow(dtype: T.DataType):
+        for cls, value in mapping.items():
+            if isinstance(dtype, cls):
+                return value
+        raise TypeError(f"unsupported column type {dtype}")
+
+    return pa.schema([(f.name, arrow(f.dataType)) for f in schema.fields])
+
+
 def ddl(schema: T.StructType) -> str:
     """DDL string of a schema, for ``mapInArrow`` and stream readers."""
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
