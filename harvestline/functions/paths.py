@@ -39,17 +39,21 @@ def object_key(source: Column, datasource: Column, filename: Column) -> Column:
     return F.concat(F.lit(RAW_PREFIX), source, F.lit("/"), datasource, F.lit("/"), filename)
 
 
+def _after_scheme(url: Column) -> Column:
+    """Text after the first '://', NULL when there is none."""
+    at = F.instr(url, "://")
+    return F.when(at > 0, url.substr(at + 3, F.length(url)))
+
+
 def url_host(url: Column) -> Column:
-    """Lower-cased text between '://' and the next '/' (or the end)."""
-    after_scheme = F.substring_index(url, "://", -1)
-    has_scheme = F.instr(url, "://") > 0
-    return F.lower(F.substring_index(F.when(has_scheme, after_scheme), "/", 1))
+    """Lower-cased text between the first '://' and the next '/' (or the end)."""
+    return F.lower(F.substring_index(_after_scheme(url), "/", 1))
 
 
 def url_origin(url: Column) -> Column:
     """Scheme and host of a URL, e.g. 'https://host', with the host's case kept."""
     scheme = F.substring_index(url, "://", 1)
-    host = F.substring_index(F.substring_index(url, "://", -1), "/", 1)
+    host = F.substring_index(_after_scheme(url), "/", 1)
     return F.concat(scheme, F.lit("://"), host)
 
 
