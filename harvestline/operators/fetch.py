@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from harvestline.schemas import arrow_schema
+from harvestline.sources import storage
 from harvestline.sources.transport import Response, Transport, url_digest
 
 FILE_FIELDS = [
@@ -76,23 +77,12 @@ def _with_retries(fetch, retries: int, retry_delay: float) -> tuple[Response, in
         time.sleep(retry_delay)
 
 
-def _local_fs(root: str):
-    from pyarrow import fs as pafs
-
-    if root.startswith("file:") and not root.startswith("file://"):
-        root = "file://" + root[len("file:"):]
-    elif "://" not in root:
-        root = f"file://{root}"
-    return pafs.FileSystem.from_uri(root)
-
-
 def _file_fetcher(schema: T.StructType, staging: str, transport: Transport, retries: int, retry_delay: float):
     arrow = arrow_schema(schema)
     names = [f.name for f in schema.fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, base = _local_fs(staging)
-        base = base.rstrip("/")
+        filesystem, base = storage.filesystem(staging)
         filesystem.create_dir(base, recursive=True)
         for batch in batches:
             rows = batch.to_pylist()

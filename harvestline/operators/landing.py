@@ -34,6 +34,7 @@ from harvestline.functions.members import is_data_member
 from harvestline.operators import archives as A
 from harvestline.operators.common import checked_broadcast, rank_in_groups
 from harvestline.schemas import arrow_schema
+from harvestline.sources import storage
 
 CANDIDATE_COLUMNS = ["url", "response_id", "datasource", "member_pos", "filename", "object_key", "size", "sha256", "error"]
 
@@ -146,17 +147,6 @@ def key_collisions(candidates: DataFrame) -> DataFrame:
 # --- writing ------------------------------------------------------------------
 
 
-def _filesystem(root: str):
-    from pyarrow import fs as pafs
-
-    if root.startswith("file:") and not root.startswith("file://"):
-        root = "file://" + root[len("file:"):]  # Hadoop writes local URIs as file:/path
-    elif "://" not in root:
-        root = f"file://{root}"
-    filesystem, base = pafs.FileSystem.from_uri(root)
-    return filesystem, base.rstrip("/")
-
-
 def _existing_digest(filesystem, path: str) -> str | None:
     from pyarrow import fs as pafs
 
@@ -194,7 +184,7 @@ def _writer(root: str, overwrite: bool):
     arrow = arrow_schema(WRITE_RESULT)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, base = _filesystem(root)
+        filesystem, base = storage.filesystem(root)
         for batch in batches:
             ids = batch.column("response_id").to_pylist()
             bodies = batch.column("body")

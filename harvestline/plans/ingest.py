@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +46,13 @@ def staged_payloads(spark: SparkSession, fetched: DataFrame, staging: str) -> Da
     """
     ok = fetched.where(F.col("status").eqNullSafe(200) & F.col("path").isNotNull())
     ok = ok.withColumn("__name", base_name(F.col("path")))
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.body").load(staging)
+    try:
+        files = spark.read.format("binaryFile").option("pathGlobFilter", "*.body").load(staging)
+    except AnalysisException as err:
+        # No fetch task ran (nothing to fetch), so the staging folder was never made.
+        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+            raise
+        return ok.select("response_id", "url", "datasource", F.lit(None).cast("binary").alias("body")).where(F.lit(False))
     files = files.select(base_name(F.col("path")).alias("__name"), F.col("content").alias("body"))
     fetched_rows = checked_broadcast(ok.select("__name", "response_id", "url", "datasource"), row_bytes=512)
     return files.join(fetched_rows, "__name").select("response_id", "url", "datasource", "body")

@@ -22,6 +22,8 @@ import urllib.parse
 import urllib.request
 from typing import BinaryIO, Protocol
 
+from harvestline.sources import storage
+
 CHUNK = 1 << 20
 
 
@@ -80,27 +82,17 @@ class DirectoryTransport:
     "location": str|null, "error": str|null}``) and, for a response with a
     body, ``d.body``. Redirects (3xx with a location) are followed up to
     ``max_redirects`` hops, as an HTTP client would. Paths are opened through
-    pyarrow, so ``root`` may be any filesystem URI pyarrow understands.
+    pyarrow, so ``root`` may be any location Spark could name (see ``storage``).
     """
 
     def __init__(self, root: str, max_redirects: int = 10) -> None:
         self.root = root.rstrip("/")
         self.max_redirects = max_redirects
 
-    def _fs(self):
-        from pyarrow import fs as pafs
-
-        root = self.root
-        if root.startswith("file:") and not root.startswith("file://"):
-            root = "file://" + root[len("file:"):]
-        elif "://" not in root:
-            root = f"file://{root}"
-        return pafs.FileSystem.from_uri(root)
-
     def __call__(self, url: str, sink: BinaryIO) -> Response:
         from pyarrow import fs as pafs
 
-        filesystem, base = self._fs()
+        filesystem, base = storage.filesystem(self.root)
         current = url
         seen = set()
         for _ in range(self.max_redirects + 1):
