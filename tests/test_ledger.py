@@ -168,8 +168,7 @@ def test_upsert_is_idempotent_and_equals_row_by_row_merge(spark, target_rows, in
     state = {r.url: tuple(r) for r in LG.current_rows(target).collect()}
     for url, r in by_url.items():
         state[url] = r[:6]
-    assert len(as_set(once)) == len(state)
-    assert {r[0] for r in as_set(once)} == set(state)
+    assert sorted(map(repr, (tuple(r) for r in once.collect()))) == sorted(map(repr, state.values()))
 
 
 @settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
