@@ -9,8 +9,10 @@ import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-# Distinct words remembered by a worker before it starts afresh.
-WORD_CACHE = 500_000
+# Distinct words remembered by a worker, and how many of the earliest (mostly
+# frequent ones) it keeps when there are more.
+WORD_CACHE = 900_000
+KEPT_WORDS = 200_000
 
 _CUT = "\x1f"
 _WIDE_SPACE = re.compile(r"\s\s")
@@ -49,16 +51,30 @@ class WordEncoder:
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values() if t.special]
         self.mark = special[0] if special else None
         self.mark_id = self.tokenizer.token_to_id(self.mark) if special else None
-        self._forget()
+        self.numbers, self.known, self.used = _Numbers(), 0, 0
+        self.ids = np.empty(1 << 20, np.uint32)
+        self.starts = np.zeros(1 << 16, np.int64)
+        self.sizes = np.zeros(1 << 16, np.int64)
+        self._find_letter_rule()
         probe = "One's 12 words,\nthen (two) more: Été.\nEnd"
         self.by_word = self.whole([probe])[0] == [i for w in self.words(probe) for i in self.whole([w])[0]]
 
+    def _find_letter_rule(self) -> None:
+        """How a space and ASCII letters reach the merging model, when they do so as one piece."""
+        normal, cut = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        sample = " ThequickbrownfoxjumpsoverthelazydoG"
+        changed = normal.normalize_str(sample) if normal else sample
+        pieces = cut.pre_tokenize_str(changed) if cut else []
+        word = changed[1:]
+        self.letters = len(pieces) == 1 and pieces[0][0].endswith(word) and word in (sample[1:], sample[1:].lower())
+        self.lower = word != sample[1:]
+        self.prefix = pieces[0][0][:-len(word)] if self.letters else ""
+
     def _forget(self) -> None:
-        self.numbers = _Numbers()
-        self.known = self.used = 0
-        self.ids = np.empty(1 << 20, np.uint32)
-        self.starts = np.zeros(1 << 16, np.int64)
-        self.sizes = np.zeros(1 << 16, np.int64)
+        """Keep only the words met first."""
+        self.numbers = _Numbers((w, n) for n, w in enumerate(islice(self.numbers, KEPT_WORDS)))
+        self.known = len(self.numbers)
+        self.used = int((self.starts + self.sizes)[:self.known].max(initial=0))
 
     @staticmethod
     def words(text: str) -> list[str]:
@@ -84,23 +100,35 @@ class WordEncoder:
         marks = np.flatnonzero(flat == self.mark_id)
         return np.delete(flat, marks), np.diff(np.concatenate([[-1], marks, [len(flat)]])) - 1
 
+    def _merged(self, group: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As ``_group_ids``, for words of a space and ASCII letters, straight from the merging model."""
+        merge = self.tokenizer.model.tokenize
+        each = [[t.id for t in merge(self.prefix + (w[1:].lower() if self.lower else w[1:]))] for w in group]
+        return np.array([i for ids in each for i in ids], np.uint32), np.fromiter(map(len, each), np.int64, len(each))
+
     def _learn(self) -> None:
         """Encode the words numbered since the last call, many per library call."""
         new = list(islice(self.numbers, self.known, None))
-        spaced = np.fromiter((w[:1] == " " for w in new), bool, len(new))
         total = len(self.numbers)
         while total >= len(self.starts):
             self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
             self.sizes = np.concatenate([self.sizes, np.zeros_like(self.sizes)])
-        for chosen in (np.flatnonzero(spaced), np.flatnonzero(~spaced)):
+        kinds: tuple[list[int], ...] = ([], [], [])
+        for k, word in enumerate(new, self.known):
+            if word[:1] != " ":
+                kinds[0].append(k)
+            else:
+                kinds[2 if self.letters and word.isascii() and word[1:].isalpha() else 1].append(k)
+        for kind, chosen in enumerate(kinds):
             for i in range(0, len(chosen), 512):
                 part = chosen[i:i + 512]
-                ids, sizes = self._group_ids([new[k] for k in part])
+                group = [new[k - self.known] for k in part]
+                ids, sizes = self._merged(group) if kind == 2 else self._group_ids(group)
                 while self.used + len(ids) > len(self.ids):
                     self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
                 self.ids[self.used:self.used + len(ids)] = ids
-                self.starts[self.known + part] = self.used + np.cumsum(sizes) - sizes
-                self.sizes[self.known + part] = sizes
+                self.starts[part] = self.used + np.cumsum(sizes) - sizes
+                self.sizes[part] = sizes
                 self.used += len(ids)
         self.known = total
 
