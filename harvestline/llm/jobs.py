@@ -11,6 +11,7 @@ from harvestline.config import run_folder
 from harvestline.llm import line_labels as LL
 from harvestline.llm import packing as P
 from harvestline.llm import quality as Q
+from harvestline.llm import simhash as SH
 from harvestline.llm import token_counts as TC
 from harvestline.llm import token_files as TF
 from harvestline.llm import warc as W
@@ -69,3 +70,8 @@ def pack_texts(docs: DataFrame) -> DataFrame:
 def derived_page_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Metadata and plain-text WARC records of every captured page."""
     return W.derive_records(_table(spark, tables_dir, "pages"), key="page_id", uri="url", payload="html")
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of every document and the group of near copies it belongs to."""
+    return SH.near_copies(_table(spark, tables_dir, "documents"), shingle=4, max_bits=4)
