@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestline.config import run_folder
+from harvestline.llm import decontaminate as D
 from harvestline.llm import line_labels as LL
 from harvestline.llm import packing as P
 from harvestline.llm import quality as Q
@@ -75,3 +76,8 @@ def derived_page_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint of every document and the group of near copies it belongs to."""
     return SH.near_copies(_table(spark, tables_dir, "documents"), shingle=4, max_bits=4)
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items that occur in each document, by runs of ten words."""
+    return D.contamination(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), window=10)
