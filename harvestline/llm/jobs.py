@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from harvestline.config import run_folder
 from harvestline.llm import decontaminate as D
+from harvestline.llm import line_dedup as LD
 from harvestline.llm import line_labels as LL
 from harvestline.llm import packing as P
 from harvestline.llm import quality as Q
@@ -81,3 +82,9 @@ def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items that occur in each document, by runs of ten words."""
     return D.contamination(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), window=10)
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier line, and how many it lost."""
+    cleaned = LD.remove_repeated_lines(_table(spark, tables_dir, "documents"))
+    return cleaned.select("row.doc_id", "n_removed", "emptied", "row.text")
