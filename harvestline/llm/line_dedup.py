@@ -9,6 +9,8 @@ pairs that pass are verified on their whole sets.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,11 +37,19 @@ def corpus_lines(docs: DataFrame) -> DataFrame:
     return split.where(F.col("words").rlike(r"\S")).withColumn("line", F.xxhash64("words"))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, also where ``use`` needs it inside a lambda."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _shingles(words: Column | str) -> Column:
     """Hashes of a line's distinct runs of words; the whole line if it is shorter than a run."""
-    cut = F.array_remove(F.split(words, r"\s+"), "")
-    last = F.greatest(F.size(cut) - SHINGLE + 1, F.lit(1))
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice(cut, i, SHINGLE))))
+
+    def runs(cut: Column) -> Column:
+        last = F.greatest(F.size(cut) - SHINGLE + 1, F.lit(1))
+        return F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice(cut, i, SHINGLE)))
+
+    return F.array_distinct(_once(F.array_remove(F.split(words, r"\s+"), ""), runs))
 
 
 def _bucket(run: Column) -> Column:
@@ -114,11 +124,12 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     """
     removed = checked_broadcast(repeated_lines(docs, similarity), row_bytes=512)
     keyed = docs.select(F.struct("*").alias("row"), *_row_key())
-    cut = F.split("row.text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(cut) - 1), "removed")
-    text = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(
-        F.array_join(F.transform(kept, lambda i: F.get(cut, i)), "\n")
-    )
+
+    def others(cut: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(cut) - 1), "removed")
+        return F.array_join(F.transform(kept, lambda i: F.get(cut, i)), "\n")
+
+    text = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(_once(F.split("row.text", "\n"), others))
     return keyed.join(removed, DOC, "left").withColumn("text", text).select(
         F.col("row").withField("text", F.col("text")).alias("row"),
         F.greatest(F.size("removed"), F.lit(0)).alias("n_removed"),
