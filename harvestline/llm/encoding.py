@@ -132,17 +132,29 @@ class WordEncoder:
                 self.used += len(ids)
         self.known = total
 
-    def _numbered(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The word numbers of all texts in a row, and how many each text has."""
+    def _number(self, words: list[str]) -> np.ndarray:
+        """The number of each word; new ones are encoded."""
         if len(self.numbers) > WORD_CACHE:
             self._forget()
-        cut = [self.words(t) for t in texts]
-        counts = np.fromiter(map(len, cut), np.int64, len(cut))
-        flat = [w for words in cut for w in words]
-        numbers = np.fromiter(map(self.numbers.__getitem__, flat), np.int64, len(flat))
+        numbers = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
         if len(self.numbers) > self.known:
             self._learn()
-        return numbers, counts
+        return numbers
+
+    def _numbered(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The word numbers of all texts in a row, and how many each text has."""
+        cut = [self.words(t) for t in texts]
+        return self._number([w for words in cut for w in words]), np.fromiter(map(len, cut), np.int64, len(cut))
+
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the words in a row, and how many each has."""
+        return self._ids(self._number(words))
+
+    def _ids(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        sizes = self.sizes[numbers]
+        ends = np.cumsum(sizes)
+        total = int(ends[-1]) if len(ends) else 0
+        return self.ids[np.arange(total) + np.repeat(self.starts[numbers] - (ends - sizes), sizes)], sizes
 
     def _plain(self, texts: list[str]) -> np.ndarray:
         return np.array([self.by_word and _CUT not in t and not _WIDE_SPACE.search(t) for t in texts], bool)
@@ -166,11 +178,8 @@ class WordEncoder:
             flat = np.concatenate([ids for ids, _ in each])
             return flat, np.fromiter((len(ids) for ids, _ in each), np.int64, len(each))
         numbers, words = self._numbered(texts)
-        sizes = self.sizes[numbers]
-        ends = np.cumsum(sizes)
-        total = int(ends[-1]) if len(ends) else 0
-        ids = self.ids[np.arange(total) + np.repeat(self.starts[numbers] - (ends - sizes), sizes)]
-        sums = np.concatenate([[0], ends])
+        ids, sizes = self._ids(numbers)
+        sums = np.concatenate([[0], np.cumsum(sizes)])
         last = np.cumsum(words)
         return ids, sums[last] - sums[last - words]
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestline.config import run_folder
+from harvestline.llm import attention_lm as LM
 from harvestline.llm import decontaminate as D
 from harvestline.llm import line_dedup as LD
 from harvestline.llm import line_labels as LL
@@ -88,3 +89,8 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
     """Every document without the lines that repeat an earlier line, and how many it lost."""
     cleaned = LD.remove_repeated_lines(_table(spark, tables_dir, "documents"))
     return cleaned.select("row.doc_id", "n_removed", "emptied", "row.text")
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document by word counts and by the attention model; fold 1 is held out."""
+    return LM.score_texts(_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
