@@ -67,9 +67,11 @@ def pack_documents(lengths: DataFrame, capacity: int = 2048, group_docs: int = G
     are packed independently: a source with a third of all documents has a
     third of every group, and a group fits in a task at any input size.
     """
+    # Token counts are costly; they are computed once, not again for the number of rows.
+    lengths = lengths.select("doc_id", "n_tokens", "source", "cluster").checkpoint()
     kind = lengths.schema["doc_id"].dataType.simpleString()
     groups = max(1, -(-lengths.count() // group_docs))
-    dealt = lengths.select("doc_id", "n_tokens", "source", "cluster").withColumn(
+    dealt = lengths.withColumn(
         "__group", F.pmod(F.xxhash64("doc_id", F.monotonically_increasing_id()), F.lit(groups))
     )
 
