@@ -28,13 +28,17 @@ HIDDEN_PATTERN = r"(?is)<!--.*?-->|<script.*?</script>|<style.*?</style>"
 
 # One anchor element: "<a", optional attributes (quoted values may hold ">"),
 # ">", then the shortest text up to "</a>".
-ANCHOR_PATTERN = r"""(?is)<a(?:\s(?:[^>"']|"[^"]*"|'[^']*')*)?>.*?</a>"""
+ANCHOR_PATTERN = r"""(?is)<a(?:\s(?:[^>"']++|"[^"]*+"|'[^']*+')*+)?>.*?</a>"""
 
 # The opening tag of an anchor, up to the ">" that ends it.
-OPEN_TAG_PATTERN = r"""(?is)^<a(?:[^>"']|"[^"]*"|'[^']*')*>"""
+OPEN_TAG_PATTERN = r"""(?is)^<a(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
 
 # The first href attribute of an anchor's opening tag; group 1 is its value.
-HREF_PATTERN = r"""(?is)^<a(?:[^>"']|"[^"]*"|'[^']*')*?\shref\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)"""
+# Possessive groups here and above keep Java from recursing once per character.
+HREF_PATTERN = (
+    r"""(?is)^<a(?:(?!\shref\s*=\s*(?:"[^"]*"|'[^']*'|[^\s>]))(?:[^>"']|"[^"]*+"|'[^']*+'))*+"""
+    r"""\shref\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)"""
+)
 
 
 def visible_html(html: Column) -> Column:

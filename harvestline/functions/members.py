@@ -59,7 +59,7 @@ def body_kind(body: Column) -> Column:
     """'zip' for a local-file or end-of-directory ZIP signature, 'html' for an HTML page, else 'other'."""
     head4 = F.hex(F.substring(body, 1, 4))
     # Leading ASCII white space (tab, LF, VT, FF, CR, space) is skipped before the HTML test.
-    text_head = F.lower(F.regexp_replace(F.decode(F.substring(body, 1, 512), "ISO-8859-1"), r"^[\t\n\x0B\f\r ]+", ""))
+    text_head = F.lower(F.substring(F.ltrim(body.cast("string"), F.lit("\t\n\x0b\f\r ")), 1, 14))
     return (
         F.when(head4.isin("504B0304", "504B0506"), F.lit("zip"))
         .when(text_head.startswith("<!doctype html") | text_head.startswith("<html"), F.lit("html"))

@@ -76,7 +76,8 @@ def rank_in_groups(df: DataFrame, keys: Sequence[str], order: Sequence, name: st
         "__part", F.spark_partition_id()
     )
     within = Window.partitionBy("__part", *keys).orderBy(*order_cols)
-    local = ranged.withColumn("__local", F.row_number().over(within))
+    # Range bounds are sampled, so both branches below must see the same partitioned rows.
+    local = materialize(ranged.withColumn("__local", F.row_number().over(within)))
     counts = local.groupBy("__part", *keys).agg(F.count(F.lit(1)).alias("__n"))
     earlier = Window.partitionBy(*keys).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("__offset", F.coalesce(F.sum("__n").over(earlier), F.lit(0))).drop("__n")
@@ -96,10 +97,9 @@ BROADCAST_LIMIT_BYTES = 128 << 20
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage: a checkpoint in the shared
     checkpoint folder when one is set (it survives lost executors), else a cache."""
-    try:
+    if df.sparkSession.sparkContext.getCheckpointDir():
         return df.checkpoint(eager=True)
-    except Exception:
-        return df.cache()
+    return df.cache()
 
 
 def checked_broadcast(df: DataFrame, row_bytes: int, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:

@@ -155,7 +155,7 @@ def _page_fetcher(schema: T.StructType, transport: Transport, retries: int, retr
                 ok = result.status == 200
                 row.update(
                     status=result.status,
-                    html=holder["body"].decode("utf-8", errors="replace") if ok else None,
+                    html=_decoded(holder["body"], result.charset) if ok else None,
                     error=result.error,
                     attempts=attempts,
                     fetched_at=dt.datetime.now(dt.timezone.utc),
@@ -167,6 +167,14 @@ def _page_fetcher(schema: T.StructType, transport: Transport, retries: int, retr
     return run
 
 
+def _decoded(body: bytes, charset: str | None) -> str:
+    """The page's text in the encoding its response declared, UTF-8 without a known one."""
+    try:
+        return body.decode(charset or "utf-8", errors="replace")
+    except LookupError:
+        return body.decode("utf-8", errors="replace")
+
+
 def fetch_pages(
     urls: DataFrame, transport: Transport, retries: int = 2, retry_delay: float = 30.0, parallelism: int | None = None
 ) -> DataFrame:

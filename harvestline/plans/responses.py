@@ -160,7 +160,7 @@ WITH r AS (
   SELECT response_id, url, content_type,
          CASE WHEN contains(url, '.csv') THEN 'csv' WHEN contains(url, '.zip') THEN 'zip' ELSE 'unsupported' END AS format,
          CASE WHEN hex(body[1:4]) IN ('504B0304', '504B0506') THEN 'zip'
-              WHEN regexp_matches(lower(ltrim(decode(body[1:512], 'replace'), chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))), '^(<!doctype html|<html)') THEN 'html'
+              WHEN regexp_matches(lower(ltrim(decode(body, 'replace'), chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))), '^(<!doctype html|<html)') THEN 'html'
               ELSE 'other' END AS body_kind
   FROM file_responses WHERE status = 200 AND octet_length(body) > 0
 )

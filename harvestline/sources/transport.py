@@ -34,6 +34,7 @@ class Response:
     size: int = 0
     sha256: str | None = None
     error: str | None = None
+    charset: str | None = None
 
 
 class Transport(Protocol):
@@ -68,7 +69,10 @@ class HttpTransport:
         try:
             with urllib.request.urlopen(request, timeout=self.timeout, context=context) as resp:
                 size, digest = _copy(resp, sink)
-                return Response(resp.status, resp.geturl(), size, digest)
+                declared = resp.headers.get("Content-Length")
+                if declared and declared.isdigit() and size < int(declared):
+                    return Response(None, url, error=f"IncompleteRead: {size} of {declared} bytes")
+                return Response(resp.status, resp.geturl(), size, digest, charset=resp.headers.get_content_charset())
         except urllib.error.HTTPError as err:
             return Response(err.code, url, error=f"{err.code} {err.reason}")
         except Exception as err:
