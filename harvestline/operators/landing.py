@@ -233,14 +233,22 @@ def write_objects(payloads: DataFrame, plan: DataFrame, root: str, overwrite: bo
     return work.mapInArrow(_writer(root, overwrite), WRITE_RESULT)
 
 
-def ledger_records(landed: DataFrame, work_items: DataFrame, run_ts: dt.datetime | None, source: str = DEFAULT_SOURCE) -> DataFrame:
-    """Ledger rows for URLs whose every kept file landed ('new', 'identical' or 'replaced').
+def ledger_records(
+    landed: DataFrame,
+    work_items: DataFrame,
+    run_ts: dt.datetime | None,
+    source: str = DEFAULT_SOURCE,
+    complete_as: tuple[str, ...] = ("new", "identical"),
+) -> DataFrame:
+    """Ledger rows for URLs whose every kept file has an outcome in ``complete_as``.
+
+    Runs that overwrite objects add 'replaced' to it.
 
     Labels and datasources come from the run's work items (one per URL); a URL
     with any error, conflict or collision row, or absent from the work items,
     gets no record. ``run_ts`` stamps every row (current time when None).
     """
-    per_url = landed.groupBy("url").agg(F.bool_and(F.col("outcome").isin("new", "identical", "replaced")).alias("__all_ok"))
+    per_url = landed.groupBy("url").agg(F.bool_and(F.col("outcome").isin(*complete_as)).alias("__all_ok"))
     complete = per_url.where(F.col("__all_ok")).select("url")
     items = work_items.select("url", "display_name", F.col("datasource").alias("__item_ds"))
     stamp = F.current_timestamp() if run_ts is None else F.lit(run_ts).cast("timestamp")

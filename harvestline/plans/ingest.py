@@ -99,7 +99,8 @@ def ingest(
     if inventory is None:
         inventory = spark.createDataFrame([], OBJECT_INVENTORY)
     outcomes = land(spark, staged_payloads(spark, fetched, staging), inventory, f"{run_dir}/landing", on_exists, raw_root)
-    recorded = record(spark, outcomes, work, ledger_path, run_ts)
+    complete_as = ("new", "identical", "replaced") if on_exists == "overwrite" else ("new", "identical")
+    recorded = record(spark, outcomes, work, ledger_path, run_ts, complete_as)
 
     per_url = outcomes.groupBy("url").agg(
         F.count(F.col("filename")).alias("n_files"),

@@ -94,9 +94,9 @@ def key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return LD.key_collisions(LD.candidate_objects(newest_payloads(spark, tables_dir)))
 
 
-def record(spark: SparkSession, outcomes: DataFrame, items: DataFrame, ledger_path: str, run_ts: dt.datetime | None) -> DataFrame:
+def record(spark: SparkSession, outcomes: DataFrame, items: DataFrame, ledger_path: str, run_ts: dt.datetime | None, complete_as: tuple[str, ...] = ("new", "identical")) -> DataFrame:
     """Append the ledger records of completely landed URLs; return the records appended."""
-    records = LD.ledger_records(outcomes, items, run_ts)
+    records = LD.ledger_records(outcomes, items, run_ts, complete_as=complete_as)
     staged = f"{ledger_path}.records-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
     records.write.mode("errorifexists").parquet(staged)
     appended = read_ledger_rows(spark, staged)

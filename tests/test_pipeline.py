@@ -16,6 +16,7 @@ import zipfile
 import pytest
 
 from harvestline.plans.ingest import ingest
+from harvestline.schemas import OBJECT_INVENTORY
 from harvestline.sources.ledger_store import read_ledger_rows
 from harvestline.sources.transport import DirectoryTransport, Response, url_digest
 
@@ -193,3 +194,16 @@ def test_fetch_pages_retries_only_transient_failures(spark, site):
     assert got["ok"].status == 200 and got["ok"].html == "<a href='x'>é</a>" and got["ok"].attempts == 1
     assert got["down"].status == 503 and got["down"].html is None and got["down"].attempts == 3
     assert got["gone"].status == 404 and got["gone"].attempts == 1
+
+
+def test_overwriting_run_records_replaced_files(spark, site):
+    site.serve(f"{H}/a.csv", body=b"x;y\r\n1;2\r\n")
+    links = [(f"{H}/a.csv", "A")]
+    site.run(spark, links)
+    site.serve(f"{H}/a.csv", body=b"x;y\r\n3;4\r\n")
+    held = [("bronze/inep/ds/a.csv", 10, "old", "0" * 64, dt.datetime(2026, 1, 1), "STANDARD")]
+    inventory = spark.createDataFrame(held, OBJECT_INVENTORY)
+    again = site.run(spark, [(f"{H}/a.csv", "A, corrected")], inventory=inventory, on_exists="overwrite")
+    assert again[f"{H}/a.csv"].outcome == "landed"
+    assert site.landed("a.csv") == b"x;y\r\n3;4\r\n"
+    assert site.run(spark, [(f"{H}/a.csv", "A, corrected")])[f"{H}/a.csv"].outcome == "skipped"
