@@ -31,9 +31,16 @@ def _row_key() -> list[Column]:
     return [F.xxhash64("doc_id", "text").alias("doc_a"), F.xxhash64("text", F.lit(1), "doc_id").alias("doc_b")]
 
 
+def _place() -> Column:
+    """Where a line stands in the corpus; sorts in corpus order."""
+    return F.struct("doc_id", *DOC, "line_no").alias("place")
+
+
 def corpus_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, doc_a, doc_b, line_no, words, line``: every line with a word, in lower case, and its hash."""
-    split = docs.select("doc_id", *_row_key(), F.posexplode(F.split(F.lower("text"), "\n")).alias("line_no", "words"))
+    # Keys are taken before the lines are laid out, so that a long text is hashed once and not once a line.
+    cut = docs.select("doc_id", *_row_key(), F.split(F.lower("text"), "\n").alias("cut"))
+    split = cut.select("doc_id", *DOC, F.posexplode_outer("cut").alias("line_no", "words"))
     return split.where(F.col("words").rlike(r"\S")).withColumn("line", F.xxhash64("words"))
 
 
@@ -45,11 +52,12 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 def _shingles(words: Column | str) -> Column:
     """Hashes of a line's distinct runs of words; the whole line if it is shorter than a run."""
 
-    def runs(cut: Column) -> Column:
-        last = F.greatest(F.size(cut) - SHINGLE + 1, F.lit(1))
-        return F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice(cut, i, SHINGLE)))
+    def runs(hashes: Column) -> Column:
+        starts = F.slice(hashes, F.lit(1), F.greatest(F.size(hashes) - SHINGLE + 1, F.lit(1)))
+        return F.transform(starts, lambda h, i: F.xxhash64(h, *[F.get(hashes, i + k) for k in range(1, SHINGLE)]))
 
-    return F.array_distinct(_once(F.array_remove(F.split(words, r"\s+"), ""), runs))
+    hashes = F.transform(F.array_remove(F.split(words, r"\s+"), ""), lambda w: F.xxhash64(w))
+    return F.array_distinct(_once(hashes, runs))
 
 
 def _bucket(run: Column) -> Column:
@@ -65,29 +73,54 @@ def _rarity_levels(lines: DataFrame) -> Column:
     return F.split(F.lit(",".join(levels)), ",").cast("array<tinyint>")
 
 
-def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Pairs ``a < b`` of different lines (``line``, ``words``; one row each) that resemble each other."""
+def _prefixes(lines: DataFrame, similarity: float) -> DataFrame:
+    """``line, place, size, runs``: how many runs each line has, and the rarest ones, one of which any similar line shares."""
     levels = _rarity_levels(lines)
     ranked = F.sort_array(F.transform(
         _shingles("words"),
         lambda r: F.shiftleft(F.get(levels, _bucket(r).cast("int")).cast("bigint"), 56).bitwiseOR(F.shiftrightunsigned(r, 8)),
     ))
-    runs = lines.select("line", ranked.alias("runs")).withColumn("size", F.size("runs"))
-    prefix = (F.col("size") - F.ceil(similarity * F.col("size") - 1e-9) + 1).cast("int")
-    postings = runs.select("line", "size", F.posexplode(F.slice("runs", F.lit(1), prefix)).alias("at", "run"))
-    x, y = postings.alias("x"), postings.alias("y")
+    length = (F.col("size") - F.ceil(similarity * F.col("size") - 1e-9) + 1).cast("int")
+    sized = lines.select("line", _place(), ranked.alias("runs")).withColumn("size", F.size("runs"))
+    return sized.select("line", "place", "size", F.slice("runs", F.lit(1), length).alias("runs"))
+
+
+def _candidates(later: DataFrame, earlier: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a, b`` of lines, ``b`` the earlier one, that share a run and pass the length and positional filters."""
+    x, y = later.alias("x"), earlier.alias("y")
     # Seen from the first run two lines share, they can share no more than what is left of either.
     left = F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at"))
     needed = similarity / (1 + similarity) * (F.col("x.size") + F.col("y.size")) - 1e-9
     length = F.least("x.size", "y.size") >= similarity * F.greatest("x.size", "y.size") - 1e-9
-    met = (F.col("x.run") == F.col("y.run")) & (F.col("x.line") < F.col("y.line")) & length & (left >= needed)
-    pairs = x.join(y, met).select(F.col("x.line").alias("a"), F.col("y.line").alias("b")).distinct().checkpoint()
+    met = (F.col("x.run") == F.col("y.run")) & (F.col("x.place") > F.col("y.place")) & length & (left >= needed)
+    return x.join(y, met).select(F.col("x.line").alias("a"), F.col("y.line").alias("b")).distinct().checkpoint()
+
+
+def _confirmed(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """``line``: the later lines of ``pairs`` whose whole sets of runs are similar enough."""
     named = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    sets = lines.join(checked_broadcast(named, row_bytes=32), "line").select("line", _shingles("words").alias("runs")).checkpoint()
+    sets = lines.join(checked_broadcast(named, row_bytes=32), "line").select("line", _shingles("words").alias("runs"))
+    sets = sets.dropDuplicates(["line"]).checkpoint()
     both = pairs.join(sets.toDF("a", "a_runs"), "a").join(sets.toDF("b", "b_runs"), "b")
     common = F.size(F.array_intersect("a_runs", "b_runs"))
     total = F.size("a_runs") + F.size("b_runs") - common
-    return both.where(common >= similarity * total - 1e-9).select("a", "b")
+    return both.where(common >= similarity * total - 1e-9).select(F.col("a").alias("line")).distinct().checkpoint()
+
+
+def resembling_lines(lines: DataFrame, prefixes: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``line``: the lines that resemble an earlier one.
+
+    Each line is first compared with the earliest line of every run it shares,
+    which settles most of a large group of near copies without pairing its
+    members. Only lines still open are then compared with all earlier ones.
+    """
+    postings = prefixes.select("line", "place", "size", F.posexplode("runs").alias("at", "run"))
+    met = postings.groupBy("run").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high")
+    shared = postings.join(checked_broadcast(met.select("run"), row_bytes=32), "run").checkpoint()
+    earliest = shared.groupBy("run").agg(F.min(F.struct("place", "line", "size", "at")).alias("y")).select("run", "y.*")
+    settled = _confirmed(_candidates(shared, earliest, similarity), lines, similarity)
+    still_open = shared.join(settled, "line", "left_anti")
+    return settled.unionByName(_confirmed(_candidates(still_open, shared, similarity), lines, similarity))
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -97,19 +130,15 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     one stays. Lines are ordered by ``doc_id`` (NULL first), then by text hash.
     """
     lines = corpus_lines(docs)
-    place = F.struct("doc_id", *DOC, "line_no").alias("place")
-    places = lines.select("line", place)
-    firsts = places.groupBy("line").agg(F.min("place").alias("first")).checkpoint()
-    copies = places.join(firsts, "line").where(~F.col("place").eqNullSafe(F.col("first"))).select("place.*").select(*DOC, "line_no")
-    copies = copies.groupBy(*DOC).agg(F.collect_set("line_no").alias("copies")).checkpoint()
-    distinct = lines.join(checked_broadcast(copies, row_bytes=512), DOC, "left").where(
-        F.col("copies").isNull() | ~F.array_contains("copies", F.col("line_no"))
-    ).select("line", "words")
-    pairs = similar_lines(distinct, similarity)
-    both = pairs.join(firsts.toDF("a", "a_first"), "a").join(firsts.toDF("b", "b_first"), "b")
-    later = both.select(F.greatest("a_first", "b_first").alias("place")).distinct().select("place.doc_a", "place.doc_b", "place.line_no")
-    every = copies.select(*DOC, F.explode("copies").alias("line_no")).unionByName(later)
-    return every.groupBy(*DOC).agg(F.collect_set("line_no").alias("removed"))
+    firsts = lines.groupBy("line").agg(F.min(_place()).alias("place")).select("line", "place.*").checkpoint()
+    at = [*DOC, "line_no"]
+    copies = lines.select(*at).join(firsts.select(*at), at, "left_anti").checkpoint()
+    marked = checked_broadcast(copies.distinct(), row_bytes=64)
+    prefixes = _prefixes(lines, similarity).join(
+        marked, [F.col(f"place.{c}") == marked[c] for c in at], "left_anti"
+    ).checkpoint()
+    later = firsts.join(resembling_lines(lines, prefixes, similarity), "line").select(*at)
+    return copies.unionByName(later).groupBy(*DOC).agg(F.collect_set("line_no").alias("removed"))
 
 
 def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
