@@ -71,6 +71,19 @@ def test_later_similar_lines_go(spark):
     assert line_dedup.remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_line_goes_that_resembles_its_neighbour_but_not_the_first_of_the_group(spark):
+    words = [f"w{i}" for i in range(64)]
+    # Each line differs from the one before it in two more words, so only near neighbours resemble each other.
+    chain = [" ".join(f"{w}c" if i < 2 * step else w for i, w in enumerate(words)) for step in range(8)]
+    docs = spark.createDataFrame(list(enumerate(chain)), "doc_id bigint, text string")
+
+    sets = [_runs(line) for line in chain]
+    want = {b for a, b in combinations(range(8), 2) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    got = line_dedup.remove_repeated_lines(docs).where("emptied").select("row.doc_id").collect()
+    assert {r["doc_id"] for r in got} == want
+    assert len(sets[0] & sets[7]) < 0.8 * len(sets[0] | sets[7]) and 7 in want
+
+
 def test_index_meets_every_pair_with_four_shared_bytes():
     assert all(any(set(s) <= set(c) for s in simhash.index_positions(4)) for c in combinations(range(8), 4))
 
