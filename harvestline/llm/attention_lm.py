@@ -168,15 +168,15 @@ def fit(ids: np.ndarray, sizes: np.ndarray, counts: np.ndarray, end: int, steps:
     return model
 
 
-def _subwords(encoder, texts: list[list[str]], end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Subwords of texts given as words, in a row, each text closed by the end mark; how many each text and each token has."""
+def _subwords(encoder, texts: list[list[str]], end: int) -> tuple[np.ndarray, np.ndarray]:
+    """Subwords of texts given as words, in a row, each text closed by the end mark, and how many each text has."""
     flat = [" " + w for words in texts for w in words]
     ids, sizes = encoder.encode_words(flat)
     counts = np.fromiter(map(len, texts), np.int64, len(texts))
     sums = np.concatenate([[0], np.cumsum(sizes)])
     ends = np.cumsum(counts)
     own = sums[ends] - sums[ends - counts]
-    return np.insert(ids.astype(np.int64), np.cumsum(own), end), own + 1, np.insert(sizes, ends, 1)
+    return np.insert(ids.astype(np.int64), np.cumsum(own), end), own + 1
 
 
 def _words(text: bytes) -> list[str]:
@@ -189,7 +189,8 @@ def score_texts(docs: DataFrame, tokenizer_path: str, held_out_fold: int = 1) ->
     Tokens are words in lower case and an end token per text. Returns
     ``doc_id, held_out, n_tokens, n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (log10 probability by smoothed word
-    counts) and ``score`` (by the attention model). A NULL text is empty and
+    counts) and ``score`` (the sum of the attention model's log10 probabilities of
+    all subwords and the end mark). A NULL text is empty and
     has only the end token; repeated rows agree; an empty table gives an empty
     result. Words are matched by 64-bit hashes.
     """
@@ -222,11 +223,9 @@ def score_texts(docs: DataFrame, tokenizer_path: str, held_out_fold: int = 1) ->
     chosen = training.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(FITTING_DOCS).distinct()
     sample = training.join(F.broadcast(chosen), "doc_id").orderBy("doc_id")
     texts = [_words(r["text"].encode()) for r in sample.select("text").toLocalIterator()]
-    ids, sizes, _ = _subwords(encoder, texts, end)
+    ids, sizes = _subwords(encoder, texts, end)
     model = spark.sparkContext.broadcast(fit(ids, sizes, subwords, end))
-    # Words seen once stand for the words never seen, so they are spelled.
     common = {r["word"]: r["c"] for r in counts.where("c > 1").orderBy(F.desc("c"), "word").limit(COMMON_WORDS).collect()}
-    left_over = max(1 - (sum(common.values()) + n_docs) / max(total, 1), 1 / (total + 2))
     common = spark.sparkContext.broadcast(common)
 
     def prepare():
@@ -243,19 +242,13 @@ def score_texts(docs: DataFrame, tokenizer_path: str, held_out_fold: int = 1) ->
             rare = np.flatnonzero(seen == 0)
             hashes = np.array([digest(flat[i].encode(), 42) for i in rare], np.uint64).view(np.int64)
             cut = np.searchsorted(rare, np.concatenate([[0], ends])).astype(np.int32)
-            targets, own, each = _subwords(encoder, texts, end)
-            spelled = np.concatenate([[0.0], np.cumsum(model.value.scores(targets, own, end))])
-            closed = np.cumsum(each)
-            spelled = np.clip(spelled[closed] - spelled[closed - each], -300, 0)
-            # Common words have their share of the training text; what is left goes to spelled words.
-            share = np.insert(seen, ends, n_docs) / max(total, 1)
-            tokens = np.concatenate([[0.0], np.cumsum(np.log10(share + left_over * 10**spelled))])
-            last = np.cumsum(sizes + 1)
+            targets, own = _subwords(encoder, texts, end)
+            subwords = model.value.scores(targets, own, end)
             return {
                 "n_words": sizes,
                 "common_score": sums[ends] - sums[ends - sizes],
                 "rare": pa.ListArray.from_arrays(pa.array(cut), pa.array(hashes)),
-                "score": tokens[last] - tokens[last - sizes - 1],
+                "score": np.add.reduceat(subwords, np.cumsum(own) - own),
             }
 
         return score
