@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 SLICE_BYTES = 4 << 20
 
 
-def slices(batches: Iterator[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in order, cut so that a slice's ``text`` column stays near ``limit`` bytes.
+def slices(batches: Iterator[pa.RecordBatch], limit: int = SLICE_BYTES, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in order, cut so that a slice's ``column`` stays near ``limit`` bytes.
 
     A single longer text makes a slice of its own; texts are never cut.
     """
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_pylist()
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
         begin, held = 0, 0
         for row, size in enumerate(sizes):
             if held and held + size > limit:

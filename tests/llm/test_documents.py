@@ -145,7 +145,7 @@ def test_quality_rules_on_odd_rows(docs):
 
 def test_attention_gradient_follows_the_loss():
     rng = np.random.default_rng(0)
-    model = attention_lm.fit(np.arange(50) % 9, np.array([20, 30]), np.ones(10), 9, steps=1)
+    model = attention_lm.starting_model(np.arange(10), np.ones(10), np.ones((64, 64)))
     classes, wanted = rng.integers(0, 64, (2, 32)), rng.integers(0, 64, (2, 16))
     known, asked = np.ones((2, 32), bool), np.ones((2, 16), bool)
     model.tables = {n: a.astype(np.float64) for n, a in model.tables.items()}

@@ -6,6 +6,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from harvestline.llm import attention_lm
 
@@ -31,3 +32,22 @@ def test_score_depends_on_the_order_of_common_words(spark, tokenizer):
     texts = {i: " ".join((CHAIN * 5)[i % 15:][:60]) for i in range(300)}
     got = _scores(spark, tokenizer, texts | {1000: " ".join(CHAIN * 4), 1001: " ".join(shuffled)})
     assert got[1000] - got[1001] > 60
+
+
+def test_weights_come_from_every_text_outside_the_fold(spark, tokenizer):
+    # Backward chains stand only in texts whose ids have the greater hashes, where a sample by hash does not reach.
+    ids = [r["id"] for r in spark.range(6000).orderBy(F.xxhash64("id")).collect()]
+    texts = {i: " ".join((CHAIN if n < 2500 else CHAIN[::-1]) * 5) for n, i in enumerate(ids)}
+    shuffled = CHAIN * 4
+    random.Random(0).shuffle(shuffled)
+    got = _scores(spark, tokenizer, texts | {10_000: " ".join(CHAIN[::-1] * 4), 10_001: " ".join(shuffled)})
+    assert got[10_000] - got[10_001] > 40
+
+
+def test_empty_and_repeated_rows(spark, tokenizer):
+    rows = [(1, None), (2, ""), (3, "red cat"), (3, "red cat"), (None, "old door")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = attention_lm.score_texts(docs, tokenizer).collect()
+    assert len(got) == 5 and all(r["score"] < 0 for r in got)
+    assert len({r["score"] for r in got if r["doc_id"] == 3}) == 1
+    assert attention_lm.score_texts(docs.limit(0), tokenizer).count() == 0
