@@ -18,6 +18,7 @@ import hashlib
 import io
 import zipfile
 from collections.abc import Iterator, Sequence
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -36,9 +37,12 @@ from harvestline.functions.paths import base_name, route_format
 from harvestline.operators.common import checked_broadcast, spread
 from harvestline.schemas import arrow_schema
 
-# Decompressed size above which an entry is reported instead of read: a guard
-# against archive bombs, and below Arrow's 2 GiB limit for one binary value.
-MAX_MEMBER_BYTES = 1 << 30
+# Decompressed size above which an entry's bytes cannot be a column's value: a
+# Spark row holds less than 2 GiB, of which 1 MiB is left to the other columns.
+MAX_MEMBER_BYTES = (1 << 31) - (1 << 20)
+
+# Bytes of an entry held at once while it is hashed or written.
+CHUNK_BYTES = 8 << 20
 
 # Rows of decompressed output gathered before a batch is handed back to Spark.
 OUTPUT_BATCH_BYTES = 64 << 20
@@ -207,7 +211,23 @@ def _lister(keys: Sequence[str], schema: T.StructType):
     return run
 
 
-def _exploder(keys: Sequence[str], body_col: str, schema: T.StructType, filtered: bool, max_bytes: int, digest: bool):
+def chunks(stream: BinaryIO) -> Iterator[bytes]:
+    """The rest of a stream in pieces of bounded size."""
+    while chunk := stream.read(CHUNK_BYTES):
+        yield chunk
+
+
+def stream_digest(stream: BinaryIO) -> tuple[int, str]:
+    """Length and SHA-256 of the rest of a stream of any length."""
+    size, digest = 0, hashlib.sha256()
+    for chunk in chunks(stream):
+        size += len(chunk)
+        digest.update(chunk)
+    return size, digest.hexdigest()
+
+
+def _exploder(keys: Sequence[str], body_col: str, schema: T.StructType, filtered: bool, max_bytes: int | None):
+    """Rows of entries: their bytes up to ``max_bytes``, or their sizes and digests when that is None."""
     arrow = arrow_schema(schema)
     entry_names = [f.name for f in schema.fields][len(keys):]
 
@@ -221,40 +241,48 @@ def _exploder(keys: Sequence[str], body_col: str, schema: T.StructType, filtered
             for i in range(batch.num_rows):
                 key_vals = [cols[k][i] for k in keys]
                 positions = set(wanted[i] or ()) if filtered else None
-                try:
-                    zf = _open(bodies[i].as_py())
-                except Exception as err:
-                    zf = None
-                    rows = [(None,) * (len(entry_names) - 1) + (_error_text(err),)]
-                if zf is not None:
-                    rows = []
-                    with zf:
-                        for pos, info in enumerate(zf.infolist()):
-                            if positions is not None and pos not in positions:
-                                continue
-                            data, error = _read_member(zf, info, max_bytes)
-                            if digest:
-                                sha = hashlib.sha256(data).hexdigest() if data is not None else None
-                                size = len(data) if data is not None else info.file_size
-                                rows.append((pos, info.filename, size, sha, error))
-                            else:
-                                rows.append((pos, info.filename, data, error))
-                                held += len(data or b"")
-                for row in rows:
+                for row in _entries(bodies[i].as_py(), positions, max_bytes, len(entry_names)):
+                    size = 0 if max_bytes is None else len(row[2] or b"")
+                    if held and held + size > OUTPUT_BATCH_BYTES:
+                        yield pa.RecordBatch.from_pydict(out, schema=arrow)
+                        out = {f.name: [] for f in schema.fields}
+                        held = 0
+                    held += size
                     for k, v in zip(keys, key_vals):
                         out[k].append(v)
                     for name, v in zip(entry_names, row):
                         out[name].append(v)
-                if held >= OUTPUT_BATCH_BYTES:
-                    yield pa.RecordBatch.from_pydict(out, schema=arrow)
-                    out = {f.name: [] for f in schema.fields}
-                    held = 0
         if out[schema.fields[0].name]:
             yield pa.RecordBatch.from_pydict(out, schema=arrow)
 
     return run
 
 
+def _entries(body: bytes | None, positions: set[int] | None, max_bytes: int | None, width: int) -> Iterator[tuple]:
+    """The wanted entries of one archive, or one row of ``width`` values that ends with why it is unreadable."""
+    try:
+        zf = _open(body)
+    except Exception as err:
+        yield (None,) * (width - 1) + (_error_text(err),)
+        return
+    with zf:
+        for pos, info in enumerate(zf.infolist()):
+            if positions is not None and pos not in positions:
+                continue
+            if max_bytes is None:
+                yield pos, info.filename, *_digest_member(zf, info)
+            else:
+                yield pos, info.filename, *_read_member(zf, info, max_bytes)
+
+
+def _digest_member(zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> tuple[int, str | None, str | None]:
+    try:
+        with zf.open(info) as fh:
+            return *stream_digest(fh), None
+    except Exception as err:
+        return info.file_size, None, _error_text(err)
+
+
 def _read_member(zf: zipfile.ZipFile, info: zipfile.ZipInfo, max_bytes: int) -> tuple[bytes | None, str | None]:
     if info.file_size > max_bytes:
         return None, f"too_large: {info.file_size} bytes"
@@ -299,12 +327,13 @@ def explode_archives(
     """Decompress entries into rows of bytes: ``keys + (member_pos, member, content, error)``.
 
     One level only: a nested archive comes back as bytes. A folder gives empty
-    content; an entry that fails to decompress or to verify its CRC gets NULL
-    content and an error; an unreadable archive gives one error row.
+    content; an entry that fails to decompress or to verify its CRC, or is too
+    large for a binary value, gets NULL content and an error; an unreadable
+    archive gives one error row.
     ``keep_positions`` names an array column of entry positions to decompress
     (the rest are skipped), so callers filter names before paying for bytes.
     """
-    return _decompress(archives, keys, body_col, keep_positions, max_member_bytes, digest=False)
+    return _decompress(archives, keys, body_col, keep_positions, _EXPLODE_FIELDS, max_member_bytes)
 
 
 def member_digests(
@@ -312,21 +341,20 @@ def member_digests(
     keys: Sequence[str] = ("response_id", "url"),
     body_col: str = "body",
     keep_positions: str | None = None,
-    max_member_bytes: int = MAX_MEMBER_BYTES,
 ) -> DataFrame:
     """Like ``explode_archives`` but returns each entry's size and SHA-256 instead of its bytes.
 
-    The bytes are hashed inside the Python stage, so only 64 hex characters
-    per entry travel back to the JVM.
+    The bytes are hashed piece by piece inside the Python stage, so entries
+    may have any size and only 64 hex characters per entry travel back to the JVM.
     """
-    return _decompress(archives, keys, body_col, keep_positions, max_member_bytes, digest=True)
+    return _decompress(archives, keys, body_col, keep_positions, _DIGEST_FIELDS, None)
 
 
-def _decompress(archives, keys, body_col, keep_positions, max_member_bytes, digest):
+def _decompress(archives, keys, body_col, keep_positions, fields, max_bytes):
     keys = list(keys)
-    schema = _out_schema(archives, keys, _DIGEST_FIELDS if digest else _EXPLODE_FIELDS)
+    schema = _out_schema(archives, keys, fields)
     cols = [*keys, body_col] + ([F.col(keep_positions).alias("__keep")] if keep_positions else [])
-    fn = _exploder(keys, body_col, schema, keep_positions is not None, max_member_bytes, digest)
+    fn = _exploder(keys, body_col, schema, keep_positions is not None, max_bytes)
     return spread(archives.select(*cols)).mapInArrow(fn, schema)
 
 

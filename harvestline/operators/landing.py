@@ -18,11 +18,12 @@ The flow is metadata first, bytes last:
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import io
 import uuid
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -153,31 +154,30 @@ def _existing_digest(filesystem, path: str) -> str | None:
     info = filesystem.get_file_info(path)
     if info.type != pafs.FileType.File:
         return None
-    h = hashlib.sha256()
     with filesystem.open_input_stream(path) as fh:
-        while chunk := fh.read(8 << 20):
-            h.update(chunk)
-    return h.hexdigest()
+        return A.stream_digest(fh)[1]
 
 
-def _put(filesystem, path: str, data: bytes, overwrite: bool) -> tuple[str, int | None, str | None, str | None]:
-    """Write ``data`` at ``path`` through a temporary name; return (written, size, sha256, error)."""
-    want = hashlib.sha256(data).hexdigest()
+def _put(filesystem, path: str, source: Callable[[], BinaryIO], overwrite: bool) -> tuple[str, int | None, str | None, str | None]:
+    """Copy what ``source`` opens to ``path`` through a temporary name; return (written, size, sha256, error)."""
+    with source() as data:
+        size, want = A.stream_digest(data)
     have = _existing_digest(filesystem, path)
     if have == want:
-        return "identical", len(data), want, None
+        return "identical", size, want, None
     if have is not None and not overwrite:
         return "conflict", None, have, None
     parent = path.rsplit("/", 1)[0]
     filesystem.create_dir(parent, recursive=True)
     tmp = f"{parent}/.{uuid.uuid4().hex}.part"
-    with filesystem.open_output_stream(tmp) as out:
-        out.write(data)
+    with source() as data, filesystem.open_output_stream(tmp) as out:
+        for chunk in A.chunks(data):
+            out.write(chunk)
     filesystem.move(tmp, path)
     got = _existing_digest(filesystem, path)
     if got != want:
         return "failed", None, got, "verification failed: stored bytes differ"
-    return "written", len(data), got, None
+    return "written", size, got, None
 
 
 def _writer(root: str, overwrite: bool):
@@ -198,12 +198,12 @@ def _writer(root: str, overwrite: bool):
                     pos, key = target["member_pos"], target["object_key"]
                     try:
                         if pos is None:
-                            data = body
+                            source = partial(io.BytesIO, body)
                         else:
                             if archive is None:
                                 archive = zipfile.ZipFile(io.BytesIO(body))
-                            data = archive.read(archive.infolist()[pos])
-                        result = _put(filesystem, f"{base}/{key}", data, overwrite)
+                            source = partial(archive.open, archive.infolist()[pos])
+                        result = _put(filesystem, f"{base}/{key}", source, overwrite)
                     except Exception as err:
                         result = ("failed", None, None, f"{type(err).__name__}: {err}")
                     for name, v in zip(arrow.names, (ids[i], pos, key) + result):
