@@ -36,7 +36,7 @@ MARKS = 128
 ROUNDS = 4
 # Subwords a task learns from, at least, if there are so many; fewer in all are gone through repeatedly.
 TASK_SUBWORDS = 2_000_000
-# Most frequent words whose counts every task holds; others are looked up by a join.
+# Most frequent words whose counts every task holds for the base score; others are looked up by a join.
 COMMON_WORDS = 100_000
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"

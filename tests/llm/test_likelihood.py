@@ -51,3 +51,15 @@ def test_empty_and_repeated_rows(spark, tokenizer):
     assert len(got) == 5 and all(r["score"] < 0 for r in got)
     assert len({r["score"] for r in got if r["doc_id"] == 3}) == 1
     assert attention_lm.score_texts(docs.limit(0), tokenizer).count() == 0
+
+
+def test_scores_do_not_depend_on_the_size_of_the_word_table(spark, tokenizer, monkeypatch):
+    docs = spark.createDataFrame([(i, " ".join((CHAIN * 5)[i % 15:][:60])) for i in range(100)], "doc_id bigint, text string")
+
+    def scores() -> list[float]:
+        rows = attention_lm.score_texts(docs, tokenizer).orderBy("doc_id").collect()
+        return [x for r in rows for x in (r["score"], r["base_score"])]
+
+    whole = scores()
+    monkeypatch.setattr(attention_lm, "COMMON_WORDS", 3)
+    assert scores() == pytest.approx(whole, rel=1e-6)
