@@ -63,3 +63,10 @@ def test_scores_do_not_depend_on_the_size_of_the_word_table(spark, tokenizer, mo
     whole = scores()
     monkeypatch.setattr(attention_lm, "COMMON_WORDS", 3)
     assert scores() == pytest.approx(whole, rel=1e-6)
+
+
+def test_long_unbroken_strings_cost_their_whole_length(spark, tokenizer):
+    draw = random.Random(1)
+    string = "".join(draw.choice("bcdfghjklmnpqrstvwxz") for _ in range(2000))
+    got = _scores(spark, tokenizer, {1: string, 2: string * 2, 3: "red cat"})
+    assert got[2] < 1.8 * got[1] < -1000
