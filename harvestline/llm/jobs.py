@@ -14,6 +14,8 @@ from harvestline.llm import line_dedup as LD
 from harvestline.llm import line_labels as LL
 from harvestline.llm import packing as P
 from harvestline.llm import quality as Q
+from harvestline.llm import repeated_passages as RP
+from harvestline.llm import resampling as RS
 from harvestline.llm import simhash as SH
 from harvestline.llm import token_counts as TC
 from harvestline.llm import token_files as TF
@@ -94,3 +96,13 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
 def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probability of every document by word counts and by the attention model; fold 1 is held out."""
     return LM.score_texts(_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw a tenth of the documents, those that use words as the benchmark does first."""
+    return RS.draw_like_target(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), percent=10, seed=2024)
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats 100 bytes or more of earlier text, and the digest of the rest."""
+    return RP.remove_repeated_passages(_table(spark, tables_dir, "documents"), length=100)
