@@ -36,7 +36,7 @@ from harvestline.operators.common import checked_broadcast
 
 SEED_BYTES = 32
 # Text whose names and stretches are compared in one place, and suffixes sorted at once.
-GROUP_BYTES = 64 << 20
+GROUP_BYTES = 32 << 20
 SORT_BYTES = 2 << 20
 COMMON = 100_000
 _BASE, _MIX = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
@@ -196,8 +196,7 @@ def _first_of_kind(text: bytes, sizes: np.ndarray, places: np.ndarray, length: i
     ends = np.cumsum(sizes)
     offset = np.repeat(places - (ends - sizes), sizes)
     whole = np.arange(len(data)) <= np.repeat(ends - length, sizes)
-    order = suffix_array(data, length)
-    order = order[whole[order]]
+    order = suffix_array(data, length, whole)
     same = common_prefixes(data, order, length) >= length
     starts = np.flatnonzero(~same)
     at = order + offset[order]

@@ -50,12 +50,19 @@ def rising(text: np.ndarray) -> np.ndarray:
     return np.repeat(up, np.diff(ends, prepend=-1))
 
 
-def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
-    """Start positions of all suffixes of ``text`` (bytes), ordered by their first ``depth`` bytes at least."""
+def suffix_array(text: np.ndarray, depth: int, wanted: np.ndarray | None = None) -> np.ndarray:
+    """Start positions of the suffixes of ``text`` (bytes), ordered by their first ``depth`` bytes at least.
+
+    ``wanted`` marks the positions to be sorted (default: all).
+    """
     if not len(text):
         return np.zeros(0, np.int64)
     up = rising(text)
-    direct = _sorted_to_depth(_word_view(text, depth), np.flatnonzero(up), depth)
+    direct = np.flatnonzero(up)
+    if wanted is not None:
+        # A rising suffix places those back to the rising one before it; it is sorted if any of them is wanted.
+        direct = direct[np.diff(np.cumsum(wanted)[direct], prepend=0) > 0]
+    direct = _sorted_to_depth(_word_view(text, depth), direct, depth)
     cuts = np.searchsorted(text[direct], np.arange(257))
     induced: list[list[np.ndarray]] = [[] for _ in range(256)]
     induced[text[-1]].append(np.array([len(text) - 1]))  # its successor is empty and comes first
@@ -78,7 +85,8 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
         starts = np.flatnonzero(np.diff(first, prepend=-1)) if len(first) else []
         for part in np.split(before, starts[1:]) if len(first) else []:
             induced[text[part[0]]].append(part)
-    return np.concatenate(out)
+    order = np.concatenate(out)
+    return order if wanted is None else order[wanted[order]]
 
 
 def common_prefixes(text: np.ndarray, order: np.ndarray, depth: int) -> np.ndarray:

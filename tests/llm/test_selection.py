@@ -108,6 +108,8 @@ def test_suffixes_are_sorted_and_prefixes_measured():
         data = text.tobytes()
         want = sorted(range(len(data)), key=lambda i: data[i:])
         assert suffixes.suffix_array(text, 100).tolist() == want
+        some = rng.random(len(data)) < 0.3
+        assert suffixes.suffix_array(text, 100, some).tolist() == [i for i in want if some[i]]
         shared = [next((k for k, (x, y) in enumerate(zip(data[a:], data[b:])) if x != y), len(data) - max(a, b)) for a, b in zip(want, want[1:])]
         assert suffixes.common_prefixes(text, np.array(want), 100).tolist() == [0, *shared]
 
