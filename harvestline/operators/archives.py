@@ -75,42 +75,51 @@ def _error_text(err: BaseException) -> str:
     return f"{type(err).__name__}: {err}"
 
 
-_END = b"PK\x05\x06"
-_ZIP64_LOCATOR = b"PK\x06\x07"
-_MAX_TAIL = 22 + 0xFFFF
-
-
-def check_complete(body: bytes, size: int | None = None) -> None:
-    """Raise ``BadZipFile`` unless the body ends with its own end-of-archive record.
-
-    ``body`` is the whole body, or its last bytes when ``size`` gives the
-    whole length. ``zipfile`` alone also accepts a body whose real end was cut
-    off when an archive stored inside it still carries an end record; it
-    would then list the inner archive as if it were the outer one. A complete
-    archive ends with its end record (plus its comment), and its central
-    directory ends exactly where that record starts.
+_LOCAL_HEADER = b"PK\x03\x04"
+_LOCAL_HEADER_BYTES = 30
+_MAX_HEADER = _LOCAL_HEADER_BYTES + 2 * 0xFFFF
+
+
+def _enclosing_entry(before: bytes) -> bool:
+    """Whether ``before``, the bytes that precede an archive, end with the header of an entry that holds it."""
+    at = before.rfind(_LOCAL_HEADER)
+    while at >= 0:
+        header = before[at : at + _LOCAL_HEADER_BYTES]
+        if len(header) == _LOCAL_HEADER_BYTES:
+            names = int.from_bytes(header[26:28], "little") + int.from_bytes(header[28:30], "little")
+            holds_data = header[18:22] != bytes(4) or header[6] & 8
+            if at + _LOCAL_HEADER_BYTES + names == len(before) and holds_data:
+                return True
+        at = before.rfind(_LOCAL_HEADER, 0, at)
+    return False
+
+
+def open_archive(source: BinaryIO) -> zipfile.ZipFile:
+    """Open a complete archive from a seekable stream; raise ``BadZipFile`` for anything else.
+
+    Bytes before or after the archive do no harm, such as a program that
+    unpacks it or a trailing line break. ``zipfile`` alone would also accept a
+    body whose end was cut off if an archive stored inside it is still whole,
+    and list that one instead. Such an archive begins right after the header of
+    the entry that holds it, which gives it away.
     """
-    n = len(body)
-    held_from = 0 if size is None else size - n
-    floor = max(0, n - _MAX_TAIL)
-    pos = body.rfind(_END, floor)
-    while pos >= 0 and pos + 22 + int.from_bytes(body[pos + 20 : pos + 22], "little") != n:
-        pos = body.rfind(_END, floor, pos)
-    if pos < 0:
-        raise zipfile.BadZipFile("no end-of-archive record at the end of the body")
-    if pos >= 20 and body[pos - 20 : pos - 16] == _ZIP64_LOCATOR:
-        return
-    size_cd = int.from_bytes(body[pos + 12 : pos + 16], "little")
-    offset_cd = int.from_bytes(body[pos + 16 : pos + 20], "little")
-    if offset_cd + size_cd != held_from + pos:
-        raise zipfile.BadZipFile("central directory does not end at the end record: truncated or embedded archive")
+    archive = zipfile.ZipFile(source)
+    start = min((info.header_offset for info in archive.infolist()), default=archive.start_dir)
+    if start > 0:
+        source.seek(max(0, start - _MAX_HEADER))
+        if _enclosing_entry(source.read(start - source.tell())):
+            raise zipfile.BadZipFile("cut off: only an archive stored inside this one is complete")
+    if archive.infolist():
+        source.seek(start)
+        if source.read(4) != _LOCAL_HEADER:
+            raise zipfile.BadZipFile("the directory does not match the entries")
+    return archive
 
 
 def _open(body: bytes | None) -> zipfile.ZipFile:
     if body is None:
         raise zipfile.BadZipFile("no body")
-    check_complete(body)
-    return zipfile.ZipFile(io.BytesIO(body))
+    return open_archive(io.BytesIO(body))
 
 
 class _TailView(io.RawIOBase):
@@ -154,17 +163,18 @@ class _TailView(io.RawIOBase):
 
 
 # Bytes kept before the central directory when only the end of a body is sent,
-# so the zip64 locator check just before the end record stays in range.
+# so that looking for a zip64 locator just before the end record stays in range.
 _DIRECTORY_MARGIN = 1024
 
 
 def directory_tail(body: Column) -> Column:
     """The end of ``body`` that holds its central directory, or the whole body.
 
-    When the last 22 bytes are an end-of-archive record without a comment,
-    the directory's offset is read from it and only the bytes from there on
+    When the last 22 bytes are an end-of-archive record without a comment and
+    the directory lies right before it, only the bytes from the directory on
     (plus a small margin) are kept; a listing needs nothing else. Anything
-    unusual (a comment, zip64, a damaged end) keeps the whole body. Done in
+    unusual (a comment, zip64, bytes before or after the archive, a damaged
+    end) keeps the whole body. Done in
     the JVM, so the bulk of large archives never crosses into Python.
     """
     n = F.length(body)
@@ -177,7 +187,7 @@ def directory_tail(body: Column) -> Column:
     offset_cd = le32(17)
     span = n - offset_cd + F.lit(_DIRECTORY_MARGIN)
     plain_end = (n >= 22) & (F.hex(F.substring(end, 1, 4)) == "504B0506") & (F.hex(F.substring(end, 21, 2)) == "0000")
-    use_tail = plain_end & (offset_cd < n) & (span < n)
+    use_tail = plain_end & (offset_cd + le32(13) == n - 22) & (span < n)
     return F.when(use_tail, body.substr(-span, span)).otherwise(body)
 
 
@@ -196,8 +206,8 @@ def _lister(keys: Sequence[str], schema: T.StructType):
                     tail = tails[i].as_py()
                     if tail is None:
                         raise zipfile.BadZipFile("no body")
-                    check_complete(tail, sizes[i])
-                    with zipfile.ZipFile(_TailView(tail, sizes[i])) as zf:
+                    held = _TailView(tail, sizes[i])
+                    with zipfile.ZipFile(held) if len(tail) < sizes[i] else open_archive(held) as zf:
                         entries = [(pos, info.filename, info.file_size, None) for pos, info in enumerate(zf.infolist())]
                 except Exception as err:
                     entries = [(None, None, None, _error_text(err))]

@@ -1,28 +1,38 @@
 """Fetching listing pages and data files on the executors.
 
-Both operators are ``mapInArrow`` stages over a table of URLs: each task
-fetches its rows one after another through a ``Transport``, so the number of
-partitions caps the number of concurrent requests to the publishers
-(``parallelism``). A failed fetch is retried ``retries`` times,
-``retry_delay`` seconds apart. File bodies stream to shared staging under a
-name derived from the URL, through a temporary name and a rename, so a
-retried or speculative task leaves one complete file. Only transient
-failures are retried (transport errors, 408/425/429 and 5xx): a 404 or 206
-will not change on the next attempt.
+Both operators are ``mapInArrow`` stages over a table of URLs. A task fetches
+its rows one after another through a ``Transport``, so the number of partitions
+caps the number of concurrent requests (``parallelism``); with ``queue`` all
+rows of one publisher's datasource share a task, and so no two of its files are
+requested at once. A failed fetch is tried again ``retries`` times, at least
+``retry_delay`` seconds apart; it waits at the back of the task's queue while
+other rows go on. Only transient failures are retried (transport errors,
+408/425/429 and 5xx): a 404 or 206 will not change on the next attempt.
+
+File bodies stream to shared staging under a name derived from the URL,
+through a temporary name and a rename, so a retried or speculative task leaves
+one complete file. A receipt beside it records the finished download. A task
+that runs again takes over every file that still matches its receipt and
+requests only the others.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import dataclasses
 import io
+import json
 import time
 import uuid
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from harvestline.operators.archives import stream_digest
 from harvestline.schemas import arrow_schema
 from harvestline.sources import storage
 from harvestline.sources.transport import Response, Transport, url_digest
@@ -67,14 +77,48 @@ def transient(status: int | None) -> bool:
     return status is None or status in (408, 425, 429) or status >= 500
 
 
-def _with_retries(fetch, retries: int, retry_delay: float) -> tuple[Response, int]:
-    attempt = 0
-    while True:
-        attempt += 1
-        result = fetch()
+def _in_turn(rows: list[dict], fetch: Callable[[dict], Response], retries: int, retry_delay: float) -> Iterator[tuple[dict, Response, int]]:
+    """Fetch rows one at a time; yield each with its last answer and the number of attempts."""
+    waiting = deque((0.0, row, 1) for row in rows)
+    while waiting:
+        due, row, attempt = waiting.popleft()
+        time.sleep(max(0.0, due - time.monotonic()))
+        result = fetch(row)
         if result.status == 200 or not transient(result.status) or attempt > retries:
-            return result, attempt
-        time.sleep(retry_delay)
+            yield row, result, attempt
+        else:
+            waiting.append((time.monotonic() + retry_delay, row, attempt + 1))
+
+
+def _finished(filesystem, body: str, receipt: str) -> Response | None:
+    """The answer that an earlier attempt of this task stored, if the staged file still matches it."""
+    from pyarrow import fs as pafs
+
+    if any(f.type != pafs.FileType.File for f in filesystem.get_file_info([body, receipt])):
+        return None
+    with filesystem.open_input_stream(receipt) as fh:
+        answer = Response(**json.loads(fh.read().decode("utf-8")))
+    with filesystem.open_input_stream(body) as fh:
+        return answer if stream_digest(fh) == (answer.size, answer.sha256) else None
+
+
+def _download(filesystem, base: str, url: str, transport: Transport) -> Response:
+    """One attempt to stage ``url``; only a complete file gets its final name and a receipt."""
+    name = f"{base}/{url_digest(url)}"
+    done = _finished(filesystem, f"{name}.body", f"{name}.json")
+    if done is not None:
+        return done
+    tmp = f"{base}/.{url_digest(url)}.{uuid.uuid4().hex}.part"
+    with filesystem.open_output_stream(tmp) as sink:
+        result = transport(url, sink)
+    if result.status != 200:
+        filesystem.delete_file(tmp)
+        return result
+    filesystem.move(tmp, f"{name}.body")
+    with filesystem.open_output_stream(f"{tmp}.json") as out:
+        out.write(json.dumps(dataclasses.asdict(result)).encode("utf-8"))
+    filesystem.move(f"{tmp}.json", f"{name}.json")
+    return result
 
 
 def _file_fetcher(schema: T.StructType, staging: str, transport: Transport, retries: int, retry_delay: float):
@@ -85,39 +129,32 @@ def _file_fetcher(schema: T.StructType, staging: str, transport: Transport, retr
         filesystem, base = storage.filesystem(staging)
         filesystem.create_dir(base, recursive=True)
         for batch in batches:
-            rows = batch.to_pylist()
-            out = {n: [] for n in names}
-            for row in rows:
-                url = row["url"]
-                final = f"{base}/{url_digest(url)}.body"
-
-                def attempt() -> Response:
-                    tmp = f"{base}/.{url_digest(url)}.{uuid.uuid4().hex}.part"
-                    with filesystem.open_output_stream(tmp) as sink:
-                        result = transport(url, sink)
-                    if result.status == 200:
-                        filesystem.move(tmp, final)
-                    else:
-                        filesystem.delete_file(tmp)
-                    return result
-
-                result, attempts = _with_retries(attempt, retries, retry_delay)
+            fetched = _in_turn(batch.to_pylist(), lambda row: _download(filesystem, base, row["url"], transport), retries, retry_delay)
+            for row, result, attempts in fetched:
+                ok = result.status == 200
                 row.update(
                     status=result.status,
                     final_url=result.final_url,
-                    path=final if result.status == 200 else None,
-                    size=result.size if result.status == 200 else None,
-                    sha256=result.sha256 if result.status == 200 else None,
+                    path=f"{staging.rstrip('/')}/{url_digest(row['url'])}.body" if ok else None,
+                    size=result.size if ok else None,
+                    sha256=result.sha256 if ok else None,
                     attempts=attempts,
                     error=result.error,
                 )
-                for n in names:
-                    out[n].append(row.get(n))
-            yield pa.RecordBatch.from_pydict(out, schema=arrow)
+                yield pa.RecordBatch.from_pylist([{n: row.get(n) for n in names}], schema=arrow)
 
     return run
 
 
+def _queued(links: DataFrame, queue: str, parallelism: int | None) -> DataFrame:
+    """``links`` with all rows of one ``queue`` value in one task, and up to ``parallelism`` tasks (default: one per value)."""
+    numbers = links.select(F.col(queue).alias("__queue")).distinct().withColumn("__number", F.row_number().over(Window.orderBy("__queue")) - 1)
+    numbers = numbers.checkpoint() if links.sparkSession.sparkContext.getCheckpointDir() else numbers.cache()
+    placed = links.join(F.broadcast(numbers), F.col(queue).eqNullSafe(F.col("__queue")))
+    tasks = min(max(numbers.count(), 1), parallelism or (1 << 31) - 1)
+    return placed.repartitionById(tasks, (F.col("__number") % tasks).cast("int")).drop("__queue", "__number")
+
+
 def fetch_files(
     links: DataFrame,
     staging: str,
@@ -125,54 +162,47 @@ def fetch_files(
     retries: int = 2,
     retry_delay: float = 30.0,
     parallelism: int | None = None,
+    queue: str | None = None,
 ) -> DataFrame:
     """GET each ``url`` as bytes into ``staging``: adds status, final_url, path, size, sha256, attempts, error.
 
+    ``queue`` names a column, such as the datasource, whose equal values are
+    downloaded one after the other. At most ``parallelism`` files are requested
+    at once (default: one per core, or one per value of ``queue``).
+
     ``path`` names the staged body (NULL unless status is 200). Select only
     the columns later steps need before calling: they travel through Python.
     """
     schema = _schema(links, FILE_FIELDS)
-    return _spread_urls(links, parallelism).mapInArrow(_file_fetcher(schema, staging, transport, retries, retry_delay), schema)
+    spread = _queued(links, queue, parallelism) if queue else _spread_urls(links, parallelism)
+    return spread.mapInArrow(_file_fetcher(schema, staging, transport, retries, retry_delay), schema)
 
 
 def _page_fetcher(schema: T.StructType, transport: Transport, retries: int, retry_delay: float):
     arrow = arrow_schema(schema)
     names = [f.name for f in schema.fields]
 
+    def fetch(row: dict) -> Response:
+        held = io.BytesIO()
+        result = transport(row["url"], held)
+        row["html"] = _decoded(held.getvalue(), result.charset) if result.status == 200 else None
+        return result
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = {n: [] for n in names}
-            for row in batch.to_pylist():
-                holder = {}
-
-                def attempt() -> Response:
-                    buf = io.BytesIO()
-                    result = transport(row["url"], buf)
-                    holder["body"] = buf.getvalue()
-                    return result
-
-                result, attempts = _with_retries(attempt, retries, retry_delay)
-                ok = result.status == 200
-                row.update(
-                    status=result.status,
-                    html=_decoded(holder["body"], result.charset) if ok else None,
-                    error=result.error,
-                    attempts=attempts,
-                    fetched_at=dt.datetime.now(dt.timezone.utc),
-                )
-                for n in names:
-                    out[n].append(row.get(n))
-            yield pa.RecordBatch.from_pydict(out, schema=arrow)
+            for row, result, attempts in _in_turn(batch.to_pylist(), fetch, retries, retry_delay):
+                row.update(status=result.status, error=result.error, attempts=attempts, fetched_at=dt.datetime.now(dt.timezone.utc))
+                yield pa.RecordBatch.from_pylist([{n: row.get(n) for n in names}], schema=arrow)
 
     return run
 
 
 def _decoded(body: bytes, charset: str | None) -> str:
-    """The page's text in the encoding its response declared, UTF-8 without a known one."""
+    """The page's text in the encoding its response declared, ISO-8859-1 without a known one, as HTTP has it."""
     try:
-        return body.decode(charset or "utf-8", errors="replace")
+        return body.decode(charset or "iso-8859-1", errors="replace")
     except LookupError:
-        return body.decode("utf-8", errors="replace")
+        return body.decode("iso-8859-1")
 
 
 def fetch_pages(

@@ -20,7 +20,6 @@ from __future__ import annotations
 import datetime as dt
 import io
 import uuid
-import zipfile
 from collections.abc import Callable, Iterator
 from functools import partial
 from typing import BinaryIO
@@ -158,26 +157,46 @@ def _existing_digest(filesystem, path: str) -> str | None:
         return A.stream_digest(fh)[1]
 
 
-def _put(filesystem, path: str, source: Callable[[], BinaryIO], overwrite: bool) -> tuple[str, int | None, str | None, str | None]:
-    """Copy what ``source`` opens to ``path`` through a temporary name; return (written, size, sha256, error)."""
-    with source() as data:
-        size, want = A.stream_digest(data)
+def put_object(
+    filesystem, path: str, source: Callable[[], BinaryIO], overwrite: bool, want: tuple[int, str] | None = None
+) -> tuple[str, int | None, str | None, str | None]:
+    """Copy what ``source`` opens to ``path`` through a temporary name; return (written, size, sha256, error).
+
+    ``want`` is the size and SHA-256 that the bytes must have; without it they are read once more to find out.
+    """
+    if want is None:
+        with source() as data:
+            want = A.stream_digest(data)
+    size, digest = want
     have = _existing_digest(filesystem, path)
-    if have == want:
-        return "identical", size, want, None
+    if have == digest:
+        return "identical", size, digest, None
     if have is not None and not overwrite:
         return "conflict", None, have, None
     parent = path.rsplit("/", 1)[0]
     filesystem.create_dir(parent, recursive=True)
     tmp = f"{parent}/.{uuid.uuid4().hex}.part"
-    with source() as data, filesystem.open_output_stream(tmp) as out:
-        for chunk in A.chunks(data):
-            out.write(chunk)
-    filesystem.move(tmp, path)
-    got = _existing_digest(filesystem, path)
-    if got != want:
-        return "failed", None, got, "verification failed: stored bytes differ"
-    return "written", size, got, None
+    try:
+        with source() as data, filesystem.open_output_stream(tmp) as out:
+            for chunk in A.chunks(data):
+                out.write(chunk)
+        got = _existing_digest(filesystem, tmp)
+        if got == digest:
+            filesystem.move(tmp, path)
+            return "written", size, got, None
+    except Exception:
+        _discard(filesystem, tmp)
+        raise
+    _discard(filesystem, tmp)
+    return "failed", None, got, "verification failed: stored bytes differ"
+
+
+def _discard(filesystem, tmp: str) -> None:
+    """Remove the temporary file of a failed write, if it was made at all."""
+    from pyarrow import fs as pafs
+
+    if filesystem.get_file_info(tmp).type == pafs.FileType.File:
+        filesystem.delete_file(tmp)
 
 
 def _writer(root: str, overwrite: bool):
@@ -201,9 +220,9 @@ def _writer(root: str, overwrite: bool):
                             source = partial(io.BytesIO, body)
                         else:
                             if archive is None:
-                                archive = zipfile.ZipFile(io.BytesIO(body))
+                                archive = A.open_archive(io.BytesIO(body))
                             source = partial(archive.open, archive.infolist()[pos])
-                        result = _put(filesystem, f"{base}/{key}", source, overwrite)
+                        result = put_object(filesystem, f"{base}/{key}", source, overwrite)
                     except Exception as err:
                         result = ("failed", None, None, f"{type(err).__name__}: {err}")
                     for name, v in zip(arrow.names, (ids[i], pos, key) + result):

@@ -17,15 +17,13 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harvestline.functions.paths import base_name, route_format
+from harvestline.functions.paths import route_format
 from harvestline.operators import discovery as D
 from harvestline.operators import fetch as FT
 from harvestline.operators import ledger as LG
-from harvestline.operators.common import checked_broadcast
 from harvestline.plans.landing import land, record
 from harvestline.plans.listing import run_discovery
 from harvestline.schemas import OBJECT_INVENTORY
@@ -35,27 +33,7 @@ from harvestline.sources.transport import Transport
 log = logging.getLogger(__name__)
 
 OUTCOME_COLUMNS = ["url", "display_name", "datasource", "format", "status", "attempts", "n_files", "outcome", "detail"]
-
-
-def staged_payloads(spark: SparkSession, fetched: DataFrame, staging: str) -> DataFrame:
-    """Successful fetches with their staged bytes: response_id, url, datasource, body.
-
-    Staged bodies are read with Spark's ``binaryFile`` source and matched to
-    the fetch rows by file name (the URL's digest), which is independent of
-    how each side spells the folder's URI.
-    """
-    ok = fetched.where(F.col("status").eqNullSafe(200) & F.col("path").isNotNull())
-    ok = ok.withColumn("__name", base_name(F.col("path")))
-    try:
-        files = spark.read.format("binaryFile").option("pathGlobFilter", "*.body").load(staging)
-    except AnalysisException as err:
-        # No fetch task ran (nothing to fetch), so the staging folder was never made.
-        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-            raise
-        return ok.select("response_id", "url", "datasource", F.lit(None).cast("binary").alias("body")).where(F.lit(False))
-    files = files.select(base_name(F.col("path")).alias("__name"), F.col("content").alias("body"))
-    fetched_rows = checked_broadcast(ok.select("__name", "response_id", "url", "datasource"), row_bytes=512)
-    return files.join(fetched_rows, "__name").select("response_id", "url", "datasource", "body")
+LANDED_COLUMNS = ["url", "display_name", "datasource", "filename", "object_key", "size", "sha256"]
 
 
 def ingest(
@@ -76,6 +54,9 @@ def ingest(
 ) -> DataFrame:
     """Run one ingestion over ``snapshots``; return one outcome row per work item.
 
+    Files of one datasource are downloaded one at a time, from at most
+    ``parallelism`` datasources at once.
+
     Outcomes: 'skipped' (recorded under the same label), 'unsupported' (URL
     neither csv nor zip; not fetched), 'fetch_failed', 'landed' (recorded),
     'empty' (archive without data files; not recorded, so tried again next
@@ -85,6 +66,51 @@ def ingest(
     if datasources is None:
         datasources = snapshots.select("datasource").distinct()
     manifest, _ = run_discovery(spark, snapshots, datasources, f"{run_dir}/discovery")
+    report, _ = _ingest_links(
+        spark, manifest, ledger_path, raw_root, run_dir, transport, inventory, on_exists, run_ts, retries, retry_delay, parallelism
+    )
+    return report
+
+
+def ingest_datasources(
+    spark: SparkSession,
+    datasources: DataFrame,
+    ledger_path: str,
+    raw_root: str,
+    run_dir: str,
+    transport: Transport,
+    *,
+    inventory: DataFrame | None = None,
+    on_exists: str = "error",
+    run_ts: dt.datetime | None = None,
+    retries: int = 2,
+    retry_delay: float = 30.0,
+    parallelism: int | None = None,
+) -> DataFrame:
+    """Run one ingestion that starts from the publishers: fetch their listing pages, then as ``ingest``.
+
+    Returns one row per file of every URL that was recorded: ``url,
+    display_name, datasource, filename, object_key, size, sha256``. Pages that
+    could not be fetched are listed in ``<run_dir>/discovery/failed_pages``,
+    the outcome of every link in ``<run_dir>/report``.
+    """
+    pages = FT.fetch_pages(D.listing_urls(datasources), transport, retries, retry_delay)
+    # Every datasource has its own page, and a page is fetched once.
+    numbered = pages.drop("page_id").withColumn("page_id", F.monotonically_increasing_id()).withColumn("snapshot_id", F.col("page_id"))
+    numbered.write.mode("errorifexists").parquet(f"{run_dir}/pages")
+    manifest, _ = run_discovery(spark, spark.read.parquet(f"{run_dir}/pages"), datasources, f"{run_dir}/discovery")
+    _, landed = _ingest_links(
+        spark, manifest, ledger_path, raw_root, run_dir, transport, inventory, on_exists, run_ts, retries, retry_delay, parallelism
+    )
+    return landed
+
+
+def _ingest_links(
+    spark: SparkSession, manifest: DataFrame, ledger_path: str, raw_root: str, run_dir: str, transport: Transport,
+    inventory: DataFrame | None, on_exists: str, run_ts: dt.datetime | None, retries: int, retry_delay: float,
+    parallelism: int | None,
+) -> tuple[DataFrame, DataFrame]:
+    """Ingest the links of a manifest; return one outcome row per link and one row per file recorded."""
     work = D.first_link_per_url(manifest).select("url", "display_name", "datasource", "page_id", "link_pos")
     current = LG.current_rows(read_ledger_rows(spark, ledger_path))
     pending = LG.pending_links(work, current).withColumn("format", route_format(F.col("url")))
@@ -92,13 +118,14 @@ def ingest(
 
     to_fetch = pending.where(F.col("format") != "unsupported").select("url", "datasource")
     staging = f"{run_dir}/staging"
-    fetched = FT.fetch_files(to_fetch, staging, transport, retries, retry_delay, parallelism)
+    fetched = FT.fetch_files(to_fetch, staging, transport, retries, retry_delay, parallelism, queue="datasource")
     fetched.withColumn("response_id", F.monotonically_increasing_id()).write.mode("errorifexists").parquet(f"{run_dir}/fetches")
     fetched = spark.read.parquet(f"{run_dir}/fetches")
 
     if inventory is None:
         inventory = spark.createDataFrame([], OBJECT_INVENTORY)
-    outcomes = land(spark, staged_payloads(spark, fetched, staging), inventory, f"{run_dir}/landing", on_exists, raw_root)
+    staged = fetched.where(F.col("status").eqNullSafe(200)).select("response_id", "url", "datasource", "path", "size", "sha256")
+    outcomes = land(spark, staged, inventory, f"{run_dir}/landing", on_exists, raw_root)
     complete_as = ("new", "identical", "replaced") if on_exists == "overwrite" else ("new", "identical")
     recorded = record(spark, outcomes, work, ledger_path, run_ts, complete_as)
 
@@ -145,4 +172,7 @@ def ingest(
     result = spark.read.parquet(f"{run_dir}/report")
     for row in result.groupBy("outcome").count().collect():
         log.info("ingest %s: %d links", row["outcome"], row["count"])
-    return result.select(*OUTCOME_COLUMNS)
+    labelled = work.select("url", "display_name").join(done.select("url"), "url")
+    landed = outcomes.join(labelled, "url").select(*LANDED_COLUMNS)
+    landed.write.mode("errorifexists").parquet(f"{run_dir}/landed")
+    return result.select(*OUTCOME_COLUMNS), spark.read.parquet(f"{run_dir}/landed")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from harvestline import config
 from harvestline.operators import landing as LD
 from harvestline.operators import responses as R
+from harvestline.operators import staged as ST
 from harvestline.plans.ledger import work_items
 from harvestline.sources.ledger_store import append_ledger, read_ledger_rows
 from harvestline.sources.tables import Tables
@@ -38,19 +39,24 @@ def land(
 ) -> DataFrame:
     """Decide, write and report one run's objects; return the outcome rows as stored.
 
+    ``payloads`` hold the downloads' bytes (``response_id, url, datasource,
+    body``) or name the files they were staged in (``path, size, sha256``
+    instead of ``body``), which may have any size.
+
     Writes the objects under ``raw_root`` (default ``<out_dir>/raw``), unreadable archives to
     ``<out_dir>/quarantine`` and the outcome rows to ``<out_dir>/outcomes``.
     A write that fails, or finds other bytes that appeared after the
     inventory was taken, turns the object's outcome into 'error' or 'conflict'.
     """
-    candidates = LD.candidate_objects(payloads)
+    steps = ST if "path" in payloads.columns else LD
+    candidates = steps.candidate_objects(payloads)
     candidates.write.mode("errorifexists").parquet(f"{out_dir}/candidates")
     candidates = spark.read.parquet(f"{out_dir}/candidates")
     decided = LD.land_outcomes(candidates, inventory, on_exists)
     to_write = ("new",) if on_exists == "error" else ("new", "replaced")
-    plan = decided.where(F.col("outcome").isin(*to_write)).select("response_id", "member_pos", "object_key")
+    plan = decided.where(F.col("outcome").isin(*to_write)).select("response_id", "member_pos", "object_key", "size", "sha256")
     root = raw_root or f"{out_dir}/raw"
-    written = LD.write_objects(payloads, plan, root, overwrite=on_exists == "overwrite")
+    written = steps.write_objects(payloads, plan, root, overwrite=on_exists == "overwrite")
     written.write.mode("errorifexists").parquet(f"{out_dir}/writes")
     writes = spark.read.parquet(f"{out_dir}/writes").select(
         "response_id", "member_pos", "written", "write_error"

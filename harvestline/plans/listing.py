@@ -92,8 +92,8 @@ def run_discovery(spark: SparkSession, snapshots: DataFrame, datasources: DataFr
     failed_back = spark.read.parquet(f"{out_dir}/failed_pages")
     for row in D.link_counts(datasources, written).orderBy("datasource").collect():
         log.info("datasource %s: %d file links", row["datasource"], row["n_links"])
-    for row in failed_back.limit(100).collect():
-        log.warning("page %s of %s: newest fetch failed (status %s, %s)", row["page_id"], row["datasource"], row["status"], row["error"])
+    for row in failed_back.groupBy("status").count().orderBy("status").collect():
+        log.warning("%d pages whose newest fetch failed with status %s, listed in %s/failed_pages", row["count"], row["status"], out_dir)
     return written, failed_back
 
 

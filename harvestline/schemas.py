@@ -69,6 +69,18 @@ FILE_RESPONSES = _struct(
     ("error", S),
 )
 
+# Answers to a run's requests, for listing pages and files alike, redirects followed.
+SITE_RESPONSES = _struct(
+    ("response_id", L),
+    ("url", S),
+    ("requested_at", TS),
+    ("status", I),
+    ("content_type", S),
+    ("content_length", L),
+    ("body", BIN),
+    ("error", S),
+)
+
 OBJECT_INVENTORY = _struct(
     ("object_key", S),
     ("size", L),
@@ -91,6 +103,7 @@ TABLES: dict[str, T.StructType] = {
     "datasources": DATASOURCES,
     "listing_snapshots": LISTING_SNAPSHOTS,
     "file_responses": FILE_RESPONSES,
+    "site_responses": SITE_RESPONSES,
     "download_ledger": LEDGER,
     "ledger_incoming": LEDGER_INCOMING,
     "object_inventory": OBJECT_INVENTORY,

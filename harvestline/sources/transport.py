@@ -83,7 +83,7 @@ class DirectoryTransport:
     """Serve recorded responses from ``root``.
 
     For a URL with digest ``d`` the folder holds ``d.json`` (``{"status": int,
-    "location": str|null, "error": str|null}``) and, for a response with a
+    "location": str|null, "error": str|null, "charset": str|null}``) and, for a response with a
     body, ``d.body``. Redirects (3xx with a location) are followed up to
     ``max_redirects`` hops, as an HTTP client would. Paths are opened through
     pyarrow, so ``root`` may be any location Spark could name (see ``storage``).
@@ -117,5 +117,5 @@ class DirectoryTransport:
                 return Response(status, current, error=head.get("error") or f"{status}")
             with filesystem.open_input_stream(f"{base}/{digest}.body") as fh:
                 size, sha = _copy(fh, sink)
-            return Response(200, current, size, sha)
+            return Response(200, current, size, sha, charset=head.get("charset"))
         return Response(None, current, error="too many redirects")

@@ -244,9 +244,27 @@ def test_directory_tail_lists_like_the_whole_body(spark):
     expected = []
     for rid, body in enumerate(bodies):
         try:
-            A.check_complete(body)
-            zf = zipfile.ZipFile(io.BytesIO(body))
+            zf = A.open_archive(io.BytesIO(body))
             expected += [(rid, pos, info.filename, info.file_size, True) for pos, info in enumerate(zf.infolist())]
         except zipfile.BadZipFile:
             expected.append((rid, None, None, None, False))
     assert got == sorted(expected, key=repr)
+
+
+def test_bytes_around_an_archive_do_no_harm_but_a_cut_off_one_is_refused(spark):
+    files = [("2020/a.csv", b"a;b\n1;2\n" * 50), ("b.txt", b"b" * 300)]
+    plain = make_zip(files)
+    inner = make_zip([("inner.csv", b"x" * 40)])
+    outer = make_zip([("first.csv", b"1" * 90), ("stored.zip", inner), ("last.csv", b"3" * 90)])
+    within = outer.index(inner) + len(inner)
+    bodies = [plain + b"\n", b"#!/bin/unpack\n" + plain, b"stub" + plain + b"\r\n", inner + plain]
+    cut = [outer[:within], outer[: within + 60], b"stub" + outer[:within], plain[:-30], b"stub"]
+    df = _frame(spark, bodies + cut)
+    listed = {}
+    for r in A.list_members(df).collect():
+        listed.setdefault(r.response_id, []).append((r.member_pos, r.member, r.error is None))
+    want = [(pos, name, True) for pos, (name, _) in enumerate(files)]
+    assert [sorted(listed[i]) for i in range(len(bodies))] == [want] * len(bodies)
+    assert [listed[len(bodies) + i] for i in range(len(cut))] == [[(None, None, False)]] * len(cut)
+    digests = {(r.response_id, r.member_pos): r.sha256 for r in A.member_digests(df).collect()}
+    assert all(digests[i, pos] == hashlib.sha256(data).hexdigest() for i in range(len(bodies)) for pos, (_, data) in enumerate(files))
