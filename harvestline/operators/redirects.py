@@ -86,7 +86,12 @@ def _walk(edges: DataFrame, until_cycles_covered: bool = False) -> DataFrame:
 
 def redirect_resolution(responses: DataFrame) -> DataFrame:
     """Per redirected URL, the final URL its chain reaches and the hops taken; loops get NULLs."""
-    state = _walk(redirect_edges(responses))
+    return chain_ends(redirect_edges(responses))
+
+
+def chain_ends(edges: DataFrame) -> DataFrame:
+    """``url, final_url, hops, loop`` for every URL of ``edges`` (``url, target``, one row per URL)."""
+    state = _walk(edges)
     return state.select(
         "url",
         F.when(F.col("done"), F.col("ptr")).alias("final_url"),
