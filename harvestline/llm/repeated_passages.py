@@ -233,15 +233,20 @@ def first_passages(blocks: DataFrame, length: int, groups: int) -> DataFrame:
         names, places, sizes = whole("names", np.uint64), whole("places", np.int64), whole("sizes", np.int64)
         data = b"".join(v.as_py() for v in rows.column("data"))
         begin = np.cumsum(sizes) - sizes
-        order = np.argsort(names, kind="stable")
-        found, held, size = [], [], 0
-        for k, i in enumerate(order.tolist()):
-            held.append(i)
-            size += int(sizes[i])
-            last = k + 1 == len(order)
-            if last or (size >= SORT_BYTES and names[order[k + 1]] != names[i]):
-                found.append(_first_of_kind(b"".join(data[begin[j]:begin[j] + sizes[j]] for j in held), sizes[held], places[held], length))
-                held, size = [], 0
+        order = np.lexsort((places, names)).tolist()
+        found, held, pieces, seen, size = [], [], [], set(), 0
+        for i, following in zip(order, [*order[1:], None]):
+            piece = data[begin[i]:begin[i] + sizes[i]]
+            if piece not in seen:  # later copies hold no firsts
+                seen.add(piece)
+                held.append(i)
+                pieces.append(piece)
+                size += len(piece)
+            if following is None or names[following] != names[i]:
+                seen.clear()
+                if following is None or size >= SORT_BYTES:
+                    found.append(_first_of_kind(b"".join(pieces), sizes[held], places[held], length))
+                    held, pieces, size = [], [], 0
         at, count = (np.concatenate(v) for v in zip(*found))
         order = np.argsort(at)
         at, count = at[order], count[order]
