@@ -33,6 +33,7 @@ from harvestline.sources.transport import Transport
 log = logging.getLogger(__name__)
 
 OUTCOME_COLUMNS = ["url", "display_name", "datasource", "format", "status", "attempts", "n_files", "outcome", "detail"]
+REPORT = "url string, display_name string, datasource string, format string, status int, attempts int, n_files bigint, outcome string, detail string"
 LANDED_COLUMNS = ["url", "display_name", "datasource", "filename", "object_key", "size", "sha256"]
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from harvestline import schemas
 from harvestline.operators import discovery as D
-from harvestline.operators.common import pick_per_key
+from harvestline.operators.common import checked_broadcast, pick_per_key
 from harvestline.operators.ledger import CURRENT_ORDER
 from harvestline.sources.ledger_store import VersionedTable
 
@@ -228,28 +228,47 @@ def ingest_stream(
 ) -> DataFrame:
     """Run ``ingest`` on every micro-batch of arriving listing snapshots; return all batch reports.
 
-    The ledger is the state: links a previous batch recorded are skipped, so
-    only new links are fetched. A batch whose report is already complete is
-    not run again after a restart; a batch interrupted halfway is rerun in a
-    fresh attempt folder, and landing identical bytes again is harmless.
+    The ledger is one part of the state: links a previous batch recorded are
+    skipped, so only new links are fetched. The other part is the newest capture
+    of every page so far. A capture that arrives late, after a newer one of its
+    page was taken in, is ignored, so an old label never comes back.
+
+    A batch whose report is already complete is not run again after a restart;
+    a batch interrupted halfway is rerun in a fresh attempt folder, and landing
+    identical bytes again is harmless. Each attempt stores the whole page state,
+    which counts once its report is complete. Before the first batch the result
+    is empty.
     """
-    from harvestline.plans.ingest import ingest
+    from harvestline.plans.ingest import REPORT, ingest
 
     snaps = read_stream(spark, source, schemas.LISTING_SNAPSHOTS, max_files_per_trigger)
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
 
-    def done(batch_id: int) -> bool:
-        pattern = jvm.org.apache.hadoop.fs.Path(f"{work_root}/batch={batch_id}/*/report/_SUCCESS")
-        found = pattern.getFileSystem(conf).globStatus(pattern)
-        return found is not None and len(found) > 0
+    def finished() -> dict[int, str]:
+        """The attempt folder of every batch whose report is complete."""
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{work_root}/batch=*/*/report/_SUCCESS")
+        found = pattern.getFileSystem(conf).globStatus(pattern) or []
+        attempts = [f.getPath().getParent().getParent() for f in found]
+        return {int(a.getParent().getName().removeprefix("batch=")): a.toString() for a in attempts}
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if done(batch_id):
+        done = finished()
+        if batch_id in done:
             return
         attempt = f"{work_root}/batch={batch_id}/attempt-{uuid.uuid4().hex[:8]}"
-        ingest(spark, batch, ledger_path, raw_root, attempt, transport, **ingest_options)
+        pages = batch.select("page_id", "fetched_at", "snapshot_id")
+        if done:
+            pages = pages.unionByName(spark.read.schema(_PAGE_STATE).parquet(f"{done[max(done)]}/pages"))
+        pick_per_key(pages, ["page_id"], order=["fetched_at", "snapshot_id"], values=["fetched_at", "snapshot_id"]).write.parquet(f"{attempt}/pages")
+        newest = checked_broadcast(spark.read.schema(_PAGE_STATE).parquet(f"{attempt}/pages").select("snapshot_id"), row_bytes=16)
+        ingest(spark, batch.join(newest, "snapshot_id", "left_semi"), ledger_path, raw_root, attempt, transport, **ingest_options)
 
     writer = snaps.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     _run(writer, "ingest")
+    if not finished():
+        return spark.createDataFrame([], f"{REPORT}, batch int")
     return spark.read.parquet(f"{work_root}/batch=*/*/report")
+
+
+_PAGE_STATE = "page_id bigint, fetched_at timestamp, snapshot_id bigint"
