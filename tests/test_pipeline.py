@@ -184,7 +184,7 @@ def test_page_without_file_links(spark, site):
 def test_fetch_pages_retries_only_transient_failures(spark, site):
     from harvestline.operators.fetch import fetch_pages
 
-    site.serve("https://list.example/ok", body="<a href='x'>é</a>".encode("utf-8"))
+    site.serve("https://list.example/ok", body="<a href='x'>é</a>".encode("iso-8859-1"))  # no charset declared
     site.serve("https://list.example/down", status=503)
     urls = spark.createDataFrame(
         [("ok", "https://list.example/ok"), ("down", "https://list.example/down"), ("gone", "https://list.example/gone")],
