@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from harvestline.functions.paths import DEFAULT_SOURCE, object_key
 from harvestline.functions.time import utc_month_start, whole_days_between
-from harvestline.operators.common import pick_per_key, rank_in_groups
+from harvestline.operators.common import materialize, pick_per_key, rank_in_groups
 from harvestline.schemas import LEDGER, LEDGER_COLUMNS
 
 # Tie-break order after the key: latest record first, then these columns.
@@ -84,31 +84,52 @@ def exact_duplicates(ledger: DataFrame) -> DataFrame:
     return g.where(F.col("n_copies") > 1)
 
 
-def label_changes(ledger: DataFrame) -> DataFrame:
-    """Segments of consecutive equal labels per URL over time.
+def label_pieces(ledger: DataFrame) -> DataFrame:
+    """Runs of equal labels per URL, each found within one range of rows.
 
-    Rows are first collapsed to one per (url, downloaded_at, display_name) with
-    a count, which is exact because equal rows sit next to each other in the
-    order. A URL then contributes one row per distinct recording, so the
-    per-URL window grows with the number of runs, not with archive members.
+    The ledger is dealt to tasks by ranges of (url, time, label), so a URL with
+    very many recordings spans several; a run that crosses a border appears
+    once in each range (``part``), numbered there by ``piece``.
     """
+    order = [F.col("downloaded_at").asc(), F.col("display_name").asc_nulls_first()]
+    # Equal rows sit next to each other in the order, so they are counted before they are dealt out.
     collapsed = (
         ledger.where(F.col("downloaded_at").isNotNull())
         .groupBy("url", "downloaded_at", "display_name")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    w = Window.partitionBy("url").orderBy(F.col("downloaded_at").asc(), F.col("display_name").asc_nulls_first())
-    prev = F.lag("display_name").over(w)
-    first = F.row_number().over(w) == 1
-    starts = collapsed.withColumn("__new", (first | ~F.col("display_name").eqNullSafe(prev)).cast("int"))
-    running = Window.partitionBy("url").orderBy(F.col("downloaded_at").asc(), F.col("display_name").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    n = int(ledger.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = collapsed.repartitionByRange(n, F.col("url").asc_nulls_first(), *order).withColumn("part", F.spark_partition_id())
+    within = Window.partitionBy("part", "url").orderBy(*order)
+    same = F.col("display_name").eqNullSafe(F.lag("display_name").over(within)) & (F.row_number().over(within) > 1)
+    numbered = ranged.withColumn("new", (~same).cast("long")).withColumn(
+        "piece", F.sum("new").over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    return numbered.groupBy("part", "url", "piece", "display_name").agg(
+        F.min("downloaded_at").alias("from_at"), F.sum("n").alias("n_rows")
     )
-    seg = starts.withColumn("seq", F.sum("__new").over(running).cast("int"))
-    return seg.groupBy("url", "seq").agg(
-        F.first("display_name", ignorenulls=True).alias("display_name"),
-        F.min("downloaded_at").alias("from_at"),
-        F.sum("n").cast("long").alias("n_rows"),
+
+
+def label_changes(ledger: DataFrame) -> DataFrame:
+    """Segments of consecutive equal labels per URL over time.
+
+    Segments are found per range of rows and stitched where a range begins with
+    the label the one before it ended with. Only one row per range and URL is
+    brought together for that, however many recordings a URL has.
+    """
+    pieces = materialize(label_pieces(ledger))  # range borders are sampled, so both uses must see the same
+    at = F.struct("piece", "display_name")
+    ranges = pieces.groupBy("part", "url").agg(F.max("piece").alias("n"), F.min(at).alias("head"), F.max(at).alias("tail"))
+    along = Window.partitionBy("url").orderBy("part")
+    tail = F.lag("tail").over(along)
+    ranges = ranges.withColumn("joined", (tail.isNotNull() & F.col("head.display_name").eqNullSafe(tail["display_name"])).cast("long"))
+    upto = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = F.sum(F.col("n") - F.col("joined")).over(upto) - F.col("n")
+    offsets = ranges.select(F.col("part").alias("in_part"), F.col("url").alias("of_url"), before.alias("before"))
+    placed = pieces.join(offsets, (F.col("part") == F.col("in_part")) & F.col("url").eqNullSafe(F.col("of_url")))
+    seq = (F.col("piece") + F.col("before")).cast("int").alias("seq")
+    return placed.groupBy("url", seq, "display_name").agg(
+        F.min("from_at").alias("from_at"), F.sum("n_rows").alias("n_rows")
     )
 
 

@@ -56,3 +56,24 @@ def test_rank_in_groups_splits_a_hot_group(spark):
         assert [g[0] for g in got] == list(range(1, len(got) + 1))
         assert [g[1] for g in got] == sorted(g[1] for g in got)
     assert len(by_key["hot"]) == 3000 and len(by_key[None]) == 2
+
+
+def test_label_segments_of_a_hot_url_are_found_in_several_ranges(spark):
+    import datetime as dt
+
+    labels = ["2020", "2020", None, "2021", "2021", "2021"]  # runs of equal labels, some across range borders
+    start = dt.datetime(2024, 1, 1)
+    rows = [("hot", labels[i // 40 % 6], start + dt.timedelta(minutes=i)) for i in range(2000)]
+    rows += [(u, "a", start) for u in ("cold", None)] * 2
+    ledger = spark.createDataFrame(rows, "url string, display_name string, downloaded_at timestamp")
+    assert LG.label_pieces(ledger).where("url = 'hot'").select("part").distinct().count() > 4
+
+    want = []
+    for i, (_, label, at) in enumerate(rows[:2000]):
+        if i and rows[i - 1][1] == label:
+            want[-1][-1] += 1
+        else:
+            want.append(["hot", len(want) + 1, label, at, 1])
+    got = LG.label_changes(ledger).select("url", "seq", "display_name", "from_at", "n_rows").collect()
+    assert sorted(([*r] for r in got if r.url == "hot"), key=lambda r: r[1]) == want
+    assert sorted(([*r] for r in got if r.url != "hot"), key=str) == sorted([["cold", 1, "a", start, 2], [None, 1, "a", start, 2]], key=str)
