@@ -1,10 +1,11 @@
 """Removing lines that repeat an earlier line of the corpus, word for word or nearly.
 
-An exact set-similarity join over the lines' runs of five words. Each line's
-runs are put in order of rarity. Two lines of Jaccard similarity ``t`` must
-share one of the first few (prefix filter), at places that leave enough runs
-to share (positional filter), and be of similar length (length filter). The
-pairs that pass are verified on their whole sets.
+An exact set-similarity join over the lines' words. Each line's words are put
+in order of rarity. Two lines of Jaccard similarity ``t`` must share one of the
+first few (prefix filter), at places that leave enough words to share
+(positional filter), and be of similar length (length filter). 64 parities of
+each set rule out most of the pairs left; the others are verified on their
+whole sets.
 """
 
 from __future__ import annotations
@@ -16,10 +17,12 @@ from pyspark.sql import functions as F
 
 from harvestline.operators.common import checked_broadcast
 
-SHINGLE = 5
 SIMILARITY = 0.8
 
-# Runs are counted by the last bits of their hash: the counts fill one small
+# Ways to pick a word for the first comparison; they decide the work left for the second, never the result.
+PICKS = 3
+
+# Words are counted by the last bits of their hash: the counts fill one small
 # table at any corpus size and only decide the order, never the result.
 COUNTER_BITS = 18
 
@@ -33,7 +36,7 @@ def _row_key() -> list[Column]:
 
 def _place() -> Column:
     """Where a line stands in the corpus; sorts in corpus order."""
-    return F.struct("doc_id", *DOC, "line_no").alias("place")
+    return F.struct("doc_id", "line_no", *DOC).alias("place")
 
 
 def corpus_lines(docs: DataFrame) -> DataFrame:
@@ -49,94 +52,120 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _shingles(words: Column | str) -> Column:
-    """Hashes of a line's distinct runs of words; the whole line if it is shorter than a run."""
+def _split(words: Column | str) -> Column:
+    return F.split(F.translate(words, "\t\r\x0b\f", "    "), " ")
 
-    def runs(hashes: Column) -> Column:
-        starts = F.slice(hashes, F.lit(1), F.greatest(F.size(hashes) - SHINGLE + 1, F.lit(1)))
-        return F.transform(starts, lambda h, i: F.xxhash64(h, *[F.get(hashes, i + k) for k in range(1, SHINGLE)]))
 
-    hashes = F.transform(F.array_remove(F.split(words, r"\s+"), ""), lambda w: F.xxhash64(w))
-    return F.array_distinct(_once(hashes, runs))
+def _tokens(words: Column | str) -> Column:
+    """Hashes of a line's distinct words."""
+    return F.array_distinct(F.transform(F.array_remove(_split(words), ""), lambda w: F.xxhash64(w)))
 
 
-def _bucket(run: Column) -> Column:
-    return run.bitwiseAND(F.lit((1 << COUNTER_BITS) - 1))
+def _bucket(token: Column) -> Column:
+    return token.bitwiseAND(F.lit((1 << COUNTER_BITS) - 1))
 
 
 def _rarity_levels(lines: DataFrame) -> Column:
-    """For each counter, how frequent its runs are on a scale of powers of two; an array literal."""
-    runs = lines.select(F.explode(_shingles("words")).alias("run"))
+    """For each counter, how frequent its words are on a scale of powers of two; an array literal."""
+    words = lines.select(F.explode(_split("words")).alias("word"))
     levels = ["0"] * (1 << COUNTER_BITS)
-    for bucket, count in runs.groupBy(_bucket(F.col("run")).alias("bucket")).count().collect():
+    for bucket, count in words.groupBy(_bucket(F.xxhash64("word")).alias("bucket")).count().collect():
         levels[bucket] = str(count.bit_length())
     return F.split(F.lit(",".join(levels)), ",").cast("array<tinyint>")
 
 
+def _bits(tokens: Column | str) -> Column:
+    """64 parities of a set. Two sets differ in at least as many tokens as their parities differ in bits."""
+    one = F.lit(1).cast("bigint")
+    flip = lambda held, t: held.bitwiseXOR(F.call_function("shiftleft", one, t.bitwiseAND(F.lit(63)).cast("int")))
+    return F.aggregate(tokens, F.lit(0).cast("bigint"), flip)
+
+
 def _prefixes(lines: DataFrame, similarity: float) -> DataFrame:
-    """``line, place, size, runs``: how many runs each line has, and the rarest ones, one of which any similar line shares."""
+    """``line, doc_id, line_no, size, bits, prefix``: each line's number of words and the rarest ones, one of which any similar line shares."""
     levels = _rarity_levels(lines)
     ranked = F.sort_array(F.transform(
-        _shingles("words"),
-        lambda r: F.shiftleft(F.get(levels, _bucket(r).cast("int")).cast("bigint"), 56).bitwiseOR(F.shiftrightunsigned(r, 8)),
+        "tokens", lambda t: F.shiftleft(F.get(levels, _bucket(t).cast("int")).cast("bigint"), 56).bitwiseOR(F.shiftrightunsigned(t, 8)),
     ))
-    length = (F.col("size") - F.ceil(similarity * F.col("size") - 1e-9) + 1).cast("int")
-    sized = lines.select("line", _place(), ranked.alias("runs")).withColumn("size", F.size("runs"))
-    return sized.select("line", "place", "size", F.slice("runs", F.lit(1), length).alias("runs"))
+    size = F.size("tokens")
+    length = (size - F.ceil(similarity * size - 1e-9) + 1).cast("int")
+    return lines.select("line", "doc_id", "line_no", _tokens("words").alias("tokens")).select(
+        "line", "doc_id", "line_no", size.alias("size"), _bits("tokens").alias("bits"), F.slice(ranked, F.lit(1), length).alias("prefix")
+    )
+
+
+def _alike(x: str, y: str, similarity: float) -> Column:
+    """Whether ``y`` stands before ``x`` and their sizes and parities allow them to be similar."""
+    place = lambda side: F.struct(f"{side}.doc_id", f"{side}.line_no", f"{side}.line")
+    # The size of a settled line is negative, which fails the length filter for it as the later line only.
+    a, b = F.col(f"{x}.size"), F.abs(f"{y}.size")
+    length = (a >= similarity * b - 1e-9) & (b >= similarity * a - 1e-9)
+    differ = F.bit_count(F.col(f"{x}.bits").bitwiseXOR(F.col(f"{y}.bits")))
+    return length & (differ <= (1 - similarity) / (1 + similarity) * (a + b) + 1e-9) & (place(x) > place(y))
+
+
+def _pairs(joined: DataFrame) -> DataFrame:
+    return joined.select(F.col("x.line").alias("a"), F.col("y.line").alias("b")).distinct().checkpoint()
+
+
+def _with_earliest(prefixes: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a, b`` of a line and the earliest one that has the same word picked from its prefix, for a few ways to pick."""
+    picks = [F.array_min(F.transform("prefix", lambda t, n=n: F.xxhash64(t, F.lit(n)))) for n in range(PICKS)]
+    picked = prefixes.select("doc_id", "line_no", "line", "size", "bits", F.explode(F.array(*picks)).alias("pick"))
+    first = picked.groupBy("pick").agg(F.min(F.struct("doc_id", "line_no", "line", "size", "bits")).alias("y"), F.count("*").alias("n"))
+    earliest = checked_broadcast(first.where("n > 1").select("pick", "y.*"), row_bytes=64)
+    return _pairs(picked.alias("x").join(earliest.alias("y"), (F.col("x.pick") == F.col("y.pick")) & _alike("x", "y", similarity)))
 
 
-def _candidates(later: DataFrame, earlier: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``a, b`` of lines, ``b`` the earlier one, that share a run and pass the length and positional filters."""
-    x, y = later.alias("x"), earlier.alias("y")
-    # Seen from the first run two lines share, they can share no more than what is left of either.
-    left = F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at"))
-    needed = similarity / (1 + similarity) * (F.col("x.size") + F.col("y.size")) - 1e-9
-    length = F.least("x.size", "y.size") >= similarity * F.greatest("x.size", "y.size") - 1e-9
-    met = (F.col("x.run") == F.col("y.run")) & (F.col("x.place") > F.col("y.place")) & length & (left >= needed)
-    return x.join(y, met).select(F.col("x.line").alias("a"), F.col("y.line").alias("b")).distinct().checkpoint()
+def _with_all_earlier(prefixes: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a, b`` of lines, ``b`` the earlier one, that share a word of their prefixes and pass all filters."""
+    postings = prefixes.select("doc_id", "line_no", "line", "size", "bits", F.posexplode("prefix").alias("at", "word"))
+    x, y = postings.alias("x"), postings.alias("y")
+    # Seen from the first word two lines share, they can share no more than what is left of either.
+    left = F.least(F.abs("x.size") - F.col("x.at"), F.abs("y.size") - F.col("y.at"))
+    enough = left >= similarity / (1 + similarity) * (F.abs("x.size") + F.abs("y.size")) - 1e-9
+    return _pairs(x.join(y, (F.col("x.word") == F.col("y.word")) & enough & _alike("x", "y", similarity)))
 
 
 def _confirmed(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """``line``: the later lines of ``pairs`` whose whole sets of runs are similar enough."""
+    """``line``: the later lines of ``pairs`` whose whole sets of words are similar enough."""
     named = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    sets = lines.join(checked_broadcast(named, row_bytes=32), "line").select("line", _shingles("words").alias("runs"))
-    sets = sets.dropDuplicates(["line"]).checkpoint()
-    both = pairs.join(sets.toDF("a", "a_runs"), "a").join(sets.toDF("b", "b_runs"), "b")
-    common = F.size(F.array_intersect("a_runs", "b_runs"))
-    total = F.size("a_runs") + F.size("b_runs") - common
+    sets = lines.join(checked_broadcast(named, row_bytes=32), "line").select("line", "words").dropDuplicates(["line"])
+    sets = sets.select("line", _tokens("words").alias("tokens")).checkpoint()
+    both = pairs.join(sets.toDF("a", "a_tokens"), "a").join(sets.toDF("b", "b_tokens"), "b")
+    common = F.size(F.array_intersect("a_tokens", "b_tokens"))
+    total = F.size("a_tokens") + F.size("b_tokens") - common
     return both.where(common >= similarity * total - 1e-9).select(F.col("a").alias("line")).distinct().checkpoint()
 
 
 def resembling_lines(lines: DataFrame, prefixes: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``line``: the lines that resemble an earlier one.
 
-    Each line is first compared with the earliest line of every run it shares,
-    which settles most of a large group of near copies without pairing its
-    members. Only lines still open are then compared with all earlier ones.
+    Each line is first compared with the earliest lines that have a picked word
+    in common with it, which settles most of a large group of near copies
+    without pairing its members. Only lines still open are then compared with
+    all earlier ones.
     """
-    postings = prefixes.select("line", "place", "size", F.posexplode("runs").alias("at", "run"))
-    met = postings.groupBy("run").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high")
-    shared = postings.join(checked_broadcast(met.select("run"), row_bytes=32), "run").checkpoint()
-    earliest = shared.groupBy("run").agg(F.min(F.struct("place", "line", "size", "at")).alias("y")).select("run", "y.*")
-    settled = _confirmed(_candidates(shared, earliest, similarity), lines, similarity)
-    still_open = shared.join(settled, "line", "left_anti")
-    return settled.unionByName(_confirmed(_candidates(still_open, shared, similarity), lines, similarity))
+    settled = _confirmed(_with_earliest(prefixes, similarity), lines, similarity)
+    known = checked_broadcast(settled.withColumn("settled", F.lit(True)), row_bytes=32)
+    size = F.when(F.col("settled"), -F.col("size")).otherwise(F.col("size"))
+    marked = prefixes.join(known, "line", "left").withColumn("size", size)
+    return settled.unionByName(_confirmed(_with_all_earlier(marked, similarity), lines, similarity))
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_a, doc_b, removed``: the numbers of the lines to remove, for rows of ``docs`` that have any.
 
     A line goes if an earlier line equals or resembles it, whether or not that
-    one stays. Lines are ordered by ``doc_id`` (NULL first), then by text hash.
+    one stays. Lines are ordered by ``doc_id`` (NULL first), then by line number;
+    lines of different texts with the same id and number in an order of hashes.
     """
     lines = corpus_lines(docs)
     firsts = lines.groupBy("line").agg(F.min(_place()).alias("place")).select("line", "place.*").checkpoint()
     at = [*DOC, "line_no"]
     copies = lines.select(*at).join(firsts.select(*at), at, "left_anti").checkpoint()
     marked = checked_broadcast(copies.distinct(), row_bytes=64)
-    prefixes = _prefixes(lines, similarity).join(
-        marked, [F.col(f"place.{c}") == marked[c] for c in at], "left_anti"
-    ).checkpoint()
+    prefixes = _prefixes(lines.join(marked, at, "left_anti"), similarity).checkpoint()
     later = firsts.join(resembling_lines(lines, prefixes, similarity), "line").select(*at)
     return copies.unionByName(later).groupBy(*DOC).agg(F.collect_set("line_no").alias("removed"))
 

@@ -48,9 +48,9 @@ def test_edited_passages_are_found_with_slack(spark):
     assert decontaminate.matches(index, terms, 10, slack=2).count() > 0
 
 
-def _runs(line: str) -> set:
-    words = line.lower().split()
-    return {tuple(words[i:i + 5]) for i in range(max(len(words) - 4, 1))} if words else set()
+def _similar(a: str, b: str) -> bool:
+    x, y = set(a.lower().split()), set(b.lower().split())
+    return bool(x and y) and len(x & y) >= 0.8 * len(x | y)
 
 
 def test_later_similar_lines_go(spark):
@@ -60,11 +60,9 @@ def test_later_similar_lines_go(spark):
     for i, text in rows:
         kept = []
         for line in (text or "").split("\n"):
-            runs = _runs(line)
-            if not runs or not any(len(runs & s) >= 0.8 * len(runs | s) for s in seen):
+            if not any(_similar(line, s) for s in seen):
                 kept.append(line)
-            if runs:
-                seen.append(runs)
+            seen.append(line)
         want[i] = None if text is None else "\n".join(kept)
     got = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(docs).select("row.*").collect()}
     assert got == want
@@ -77,11 +75,18 @@ def test_line_goes_that_resembles_its_neighbour_but_not_the_first_of_the_group(s
     chain = [" ".join(f"{w}c" if i < 2 * step else w for i, w in enumerate(words)) for step in range(8)]
     docs = spark.createDataFrame(list(enumerate(chain)), "doc_id bigint, text string")
 
-    sets = [_runs(line) for line in chain]
-    want = {b for a, b in combinations(range(8), 2) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    want = {b for a, b in combinations(range(8), 2) if _similar(chain[a], chain[b])}
     got = line_dedup.remove_repeated_lines(docs).where("emptied").select("row.doc_id").collect()
     assert {r["doc_id"] for r in got} == want
-    assert len(sets[0] & sets[7]) < 0.8 * len(sets[0] | sets[7]) and 7 in want
+    assert not _similar(chain[0], chain[7]) and 7 in want
+
+
+def test_short_line_with_one_changed_word_goes(spark):
+    words = [f"w{i}" for i in range(20)]
+    texts = [" ".join(words), " ".join(words[:9] + ["other"] + words[10:]), " ".join(words[:9] + ["a", "b", "c"] + words[12:]), None, " ".join(words)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)] * 2 + [(None, "alone here")], "doc_id bigint, text string")
+    got = line_dedup.remove_repeated_lines(docs).select("row.doc_id", "n_removed").collect()
+    assert sorted(map(tuple, got), key=str) == sorted([(0, 0), (1, 1), (2, 0), (3, 0), (4, 1)] * 2 + [(None, 0)], key=str)
 
 
 def test_index_meets_every_pair_with_four_shared_bytes():
