@@ -19,8 +19,10 @@ from harvestline.operators.common import checked_broadcast
 
 SIMILARITY = 0.8
 
-# Ways to pick a word for the first comparison; they decide the work left for the second, never the result.
-PICKS = 3
+# Ways to pick a word for the first comparison, and early lines compared for each word picked.
+# They decide the work left for the second comparison, never the result.
+PICKS = 4
+LEADERS = 8
 
 # Words are counted by the last bits of their hash: the counts fill one small
 # table at any corpus size and only decide the order, never the result.
@@ -109,11 +111,18 @@ def _pairs(joined: DataFrame) -> DataFrame:
 
 
 def _with_earliest(prefixes: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``a, b`` of a line and the earliest one that has the same word picked from its prefix, for a few ways to pick."""
-    picks = [F.array_min(F.transform("prefix", lambda t, n=n: F.xxhash64(t, F.lit(n)))) for n in range(PICKS)]
+    """Pairs ``a, b`` of a line and a few early ones of its size that have the same word picked from their prefix.
+
+    The early ones are the first of each share of the lines, dealt by hash: an
+    edited copy may resemble another copy, but not the very first.
+    """
+    # The size keeps unrelated lines that happen to use a word first from standing in for a group of near copies.
+    pick = lambda n: F.array_min(F.transform("prefix", lambda t: F.xxhash64(t, F.lit(n))))
+    picks = [F.xxhash64(pick(n), "size") for n in range(PICKS)]
     picked = prefixes.select("doc_id", "line_no", "line", "size", "bits", F.explode(F.array(*picks)).alias("pick"))
-    first = picked.groupBy("pick").agg(F.min(F.struct("doc_id", "line_no", "line", "size", "bits")).alias("y"), F.count("*").alias("n"))
-    earliest = checked_broadcast(first.where("n > 1").select("pick", "y.*"), row_bytes=64)
+    first = picked.groupBy("pick", (F.col("line") % LEADERS).alias("leader")).agg(F.min(F.struct("doc_id", "line_no", "line", "size", "bits")).alias("y"), F.max("line").alias("last"))
+    shared = first.groupBy("pick").agg(F.collect_list("y").alias("ys"), F.min("y.line").alias("low"), F.max(F.greatest("y.line", "last")).alias("high"))
+    earliest = checked_broadcast(shared.where("low < high").select("pick", F.inline("ys")), row_bytes=64)
     return _pairs(picked.alias("x").join(earliest.alias("y"), (F.col("x.pick") == F.col("y.pick")) & _alike("x", "y", similarity)))
 
 
