@@ -6,6 +6,8 @@ import re
 from itertools import islice
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
@@ -15,7 +17,11 @@ WORD_CACHE = 900_000
 KEPT_WORDS = 200_000
 
 _CUT = "\x1f"
-_WIDE_SPACE = re.compile(r"\s\s")
+_WIDE_SPACE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]{2}"
+
+# Marks that may follow the letters of a word; with an apostrophe a tokenizer may keep letters together.
+_MARKS = ".,;:!?#$%&*()[]{}<>/=+-~^|@\""
+_LETTERS_AND_MARKS = re.compile(rf" ?[^\W\d_]+[{re.escape(_MARKS)}]+")
 
 
 def tokenizer_json(spark: SparkSession, path: str) -> Broadcast:
@@ -69,6 +75,10 @@ class WordEncoder:
         self.letters = len(pieces) == 1 and pieces[0][0].endswith(word) and word in (sample[1:], sample[1:].lower())
         self.lower = word != sample[1:]
         self.prefix = pieces[0][0][:-len(word)] if self.letters else ""
+        # Marks after letters are encoded on their own if the tokenizer cuts before each of them.
+        cuts = all(len(cut.pre_tokenize_str(f" Thé{mark}{mark}")) == 2 for mark in _MARKS) if cut else False
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.apart = cuts and not any(_LETTERS_AND_MARKS.fullmatch(t.content) for t in added)
 
     def _forget(self) -> None:
         """Keep only the words met first."""
@@ -106,31 +116,51 @@ class WordEncoder:
         each = [[t.id for t in merge(self.prefix + (w[1:].lower() if self.lower else w[1:]))] for w in group]
         return np.array([i for ids in each for i in ids], np.uint32), np.fromiter(map(len, each), np.int64, len(each))
 
+    def _kind(self, word: str) -> int:
+        """How a word is encoded: 0 between marks, 1 in a row with others, 2 straight from the merging model."""
+        if word[:1] != " ":
+            return 0
+        return 2 if self.letters and word.isascii() and word[1:].isalpha() else 1
+
+    def _store(self, words: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
+        """Keep the ids of ``words``."""
+        chosen = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+        while self.used + len(ids) > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
+        self.ids[self.used:self.used + len(ids)] = ids
+        self.starts[chosen] = self.used + np.cumsum(sizes) - sizes
+        self.sizes[chosen] = sizes
+        self.used += len(ids)
+
     def _learn(self) -> None:
-        """Encode the words numbered since the last call, many per library call."""
+        """Encode the words numbered since the last call, many per library call.
+
+        Letters followed by marks get the ids of both, so that a word is
+        encoded once and not again for every mark that follows it somewhere.
+        """
         new = list(islice(self.numbers, self.known, None))
-        total = len(self.numbers)
-        while total >= len(self.starts):
+        marked, parts = [], []
+        kinds: tuple[list[str], ...] = ([], [], [])
+        for word in new:
+            letters = word.rstrip(_MARKS) if self.apart else word
+            if letters != word and letters[1:].isalpha() and (letters[0] == " " or letters[0].isalpha()):
+                marked.append(word)
+                parts += letters, word[len(letters):]
+            else:
+                kinds[self._kind(word)].append(word)
+        parts = [self.numbers[part] for part in parts]
+        for word in islice(self.numbers, self.known + len(new), None):
+            kinds[self._kind(word)].append(word)
+        while len(self.numbers) >= len(self.starts):
             self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
             self.sizes = np.concatenate([self.sizes, np.zeros_like(self.sizes)])
-        kinds: tuple[list[int], ...] = ([], [], [])
-        for k, word in enumerate(new, self.known):
-            if word[:1] != " ":
-                kinds[0].append(k)
-            else:
-                kinds[2 if self.letters and word.isascii() and word[1:].isalpha() else 1].append(k)
         for kind, chosen in enumerate(kinds):
             for i in range(0, len(chosen), 512):
-                part = chosen[i:i + 512]
-                group = [new[k - self.known] for k in part]
-                ids, sizes = self._merged(group) if kind == 2 else self._group_ids(group)
-                while self.used + len(ids) > len(self.ids):
-                    self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
-                self.ids[self.used:self.used + len(ids)] = ids
-                self.starts[part] = self.used + np.cumsum(sizes) - sizes
-                self.sizes[part] = sizes
-                self.used += len(ids)
-        self.known = total
+                group = chosen[i:i + 512]
+                self._store(group, *(self._merged(group) if kind == 2 else self._group_ids(group)))
+        ids, sizes = self._ids(np.array(parts, np.int64))
+        self._store(marked, ids, sizes.reshape(-1, 2).sum(1))
+        self.known = len(self.numbers)
 
     def _number(self, words: list[str]) -> np.ndarray:
         """The number of each word; new ones are encoded."""
@@ -143,8 +173,11 @@ class WordEncoder:
 
     def _numbered(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The word numbers of all texts in a row, and how many each text has."""
-        cut = [self.words(t) for t in texts]
-        return self._number([w for words in cut for w in words]), np.fromiter(map(len, cut), np.int64, len(cut))
+        # As ``words`` cuts a text; a word that occurs often is looked up once.
+        marked = pc.replace_substring(pa.array(texts, pa.large_string()), " ", _CUT + " ")
+        cut = pc.split_pattern(pc.replace_substring(marked, "\n", f"{_CUT}\n{_CUT}"), _CUT)
+        found = cut.flatten().dictionary_encode()
+        return self._number(found.dictionary.to_numpy(zero_copy_only=False))[found.indices.to_numpy()], pc.list_value_length(cut).to_numpy().astype(np.int64)
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the words in a row, and how many each has."""
@@ -157,7 +190,9 @@ class WordEncoder:
         return self.ids[np.arange(total) + np.repeat(self.starts[numbers] - (ends - sizes), sizes)], sizes
 
     def _plain(self, texts: list[str]) -> np.ndarray:
-        return np.array([self.by_word and _CUT not in t and not _WIDE_SPACE.search(t) for t in texts], bool)
+        """Which texts have the ids of their words."""
+        odd = pc.match_substring_regex(pa.array(texts, pa.large_string()), f"{_CUT}|{_WIDE_SPACE}")
+        return ~odd.to_numpy(zero_copy_only=False) & self.by_word
 
     def count(self, texts: list[str]) -> np.ndarray:
         """The number of tokens of each text."""

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from harvestline.llm import simple8b, token_counts, token_files
 from harvestline.llm.encoding import WordEncoder
 
-TEXTS = ["", " ", "One two, three.\nFour", "a  b\t\n c", "x <|endoftext|> y", "Été ÉTÉ Σας", "word " * 3000, None, "One two, three.\nFour"]
+TEXTS = ["", " ", "One two, three.\nFour", "a  b\t\n c", "x <|endoftext|> y", "Été ÉTÉ Σας", "It's (done)... ÉTÉ!!! x$$ 'so', a. b.c\nWord, word?! 3%\tword!", "word " * 3000, None, "One two, three.\nFour"]
 
 
 def _path(name: str) -> str:
