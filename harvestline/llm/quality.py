@@ -10,6 +10,7 @@ starts to fit the positives' peculiarities instead.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 from harvestline.llm.line_labels import SPACE, SYMBOLS
 from harvestline.llm.texts import per_text
 
-# Texts the model is fitted on, at most, of each kind: trusted and unlabelled.
-TRAINING_DOCS = 20_000
+# Trusted texts the model is fitted on, at most; unlabelled texts all count.
+TRUSTED_DOCS = 20_000
 
 _UPPER = bytes(range(65, 91))
 _LOWER = bytes(range(97, 123))
@@ -68,18 +69,59 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(scaled @ self.weights[1:] + self.weights[0], -30, 30)))
 
 
-def _newton(x: np.ndarray, y: np.ndarray, steps: int = 25, penalty: float = 1e-3) -> np.ndarray:
-    """Plain logistic regression with equal weight on both classes."""
-    w = np.zeros(x.shape[1])
-    weight = np.where(y, 0.5 / max(y.mean(), 1e-9), 0.5 / max(1 - y.mean(), 1e-9)) / len(y)
-    for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (weight * (p - y)) + penalty * w
-        w = w - np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + penalty * np.eye(len(w)), slope)
-    return w
+# Adds up a function of feature rows over all unlabelled texts.
+Total = Callable[[Callable[[np.ndarray], np.ndarray]], np.ndarray]
+
+
+def _chance(z: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
+
+
+def _poor_terms(x: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """Number of rows, loss of calling them poor, its slope and its curvature, in a row."""
+    z = x @ w
+    p = _chance(z)
+    curve = (x * (p * (1 - p))[:, None]).T @ x
+    return np.concatenate([[len(x), np.logaddexp(0, z).sum()], x.T @ p, curve.ravel()])
+
 
+def _least_risk(a: np.ndarray, total: Total, prior: float | None, steps: int = 25) -> np.ndarray:
+    """Weights of least risk by Newton's method; every step reads all unlabelled texts once.
 
-def estimate_prior(trusted: np.ndarray, mixture: np.ndarray) -> float:
+    ``a`` holds the trusted rows. With a ``prior``, the part of the risk that
+    stands for poor text is the unlabelled texts' less that of their good
+    share; a step that takes it below zero or raises the risk is halved.
+    Without one, unlabelled texts simply count as poor.
+    """
+    # The weights are held near zero as if by one row, which matters only where few texts are trusted.
+    width, penalty = a.shape[1], 1e-3 + 1 / len(a)
+    best, w, move, least = np.zeros(width), np.zeros(width), np.zeros(width), np.inf
+    for _ in range(steps):
+        n, loss, *rest = total(lambda x: _poor_terms(x, w))
+        slope, curve = np.array(rest[:width]) / n, np.reshape(rest[width:], (width, width)) / n
+        z = a @ w
+        if prior is None:
+            poor, good = loss / n, np.logaddexp(0, -z).mean()
+            p = _chance(z)
+            slope, curve = slope - a.T @ (1 - p) / len(a), curve + (a * (p * (1 - p))[:, None]).T @ a / len(a)
+        else:
+            # The curvatures of a trusted row's two losses cancel out, and their slopes add up to a constant.
+            poor, good = loss / n - prior * np.logaddexp(0, z).mean(), prior * np.logaddexp(0, -z).mean()
+            slope = slope - prior * a.mean(0)
+        risk = poor + good + penalty / 2 * w @ w
+        if poor < 0 or risk > least + 1e-12:
+            move = move / 2
+        else:
+            done = least - risk < 1e-6
+            best, least = w, risk
+            move = -np.linalg.solve(curve + penalty * np.eye(width), slope + penalty * w)
+            if done:
+                break
+        w = best + move
+    return best
+
+
+def estimate_prior(a: np.ndarray, total: Total) -> float:
     """The share of good text in unlabelled text.
 
     Wherever only good text lies, the mixture holds exactly the prior's share
@@ -87,70 +129,70 @@ def estimate_prior(trusted: np.ndarray, mixture: np.ndarray) -> float:
     the least ratio of the two over its upper parts, each with at least a
     fifth of the trusted texts, bounds the prior.
     """
-    x = np.concatenate([trusted, mixture])
-    w = _newton(x, np.arange(len(x)) < len(trusted))
-    a, b = np.sort(trusted @ w), np.sort(mixture @ w)
-    cuts = np.quantile(a, np.linspace(0.0, 0.8, 41))
-    ratio = (1 - np.searchsorted(b, cuts) / len(b)) / (1 - np.searchsorted(a, cuts) / len(a))
+    w = _least_risk(a, total, None)
+    trusted = np.sort(a @ w)
+    cuts = np.quantile(trusted, np.linspace(0.0, 0.8, 41))
+    below = total(lambda x: np.append(np.searchsorted(np.sort(x @ w), cuts), len(x)))
+    ratio = (1 - below[:-1] / below[-1]) / (1 - np.searchsorted(trusted, cuts) / len(trusted))
     return float(np.clip(ratio.min(), 0.05, 0.99))
 
 
-def fit(trusted: np.ndarray, mixture: np.ndarray, prior: float | None = None, steps: int = 400) -> QualityModel:
-    """Minimise the non-negative unbiased risk of a logistic model by gradient steps.
+def fit(trusted: np.ndarray, total: Total, prior: float | None = None) -> QualityModel:
+    """Minimise the non-negative unbiased risk of a logistic model.
 
-    ``trusted`` and ``mixture`` are feature rows. ``prior`` is estimated when
-    not given. Without trusted or unlabelled texts every text scores 0.5.
+    ``trusted`` are feature rows and ``total`` adds up over all unlabelled
+    ones. ``prior`` is estimated when not given. Without trusted or unlabelled
+    texts every text scores 0.5.
     """
     width = trusted.shape[1]
-    if not len(trusted) or not len(mixture):
+    sums = total(lambda f: np.concatenate([[len(f)], f.sum(0), (f**2).sum(0)]))
+    if not len(trusted) or not len(sums) or not sums[0]:
         return QualityModel(np.zeros(width + 1), np.zeros(width), np.ones(width), 0.5)
-    middle, spread = mixture.mean(0), mixture.std(0) + 1e-3
+    middle = sums[1:width + 1] / sums[0]
+    spread = np.sqrt(np.maximum(sums[width + 1:] / sums[0] - middle**2, 0)) + 1e-3
     scale = lambda f: np.hstack([np.ones((len(f), 1)), np.clip((f - middle) / spread, -8, 8)])
-    a, b = scale(trusted), scale(mixture)
-    prior = estimate_prior(a, b) if prior is None else prior
-    w, slope, power = np.zeros(width + 1), np.zeros(width + 1), np.zeros(width + 1)
-    sigmoid = lambda z: 1 / (1 + np.exp(-np.clip(z, -30, 30)))
-    for k in range(1, steps + 1):
-        za, zb = a @ w, b @ w
-        as_good = -prior * (a.T @ sigmoid(-za)) / len(a)
-        poor_risk = np.logaddexp(0, zb).mean() - prior * np.logaddexp(0, za).mean()
-        as_poor = (b.T @ sigmoid(zb)) / len(b) - prior * (a.T @ sigmoid(za)) / len(a)
-        # Below zero the estimate has been overfitted: step back up instead of on.
-        gradient = (as_good + as_poor if poor_risk >= 0 else -as_poor) + 1e-3 * w
-        slope, power = 0.9 * slope + 0.1 * gradient, 0.99 * power + 0.01 * gradient**2
-        w = w - 0.05 * (slope / (1 - 0.9**k)) / (np.sqrt(power / (1 - 0.99**k)) + 1e-8)
-    return QualityModel(w, middle, spread, prior)
-
-
-def _feature_rows(docs: DataFrame) -> np.ndarray:
-    """Features of every row of ``docs``, on the driver; callers bound the rows."""
+    a, scaled = scale(trusted), lambda use: total(lambda f: use(scale(f)))
+    prior = estimate_prior(a, scaled) if prior is None else prior
+    return QualityModel(_least_risk(a, scaled, prior), middle, spread, prior)
 
-    def prepare():
-        return lambda part: {
-            "f": [np.array(text_features(t)).tobytes() for t in part.column("text").cast(pa.binary()).to_pylist()]
-        }
 
-    found = per_text(docs, "f binary", prepare).orderBy("doc_id").collect()
-    return np.array([np.frombuffer(r["f"]) for r in found]).reshape(len(found), len(text_features(b"")))
+def _rows(found: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(found)).reshape(len(found), len(text_features(b"")))
 
 
-def fit_quality_model(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCS) -> QualityModel:
-    """Learn from up to ``most`` trusted and ``most`` unlabelled documents, chosen by their id's hash.
+def _total(features: DataFrame) -> Total:
+    """Sums over the column ``f`` of ``features``, added up where the rows are."""
+
+    def total(use: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = [use(_rows(batch.column("f").to_pylist())) for batch in batches if batch.num_rows]
+            if sums:
+                yield pa.RecordBatch.from_pydict({"at": np.arange(len(sums[0]), dtype=np.int32), "part": np.sum(sums, 0, float)})
+
+        parts = features.select("f").mapInArrow(run, "at int, part double")
+        return np.array([r["whole"] for r in parts.groupBy("at").agg(F.sum("part").alias("whole")).orderBy("at").collect()])
+
+    return total
+
+
+def fit_quality_model(docs: DataFrame, labels: DataFrame, most: int = TRUSTED_DOCS) -> QualityModel:
+    """Learn from up to ``most`` trusted documents, chosen by their id's hash, and from all text of ``docs``.
 
     ``docs`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id`` and
     ``quality``, where 1 marks a trusted document. An id with several labels
-    is trusted only if all are 1. The unlabelled text is drawn from all of
-    ``docs``, as it is found on the web; NULL ids are left out.
+    is trusted only if all are 1; a NULL id never is. The unlabelled text is
+    every row of ``docs``, as it is found on the web, trusted ones included.
     """
-    by_hash = [F.xxhash64("doc_id"), F.col("doc_id")]
-    trusted = (
-        labels.where("doc_id is not null").groupBy("doc_id").agg(F.min(F.coalesce("quality", F.lit(0))).alias("__good"))
-        .where("__good = 1").join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(*by_hash).limit(most)
-    )
-    mixture = docs.where("doc_id is not null").select("doc_id").orderBy(*by_hash).limit(most)
-    texts = docs.select("doc_id", "text")
-    pick = lambda ids: _feature_rows(texts.join(F.broadcast(ids.select("doc_id").distinct()), "doc_id"))
-    return fit(pick(trusted), pick(mixture))
+
+    def prepare():
+        return lambda part: {
+            "f": [np.array(text_features(t)).tobytes() for t in part.column("text").cast(pa.binary()).to_pylist()]
+        }
+
+    features = per_text(docs, "f binary", prepare).checkpoint()
+    good = labels.groupBy("doc_id").agg(F.min(F.coalesce("quality", F.lit(0))).alias("good")).where("good = 1")
+    trusted = features.join(good, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id", "f").limit(most).select("f")
+    return fit(_rows([bytes(r["f"]) for r in trusted.collect()]), _total(features))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.3) -> DataFrame:

@@ -120,11 +120,32 @@ def test_packing_respects_space_sources_and_copies(spark):
 def test_quality_model_separates_held_out_texts():
     rng = np.random.default_rng(0)
     good, poor = rng.normal(1, 1, (900, 4)), rng.normal(-2, 1, (600, 4))
-    model = quality.fit(good[:300], np.concatenate([good[300:600], poor[:300]]))
+    mixture = np.concatenate([good[300:600], poor[:300]])
+    model = quality.fit(good[:300], lambda f: f(mixture[:200]) + f(mixture[200:]))
     assert 0.35 < model.prior < 0.65
     assert (model.score(good[600:]) > 0.5).mean() > 0.9 and (model.score(poor[300:]) < 0.5).mean() > 0.9
 
 
+def test_quality_is_learned_from_a_table(spark):
+    shouting = lambda i: f"{_text(i, 4).upper()}!! $$ " * 12
+    rows = [(i, shouting(i) if i % 3 == 0 else _text(i, 60 + i % 40) + ".") for i in range(600)]
+    odd = [(None, _text(1, 50)), (600, None), (600, None), (601, ""), (602, _text(7, 70) + "."), (602, _text(7, 70) + "."), (603, _text(8, 90_000))]
+    docs = spark.createDataFrame([(*r, 0, b"") for r in rows + odd], "doc_id bigint, text string, quality int, f binary")
+    labels = spark.createDataFrame([(i, int(i % 3 > 0), "x") for i in range(300)] + [(None, 1, "x"), (1, None, "x")], "doc_id bigint, quality int, text string")
+    model = quality.fit_quality_model(docs, labels)
+    got = quality.score_quality(docs, model).toPandas()
+    assert len(got) == len(rows + odd) and got.score.between(0, 1).all()
+    held_out = got[got.doc_id.between(300, 599)]
+    assert (held_out.predicted == (held_out.doc_id % 3 > 0)).all()
+    assert got[got.doc_id == 602].score.nunique() == 1
+    # The number of trusted texts is bounded; what is not labelled counts in full at any bound.
+    features = lambda t: np.array(quality.text_features((t or "").encode()))
+    mean = np.mean([features(t) for _, t in rows + odd], 0)
+    assert np.allclose(quality.fit_quality_model(docs, labels, most=50).middle, mean)
+    for none in (quality.fit_quality_model(docs.limit(0), labels), quality.fit_quality_model(docs, labels.limit(0))):
+        assert quality.score_quality(docs, none).where("score <> 0.5").count() == 0
+
+
 def test_viterbi_finds_the_best_labelling():
     rng = np.random.default_rng(1)
     model = line_labels.LineModel(rng.normal(size=line_labels.FEATURES), rng.normal(size=(2, 2)))
