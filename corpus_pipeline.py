@@ -4,6 +4,12 @@ Each stage takes the documents its predecessor kept and is written to the
 shared checkpoint folder before the next one reads them, so a lost executor
 costs at most part of one stage. ``run`` applies all of ``STAGES`` to the
 ``documents`` table of a folder and returns the packed sequences.
+
+All stages but the last return whole rows with all columns they came with,
+whatever their names, and take an empty table to an empty one. Rows are told
+apart by their place in the files: rows with a NULL or repeated id are judged
+each by its own text, and a NULL text like an empty one. Of equal texts, the
+row that is read first counts as the first.
 """
 
 from __future__ import annotations
@@ -15,23 +21,20 @@ from harvestline.config import run_folder
 from harvestline.llm import decontaminate, jobs, line_dedup, quality, simhash
 from harvestline.operators.common import checked_broadcast
 
-_ROW = "__row"
-
-
 def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number for each row, the same whenever its files are read."""
-    return docs.withColumn(_ROW, F.monotonically_increasing_id())
+    """``row``, all columns of a row, and ``number``, the same whenever the files of ``docs`` are read."""
+    return docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number"))
 
 
 def _by_row(docs: DataFrame) -> DataFrame:
     """Row numbers as ``doc_id``, so that operators tell repeated and NULL ids apart."""
-    return _numbered(docs).select(F.col(_ROW).alias("doc_id"), "text")
+    return _numbered(docs).select(F.col("number").alias("doc_id"), "row.text")
 
 
 def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
     """``docs`` less the rows whose numbers are in ``rows``."""
-    dropped = checked_broadcast(rows.select(F.col("doc_id").alias(_ROW)), row_bytes=32)
-    return _numbered(docs).join(dropped, _ROW, "left_anti").drop(_ROW)
+    dropped = checked_broadcast(rows.select(F.col("doc_id").alias("number")), row_bytes=32)
+    return _numbered(docs).join(dropped, "number", "left_anti").select("row.*")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
