@@ -66,7 +66,8 @@ class QualityModel:
     def score(self, features: np.ndarray) -> np.ndarray:
         """The chance that each text is good."""
         scaled = np.clip((features - self.middle) / self.spread, -8, 8)
-        return 1 / (1 + np.exp(-np.clip(scaled @ self.weights[1:] + self.weights[0], -30, 30)))
+        # Summed row by row: a matrix product may round equal rows differently by their place.
+        return _chance((scaled * self.weights[1:]).sum(1) + self.weights[0])
 
 
 # Adds up a function of feature rows over all unlabelled texts.
