@@ -94,12 +94,26 @@ def rank_in_groups(df: DataFrame, keys: Sequence[str], order: Sequence, name: st
 BROADCAST_LIMIT_BYTES = 128 << 20
 
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage: a checkpoint in the shared
-    checkpoint folder when one is set (it survives lost executors), else a cache."""
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.cache()
+    checkpoint folder when one is set (it survives lost executors), else a cache.
+
+    Nothing reads the shuffle files behind a checkpoint again, so Spark is told
+    to remove them at once. A job of many steps then needs disk for its
+    checkpoints and one step's shuffles, not for those of all steps.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        return df.cache()
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        return df.select("*").checkpoint(eager=True)  # the setting holds for queries made after it
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
 
 
 def checked_broadcast(df: DataFrame, row_bytes: int, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from harvestline.operators import discovery as D
 from harvestline.operators import ledger as LG
 from harvestline.operators import responses as R
+from harvestline.operators.common import materialize
 from harvestline.sources.tables import Tables
 
 
@@ -77,3 +79,13 @@ def test_label_segments_of_a_hot_url_are_found_in_several_ranges(spark):
     got = LG.label_changes(ledger).select("url", "seq", "display_name", "from_at", "n_rows").collect()
     assert sorted(([*r] for r in got if r.url == "hot"), key=lambda r: r[1]) == want
     assert sorted(([*r] for r in got if r.url != "hot"), key=str) == sorted([["cold", 1, "a", start, 2], [None, 1, "a", start, 2]], key=str)
+
+
+def test_shuffle_files_are_removed_once_a_step_is_stored(spark):
+    def shuffle_files() -> int:
+        return spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString(" ").count("/shuffle_")
+
+    before = shuffle_files()
+    stored = materialize(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count())
+    assert {r["k"]: r["count"] for r in stored.collect()} == {k: 143 if k < 6 else 142 for k in range(7)}
+    assert shuffle_files() <= before
