@@ -3,7 +3,7 @@
 An exact set-similarity join over the lines' words. Each line's words are put
 in order of rarity. Two lines of Jaccard similarity ``t`` must share one of the
 first few (prefix filter), at places that leave enough words to share
-(positional filter), and be of similar length (length filter). 64 parities of
+(positional filter), and be of similar length (length filter). 128 parities of
 each set rule out most of the pairs left; the others are verified on their
 whole sets.
 """
@@ -11,11 +11,13 @@ whole sets.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from harvestline.operators.common import checked_broadcast
+from harvestline.operators.common import checked_broadcast, materialize
 
 SIMILARITY = 0.8
 
@@ -28,6 +30,13 @@ LEADERS = 8
 # table at any corpus size and only decide the order, never the result.
 COUNTER_BITS = 18
 
+# Lines are compared with all earlier ones in this many rounds, each for a share of the words,
+# so that only one share of the lists of lines by word is on disk at a time.
+ROUNDS = 6
+
+# What comparisons know of a line.
+OUTLINE = ["doc_id", "line_no", "line", "size", "low_bits", "high_bits"]
+
 DOC = ["doc_a", "doc_b"]
 
 
@@ -54,11 +63,13 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _split(words: Column | str) -> Column:
-    return F.split(F.translate(words, "\t\r\x0b\f", "    "), " ")
+def _split(words: str) -> Column:
+    # Few lines hold white space other than spaces, and replacing it takes longer than looking for it.
+    other = reduce(or_, (F.contains(F.col(words), F.lit(c)) for c in "\t\r\x0b\f"))
+    return F.split(F.when(other, F.translate(words, "\t\r\x0b\f", "    ")).otherwise(F.col(words)), " ")
 
 
-def _tokens(words: Column | str) -> Column:
+def _tokens(words: str) -> Column:
     """Hashes of a line's distinct words."""
     return F.array_distinct(F.transform(F.array_remove(_split(words), ""), lambda w: F.xxhash64(w)))
 
@@ -69,22 +80,23 @@ def _bucket(token: Column) -> Column:
 
 def _rarity_levels(lines: DataFrame) -> Column:
     """For each counter, how frequent its words are on a scale of powers of two; an array literal."""
-    words = lines.select(F.explode(_split("words")).alias("word"))
+    # An outer explode: for a plain one Spark splits each line twice, first to see whether it has any word.
+    words = lines.select(F.explode_outer(_split("words")).alias("word"))
     levels = ["0"] * (1 << COUNTER_BITS)
     for bucket, count in words.groupBy(_bucket(F.xxhash64("word")).alias("bucket")).count().collect():
         levels[bucket] = str(count.bit_length())
     return F.split(F.lit(",".join(levels)), ",").cast("array<tinyint>")
 
 
-def _bits(tokens: Column | str) -> Column:
-    """64 parities of a set. Two sets differ in at least as many tokens as their parities differ in bits."""
-    one = F.lit(1).cast("bigint")
-    flip = lambda held, t: held.bitwiseXOR(F.call_function("shiftleft", one, t.bitwiseAND(F.lit(63)).cast("int")))
+def _bits(tokens: Column | str, half: int) -> Column:
+    """64 of a set's 128 parities. Two sets differ in at least as many tokens as their parities differ in bits."""
+    counts = lambda t: F.shiftright(t, 6).bitwiseAND(F.lit(1)).bitwiseXOR(F.lit(1 - half))
+    flip = lambda held, t: held.bitwiseXOR(F.call_function("shiftleft", counts(t), t.bitwiseAND(F.lit(63)).cast("int")))
     return F.aggregate(tokens, F.lit(0).cast("bigint"), flip)
 
 
 def _prefixes(lines: DataFrame, similarity: float) -> DataFrame:
-    """``line, doc_id, line_no, size, bits, prefix``: each line's number of words and the rarest ones, one of which any similar line shares."""
+    """``OUTLINE + prefix``: each line's number of words and the rarest ones, one of which any similar line shares."""
     levels = _rarity_levels(lines)
     ranked = F.sort_array(F.transform(
         "tokens", lambda t: F.shiftleft(F.get(levels, _bucket(t).cast("int")).cast("bigint"), 56).bitwiseOR(F.shiftrightunsigned(t, 8)),
@@ -92,7 +104,7 @@ def _prefixes(lines: DataFrame, similarity: float) -> DataFrame:
     size = F.size("tokens")
     length = (size - F.ceil(similarity * size - 1e-9) + 1).cast("int")
     return lines.select("line", "doc_id", "line_no", _tokens("words").alias("tokens")).select(
-        "line", "doc_id", "line_no", size.alias("size"), _bits("tokens").alias("bits"), F.slice(ranked, F.lit(1), length).alias("prefix")
+        "line", "doc_id", "line_no", size.alias("size"), _bits("tokens", 0).alias("low_bits"), _bits("tokens", 1).alias("high_bits"), F.slice(ranked, F.lit(1), length).alias("prefix")
     )
 
 
@@ -102,12 +114,12 @@ def _alike(x: str, y: str, similarity: float) -> Column:
     # The size of a settled line is negative, which fails the length filter for it as the later line only.
     a, b = F.col(f"{x}.size"), F.abs(f"{y}.size")
     length = (a >= similarity * b - 1e-9) & (b >= similarity * a - 1e-9)
-    differ = F.bit_count(F.col(f"{x}.bits").bitwiseXOR(F.col(f"{y}.bits")))
+    differ = sum(F.bit_count(F.col(f"{x}.{half}").bitwiseXOR(F.col(f"{y}.{half}"))) for half in ("low_bits", "high_bits"))
     return length & (differ <= (1 - similarity) / (1 + similarity) * (a + b) + 1e-9) & (place(x) > place(y))
 
 
 def _pairs(joined: DataFrame) -> DataFrame:
-    return joined.select(F.col("x.line").alias("a"), F.col("y.line").alias("b")).distinct().checkpoint()
+    return materialize(joined.select(F.col("x.line").alias("a"), F.col("y.line").alias("b")).distinct())
 
 
 def _with_earliest(prefixes: DataFrame, similarity: float) -> DataFrame:
@@ -116,35 +128,40 @@ def _with_earliest(prefixes: DataFrame, similarity: float) -> DataFrame:
     The early ones are the first of each share of the lines, dealt by hash: an
     edited copy may resemble another copy, but not the very first.
     """
-    # The size keeps unrelated lines that happen to use a word first from standing in for a group of near copies.
-    pick = lambda n: F.array_min(F.transform("prefix", lambda t: F.xxhash64(t, F.lit(n))))
-    picks = [F.xxhash64(pick(n), "size") for n in range(PICKS)]
-    picked = prefixes.select("doc_id", "line_no", "line", "size", "bits", F.explode(F.array(*picks)).alias("pick"))
-    first = picked.groupBy("pick", (F.col("line") % LEADERS).alias("leader")).agg(F.min(F.struct("doc_id", "line_no", "line", "size", "bits")).alias("y"), F.max("line").alias("last"))
-    shared = first.groupBy("pick").agg(F.collect_list("y").alias("ys"), F.min("y.line").alias("low"), F.max(F.greatest("y.line", "last")).alias("high"))
-    earliest = checked_broadcast(shared.where("low < high").select("pick", F.inline("ys")), row_bytes=64)
-    return _pairs(picked.alias("x").join(earliest.alias("y"), (F.col("x.pick") == F.col("y.pick")) & _alike("x", "y", similarity)))
+    found = []
+    for n in range(PICKS):
+        word = F.array_min(F.transform("prefix", lambda t: F.xxhash64(t, F.lit(n))))
+        # The size keeps unrelated lines that happen to use a word first from standing in for a group of near copies.
+        picked = prefixes.select(*OUTLINE, F.xxhash64(word, "size").alias("pick"))
+        first = picked.groupBy("pick", (F.col("line") % LEADERS).alias("leader")).agg(F.min(F.struct(*OUTLINE)).alias("y"), F.max("line").alias("last"))
+        shared = first.groupBy("pick").agg(F.collect_list("y").alias("ys"), F.min("y.line").alias("low"), F.max(F.greatest("y.line", "last")).alias("high"))
+        earliest = checked_broadcast(shared.where("low < high").select("pick", F.inline("ys")), row_bytes=256)
+        found.append(_pairs(picked.alias("x").join(earliest.alias("y"), (F.col("x.pick") == F.col("y.pick")) & _alike("x", "y", similarity))))
+    return materialize(reduce(DataFrame.unionByName, found).distinct())
 
 
 def _with_all_earlier(prefixes: DataFrame, similarity: float) -> DataFrame:
     """Pairs ``a, b`` of lines, ``b`` the earlier one, that share a word of their prefixes and pass all filters."""
-    postings = prefixes.select("doc_id", "line_no", "line", "size", "bits", F.posexplode("prefix").alias("at", "word"))
+    postings = prefixes.select(*OUTLINE, F.posexplode("prefix").alias("at", "word"))
     x, y = postings.alias("x"), postings.alias("y")
     # Seen from the first word two lines share, they can share no more than what is left of either.
     left = F.least(F.abs("x.size") - F.col("x.at"), F.abs("y.size") - F.col("y.at"))
     enough = left >= similarity / (1 + similarity) * (F.abs("x.size") + F.abs("y.size")) - 1e-9
-    return _pairs(x.join(y, (F.col("x.word") == F.col("y.word")) & enough & _alike("x", "y", similarity)))
+    met = (F.col("x.word") == F.col("y.word")) & enough & _alike("x", "y", similarity)
+    share = lambda side, n: F.pmod(F.col(f"{side}.word"), F.lit(ROUNDS)) == n
+    rounds = [_pairs(x.where(share("x", n)).join(y.where(share("y", n)), met)) for n in range(ROUNDS)]
+    return materialize(reduce(DataFrame.unionByName, rounds).distinct())
 
 
 def _confirmed(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """``line``: the later lines of ``pairs`` whose whole sets of words are similar enough."""
     named = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
     sets = lines.join(checked_broadcast(named, row_bytes=32), "line").select("line", "words").dropDuplicates(["line"])
-    sets = sets.select("line", _tokens("words").alias("tokens")).checkpoint()
+    sets = materialize(sets.select("line", _tokens("words").alias("tokens")))
     both = pairs.join(sets.toDF("a", "a_tokens"), "a").join(sets.toDF("b", "b_tokens"), "b")
     common = F.size(F.array_intersect("a_tokens", "b_tokens"))
     total = F.size("a_tokens") + F.size("b_tokens") - common
-    return both.where(common >= similarity * total - 1e-9).select(F.col("a").alias("line")).distinct().checkpoint()
+    return materialize(both.where(common >= similarity * total - 1e-9).select(F.col("a").alias("line")).distinct())
 
 
 def resembling_lines(lines: DataFrame, prefixes: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -170,11 +187,11 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     lines of different texts with the same id and number in an order of hashes.
     """
     lines = corpus_lines(docs)
-    firsts = lines.groupBy("line").agg(F.min(_place()).alias("place")).select("line", "place.*").checkpoint()
+    firsts = materialize(lines.groupBy("line").agg(F.min(_place()).alias("place")).select("line", "place.*"))
     at = [*DOC, "line_no"]
-    copies = lines.select(*at).join(firsts.select(*at), at, "left_anti").checkpoint()
-    marked = checked_broadcast(copies.distinct(), row_bytes=64)
-    prefixes = _prefixes(lines.join(marked, at, "left_anti"), similarity).checkpoint()
+    copies = materialize(lines.select(*at).join(firsts.select(*at), at, "left_anti"))
+    marked = checked_broadcast(copies.distinct(), row_bytes=128)
+    prefixes = materialize(_prefixes(lines.join(marked, at, "left_anti"), similarity))
     later = firsts.join(resembling_lines(lines, prefixes, similarity), "line").select(*at)
     return copies.unionByName(later).groupBy(*DOC).agg(F.collect_set("line_no").alias("removed"))
 
