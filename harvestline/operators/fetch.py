@@ -198,11 +198,11 @@ def _page_fetcher(schema: T.StructType, transport: Transport, retries: int, retr
 
 
 def _decoded(body: bytes, charset: str | None) -> str:
-    """The page's text in the encoding its response declared, ISO-8859-1 without a known one, as HTTP has it."""
+    """The page's text in the encoding its response declared: ISO-8859-1 if none, as HTTP has it, UTF-8 if its name is unknown."""
     try:
         return body.decode(charset or "iso-8859-1", errors="replace")
     except LookupError:
-        return body.decode("iso-8859-1")
+        return body.decode(errors="replace")
 
 
 def fetch_pages(
