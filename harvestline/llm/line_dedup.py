@@ -21,9 +21,11 @@ from harvestline.operators.common import checked_broadcast, materialize
 
 SIMILARITY = 0.8
 
-# Ways to pick a word for the first comparison, and early lines compared for each word picked.
-# They decide the work left for the second comparison, never the result.
-PICKS = 4
+# The first comparison is for pairs of rare words that more than CROWD lines have. It looks at the first
+# PAIRS pairs of each line and compares with LEADERS early lines for each.
+# These decide the work left for the second comparison, never the result.
+PAIRS = 6
+CROWD = 16
 LEADERS = 8
 
 # Words are counted by the last bits of their hash: the counts fill one small
@@ -83,7 +85,8 @@ def _rarity_levels(lines: DataFrame) -> Column:
     # An outer explode: for a plain one Spark splits each line twice, first to see whether it has any word.
     words = lines.select(F.explode_outer(_split("words")).alias("word"))
     levels = ["0"] * (1 << COUNTER_BITS)
-    for bucket, count in words.groupBy(_bucket(F.xxhash64("word")).alias("bucket")).count().collect():
+    counts = words.groupBy(_bucket(F.xxhash64("word")).alias("bucket")).count().toArrow()
+    for bucket, count in zip(*(column.to_pylist() for column in counts.columns)):
         levels[bucket] = str(count.bit_length())
     return F.split(F.lit(",".join(levels)), ",").cast("array<tinyint>")
 
@@ -122,22 +125,25 @@ def _pairs(joined: DataFrame) -> DataFrame:
     return materialize(joined.select(F.col("x.line").alias("a"), F.col("y.line").alias("b")).distinct())
 
 
+def _in_crowds(prefixes: DataFrame) -> DataFrame:
+    """``OUTLINE + pair``: lines by the pairs of neighbours in their prefix that more than ``CROWD`` lines have."""
+    # A prefix of one word makes a pair with nothing.
+    pairs = [F.when((F.size("prefix") > n + 1) | F.lit(n == 0), F.xxhash64(F.get("prefix", F.lit(n)), F.get("prefix", F.lit(n + 1)))) for n in range(PAIRS)]
+    sizes = prefixes.select(F.explode(F.array(*pairs)).alias("pair")).where("pair is not null").groupBy("pair").count()
+    crowds = checked_broadcast(sizes.where(F.col("count") > CROWD).select("pair"), row_bytes=32)
+    return materialize(prefixes.select(*OUTLINE, F.explode(F.array(*pairs)).alias("pair")).join(crowds, "pair"))
+
+
 def _with_earliest(prefixes: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``a, b`` of a line and a few early ones of its size that have the same word picked from their prefix.
+    """Pairs ``a, b`` of a line and a few early ones, where many lines have the same rare words side by side.
 
     The early ones are the first of each share of the lines, dealt by hash: an
     edited copy may resemble another copy, but not the very first.
     """
-    found = []
-    for n in range(PICKS):
-        word = F.array_min(F.transform("prefix", lambda t: F.xxhash64(t, F.lit(n))))
-        # The size keeps unrelated lines that happen to use a word first from standing in for a group of near copies.
-        picked = prefixes.select(*OUTLINE, F.xxhash64(word, "size").alias("pick"))
-        first = picked.groupBy("pick", (F.col("line") % LEADERS).alias("leader")).agg(F.min(F.struct(*OUTLINE)).alias("y"), F.max("line").alias("last"))
-        shared = first.groupBy("pick").agg(F.collect_list("y").alias("ys"), F.min("y.line").alias("low"), F.max(F.greatest("y.line", "last")).alias("high"))
-        earliest = checked_broadcast(shared.where("low < high").select("pick", F.inline("ys")), row_bytes=256)
-        found.append(_pairs(picked.alias("x").join(earliest.alias("y"), (F.col("x.pick") == F.col("y.pick")) & _alike("x", "y", similarity))))
-    return materialize(reduce(DataFrame.unionByName, found).distinct())
+    crowded = _in_crowds(prefixes)
+    first = crowded.groupBy("pair", (F.col("line") % LEADERS).alias("leader")).agg(F.min(F.struct(*OUTLINE)).alias("y"))
+    earliest = checked_broadcast(first.select("pair", "y.*"), row_bytes=256)
+    return _pairs(crowded.alias("x").join(earliest.alias("y"), (F.col("x.pair") == F.col("y.pair")) & _alike("x", "y", similarity)))
 
 
 def _with_all_earlier(prefixes: DataFrame, similarity: float) -> DataFrame:
@@ -167,10 +173,10 @@ def _confirmed(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFra
 def resembling_lines(lines: DataFrame, prefixes: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``line``: the lines that resemble an earlier one.
 
-    Each line is first compared with the earliest lines that have a picked word
-    in common with it, which settles most of a large group of near copies
-    without pairing its members. Only lines still open are then compared with
-    all earlier ones.
+    Where many lines share a pair of rare words, each is first compared with the
+    earliest of them, which settles most of a large group of near copies without
+    pairing its members. Only lines still open are then compared with all
+    earlier ones.
     """
     settled = _confirmed(_with_earliest(prefixes, similarity), lines, similarity)
     known = checked_broadcast(settled.withColumn("settled", F.lit(True)), row_bytes=32)

@@ -89,6 +89,23 @@ def test_short_line_with_one_changed_word_goes(spark):
     assert sorted(map(tuple, got), key=str) == sorted([(0, 0), (1, 1), (2, 0), (3, 0), (4, 1)] * 2 + [(None, 0)], key=str)
 
 
+def test_only_lines_of_crowds_are_compared_with_early_ones_first(spark):
+    draw = random.Random(3)
+    word = lambda: "".join(draw.choices("abcdefghij", k=8))
+
+    def copies(n: int) -> list[str]:
+        words = [word() for _ in range(40)]
+        return [" ".join(words[:at] + [word()] + words[at + 1:]) for at in range(n)]
+
+    def later_lines(texts: list[str]) -> int:
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+        prefixes = line_dedup._prefixes(line_dedup.corpus_lines(docs), 0.8).checkpoint()
+        return line_dedup._with_earliest(prefixes, 0.8).select("a").distinct().count()
+
+    assert later_lines([text for _ in range(30) for text in copies(2)]) == 0
+    assert later_lines(copies(40)) >= 30
+
+
 def test_index_meets_every_pair_with_four_shared_bytes():
     assert all(any(set(s) <= set(c) for s in simhash.index_positions(4)) for c in combinations(range(8), 4))
 
