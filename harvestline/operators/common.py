@@ -116,16 +116,18 @@ def materialize(df: DataFrame) -> DataFrame:
         spark.conf.set(FREE_SHUFFLES, before)
 
 
-def checked_broadcast(df: DataFrame, row_bytes: int, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def checked_broadcast(df: DataFrame, row_bytes: int, limit_bytes: int = BROADCAST_LIMIT_BYTES, hashed: bool = False) -> DataFrame:
     """``df`` marked for broadcast when its measured size is under ``limit_bytes``.
 
     Used for the key side of joins that filter a wide table (response
     bodies, page html) by a narrow set of keys. The side is computed once and
     counted; rows times ``row_bytes`` bounds its size. Under the limit the
     wide side is filtered where it is read and never shuffled; beyond it the
-    join stays a sort-merge join, which scales with both sides.
+    join stays a sort-merge join, which scales with both sides. With
+    ``hashed`` each task then holds its part of the keys in a hash table
+    instead, and the wide rows stream past without being sorted in memory.
     """
     fixed = materialize(df)
     if fixed.count() * row_bytes <= limit_bytes:
         return F.broadcast(fixed)
-    return fixed
+    return fixed.hint("shuffle_hash") if hashed else fixed

@@ -205,7 +205,7 @@ def read_records(chunks: DataFrame) -> DataFrame:
             kept = [*FILE, "record"]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(values, pa.list_(pa.string()))], [*kept, "values"])
 
-    starts = checked_broadcast(chunk_starts(chunks), row_bytes=512).withColumnRenamed("member_pos", "pos").drop("url")
+    starts = checked_broadcast(chunk_starts(chunks), row_bytes=512, hashed=True).withColumnRenamed("member_pos", "pos").drop("url")
     same = (chunks["response_id"] == starts["response_id"]) & chunks["member_pos"].eqNullSafe(starts["pos"]) & (chunks["chunk"] == starts["chunk"])
     placed = chunks.join(starts, same).select(*[chunks[c] for c in [*FILE, "chunk", "data"]], "inside", "before")
     found = placed.mapInArrow(split, pieces).checkpoint()

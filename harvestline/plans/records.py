@@ -17,6 +17,20 @@ log = logging.getLogger(__name__)
 RECORD_COLUMNS = ["url", "member_pos", "record_pos", "names", "values"]
 
 
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
+
+def _write_by_fit(records: DataFrame, path: str) -> None:
+    """Write ``records`` partitioned by ``fits``, with a file open for either value, so that tasks need not sort their rows by it."""
+    conf = records.sparkSession.conf
+    before = conf.get(OPEN_FILES)
+    conf.set(OPEN_FILES, "2")
+    try:
+        records.write.partitionBy("fits").parquet(path)
+    finally:
+        conf.set(OPEN_FILES, before)
+
+
 def load_records(spark: SparkSession, payloads: DataFrame, out_dir: str, chunk_bytes: int = RC.CHUNK_BYTES) -> DataFrame:
     """Read all data files of ``payloads`` into one table of records under ``out_dir``.
 
@@ -34,12 +48,12 @@ def load_records(spark: SparkSession, payloads: DataFrame, out_dir: str, chunk_b
 
     parsed = spark.read.parquet(f"{out_dir}/parsed")
     headers = checked_broadcast(
-        parsed.where("record = 0").select(F.col("response_id").alias("of"), F.col("member_pos").alias("of_pos"), F.col("values").alias("names")), row_bytes=4096
+        parsed.where("record = 0").select(F.col("response_id").alias("of"), F.col("member_pos").alias("of_pos"), F.col("values").alias("names")), row_bytes=4096, hashed=True
     )
     same = (F.col("response_id") == F.col("of")) & (F.col("member_pos").eqNullSafe(F.col("of_pos")))
     named = parsed.where("record > 0").join(headers.where(F.size("names") >= 2), same).withColumn("record_pos", F.col("record") - 1)
     fits = F.size("values") == F.size("names")
-    named.withColumn("fits", fits).select(*RECORD_COLUMNS, "fits").write.partitionBy("fits").parquet(f"{out_dir}/records")
+    _write_by_fit(named.withColumn("fits", fits).select(*RECORD_COLUMNS, "fits"), f"{out_dir}/records")
     narrow = parsed.where((F.col("record") == 0) & (F.size("values") < 2)).select(*RC.FILE, F.lit("a header of one field").alias("error"))
     unread.unionByName(narrow).write.parquet(f"{out_dir}/skipped_files")
     for row in spark.read.parquet(f"{out_dir}/skipped_files").groupBy("error").count().collect():

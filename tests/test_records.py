@@ -5,10 +5,14 @@ from __future__ import annotations
 import io
 import random
 import zipfile
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 
+from harvestline.operators import records as RC
+from harvestline.operators.common import checked_broadcast
+from harvestline.plans import records as P
 from harvestline.plans.records import load_data_files, load_records
 
 
@@ -82,6 +86,18 @@ def test_records_do_not_depend_on_where_files_are_cut(spark, scratch_dir, chunk_
     assert spark.read.parquet(f"{scratch_dir}/out/records").where("not fits").count() > 0
 
 
+def test_records_of_very_many_files_are_not_sorted(spark, scratch_dir, monkeypatch):
+    for module in (P, RC):  # as if there were too many files for a broadcast
+        monkeypatch.setattr(module, "checked_broadcast", partial(checked_broadcast, limit_bytes=0))
+    plans, write = [], P._write_by_fit
+    monkeypatch.setattr(P, "_write_by_fit", lambda rows, path: (plans.append(rows._jdf.queryExecution().executedPlan().toString()), write(rows, path)))
+    files = [(f"https://h/{n}.csv", _random_file(n)) for n in range(20)]
+    payloads = spark.createDataFrame([(n, u, "ds", b) for n, (u, b) in enumerate(files)], "response_id bigint, url string, datasource string, body binary")
+    got = load_records(spark, payloads, f"{scratch_dir}/out", 300).collect()
+    assert sorted((tuple(r) for r in got), key=repr) == _expected(files)
+    assert "ShuffledHashJoin" in plans[0] and "Sort" not in plans[0]
+
+
 def test_recorded_downloads_load_whole(spark, tables):
     newest = {}
     rows = pq.read_table(f"{tables}/file_responses.parquet").to_pylist()
