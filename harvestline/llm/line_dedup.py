@@ -53,11 +53,11 @@ def _place() -> Column:
 
 
 def corpus_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, doc_a, doc_b, line_no, words, line``: every line with a word, in lower case, and its hash."""
+    """``doc_id, doc_a, doc_b, line_no, line, tokens``: every line with a word, its hash and those of its distinct words; in lower case."""
     # Keys are taken before the lines are laid out, so that a long text is hashed once and not once a line.
     cut = docs.select("doc_id", *_row_key(), F.split(F.lower("text"), "\n").alias("cut"))
     split = cut.select("doc_id", *DOC, F.posexplode_outer("cut").alias("line_no", "words"))
-    return split.where(F.col("words").rlike(r"\S")).withColumn("line", F.xxhash64("words"))
+    return split.where(F.col("words").rlike(r"\S")).select("doc_id", *DOC, "line_no", F.xxhash64("words").alias("line"), _tokens("words").alias("tokens"))
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -81,21 +81,23 @@ def _bucket(token: Column) -> Column:
 
 
 def _rarity_levels(lines: DataFrame) -> Column:
-    """For each counter, how frequent its words are on a scale of powers of two; an array literal."""
-    # An outer explode: for a plain one Spark splits each line twice, first to see whether it has any word.
-    words = lines.select(F.explode_outer(_split("words")).alias("word"))
+    """For each counter, how many lines have its words on a scale of powers of two; an array literal."""
     levels = ["0"] * (1 << COUNTER_BITS)
-    counts = words.groupBy(_bucket(F.xxhash64("word")).alias("bucket")).count().toArrow()
+    tokens = lines.select(F.explode("tokens").alias("token"))
+    counts = tokens.groupBy(_bucket(F.col("token")).alias("bucket")).count().toArrow()
     for bucket, count in zip(*(column.to_pylist() for column in counts.columns)):
         levels[bucket] = str(count.bit_length())
     return F.split(F.lit(",".join(levels)), ",").cast("array<tinyint>")
 
 
-def _bits(tokens: Column | str, half: int) -> Column:
-    """64 of a set's 128 parities. Two sets differ in at least as many tokens as their parities differ in bits."""
-    counts = lambda t: F.shiftright(t, 6).bitwiseAND(F.lit(1)).bitwiseXOR(F.lit(1 - half))
-    flip = lambda held, t: held.bitwiseXOR(F.call_function("shiftleft", counts(t), t.bitwiseAND(F.lit(63)).cast("int")))
-    return F.aggregate(tokens, F.lit(0).cast("bigint"), flip)
+def _bits(tokens: str) -> tuple[Column, Column]:
+    """128 parities of a set. Two sets differ in at least as many tokens as their parities differ in bits."""
+    def parities(counted: Callable[[Column], Column]) -> Column:
+        flip = lambda held, t: held.bitwiseXOR(F.call_function("shiftleft", counted(t), t.bitwiseAND(F.lit(63)).cast("int")))
+        return F.aggregate(tokens, F.lit(0).cast("bigint"), flip)
+
+    high = parities(lambda t: F.shiftright(t, 6).bitwiseAND(F.lit(1)))
+    return parities(lambda t: F.lit(1).cast("bigint")).bitwiseXOR(high), high
 
 
 def _prefixes(lines: DataFrame, similarity: float) -> DataFrame:
@@ -104,10 +106,11 @@ def _prefixes(lines: DataFrame, similarity: float) -> DataFrame:
     ranked = F.sort_array(F.transform(
         "tokens", lambda t: F.shiftleft(F.get(levels, _bucket(t).cast("int")).cast("bigint"), 56).bitwiseOR(F.shiftrightunsigned(t, 8)),
     ))
+    low, high = _bits("tokens")
     size = F.size("tokens")
     length = (size - F.ceil(similarity * size - 1e-9) + 1).cast("int")
-    return lines.select("line", "doc_id", "line_no", _tokens("words").alias("tokens")).select(
-        "line", "doc_id", "line_no", size.alias("size"), _bits("tokens", 0).alias("low_bits"), _bits("tokens", 1).alias("high_bits"), F.slice(ranked, F.lit(1), length).alias("prefix")
+    return lines.select(
+        "line", "doc_id", "line_no", size.alias("size"), low.alias("low_bits"), high.alias("high_bits"), F.slice(ranked, F.lit(1), length).alias("prefix")
     )
 
 
@@ -162,8 +165,7 @@ def _with_all_earlier(prefixes: DataFrame, similarity: float) -> DataFrame:
 def _confirmed(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """``line``: the later lines of ``pairs`` whose whole sets of words are similar enough."""
     named = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    sets = lines.join(checked_broadcast(named, row_bytes=32), "line").select("line", "words").dropDuplicates(["line"])
-    sets = materialize(sets.select("line", _tokens("words").alias("tokens")))
+    sets = materialize(lines.join(checked_broadcast(named, row_bytes=32), "line").select("line", "tokens").dropDuplicates(["line"]))
     both = pairs.join(sets.toDF("a", "a_tokens"), "a").join(sets.toDF("b", "b_tokens"), "b")
     common = F.size(F.array_intersect("a_tokens", "b_tokens"))
     total = F.size("a_tokens") + F.size("b_tokens") - common
@@ -192,7 +194,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     one stays. Lines are ordered by ``doc_id`` (NULL first), then by line number;
     lines of different texts with the same id and number in an order of hashes.
     """
-    lines = corpus_lines(docs)
+    lines = materialize(corpus_lines(docs))
     firsts = materialize(lines.groupBy("line").agg(F.min(_place()).alias("place")).select("line", "place.*"))
     at = [*DOC, "line_no"]
     copies = materialize(lines.select(*at).join(firsts.select(*at), at, "left_anti"))

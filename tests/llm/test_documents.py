@@ -89,6 +89,19 @@ def test_short_line_with_one_changed_word_goes(spark):
     assert sorted(map(tuple, got), key=str) == sorted([(0, 0), (1, 1), (2, 0), (3, 0), (4, 1)] * 2 + [(None, 0)], key=str)
 
 
+def test_texts_are_cut_into_lines_and_words_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    rows = [(i, f"{_text(i % 4, 30)}\nx{i}") for i in range(20)] + [(None, None)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), "doc_id bigint, text string")
+    assert line_dedup.repeated_lines(docs).count() == 16
+    assert read.value == len(rows)
+
+
 def test_only_lines_of_crowds_are_compared_with_early_ones_first(spark):
     draw = random.Random(3)
     word = lambda: "".join(draw.choices("abcdefghij", k=8))
